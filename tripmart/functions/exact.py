@@ -32,7 +32,7 @@ def floor_to(value: Column, step: int) -> Column:
 
 def hundredths(value: ColumnOrName) -> Column:
     """A value with two decimals as a whole number: cents for dollars, hundredths for miles."""
-    return F.rint(as_column(value) * 100).cast("bigint")
+    return F.rint(as_column(value) * 100.0).cast("bigint")
 
 
 def cents_to_dollars(cents: ColumnOrName, digits: int = 2) -> Column:

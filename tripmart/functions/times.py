@@ -6,7 +6,7 @@ session's time zone, which moves the hour that daylight saving skips. These neve
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A date as a literal."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: int = 1) -> Column:
     """The time from `start` to `end` in whole units (microseconds by default), cut toward zero."""
     return int_div(as_column(end) - as_column(start), interval(unit))
@@ -58,6 +63,11 @@ def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
+    """The first day of a calendar month."""
+    return F.make_date(year, month, F.lit(1))
+
+
 def month_number(year: ColumnOrName, month: ColumnOrName) -> Column:
     """A running number for calendar months, so that subtracting two gives the months between them."""
     return as_column(year) * 12 + as_column(month)

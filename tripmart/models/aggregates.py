@@ -13,6 +13,7 @@ from tripmart.functions.exact import (
     rounded_ratio_of_sums,
 )
 from tripmart.models.codes import CARD, CASH, PAYMENT_TYPES
+from tripmart.operators.ranking import most_frequent
 from tripmart.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, ZONE_COLUMNS
 from tripmart.sources.tables import TableSpec
 
@@ -75,37 +76,28 @@ def daily_metrics(fact: DataFrame) -> DataFrame:
             F.count_if(payment == PAYMENT_TYPES[CARD]).alias("credit_card_trips"),
             F.count_if(payment == PAYMENT_TYPES[CASH]).alias("cash_trips"),
         )
-        .select(*DAILY_METRICS.columns)
+        .selectExpr(*DAILY_METRICS.columns)
     )
 
 
 def zone_performance(fact: DataFrame) -> DataFrame:
-    """Revenue, efficiency, tips and the most frequent destination borough of each pickup zone."""
-    return (
-        fact.groupBy(
-            F.col("pickup_location_id").alias("zone_id"),
-            F.col("pickup_zone_name").alias("zone_name"),
-            F.col("pickup_borough").alias("borough"),
-        )
-        .agg(
-            *_shared_measures(),
-            rounded_mean("total_amount", 2).alias("avg_revenue_per_trip"),
-            rounded_ratio_of_sums("total_amount", "trip_distance", 2).alias("revenue_per_mile"),
-            most_frequent_text("dropoff_borough").alias("top_dropoff_borough"),
-        )
-        .select(*ZONE_PERFORMANCE.columns)
-    )
-
+    """The measures of each pickup zone with its most frequent destination borough, null counting as one."""
+    destinations = fact.selectExpr("pickup_location_id AS zone_id", "dropoff_borough AS top_dropoff_borough")
+    favourites = most_frequent(destinations, ["zone_id"], "top_dropoff_borough")
+    return zone_measures(fact).join(favourites, "zone_id", "left").selectExpr(*ZONE_PERFORMANCE.columns)
 
-def most_frequent_text(column: str) -> Column:
-    """Aggregate: the most frequent value of a label column, null counting as a value; ties go to the lowest.
 
-    `mode` skips nulls, so labels are counted behind a marker character and null as empty text. The
-    aggregate keeps one counter per distinct label and merges them before the shuffle.
-    """
-    marked = F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
-    winner = F.mode(marked, deterministic=True)
-    return F.when(winner != "", F.substr(winner, F.lit(2)))
+def zone_measures(fact: DataFrame) -> DataFrame:
+    """Revenue, efficiency and tips of each pickup zone, over all time."""
+    return fact.groupBy(
+        F.col("pickup_location_id").alias("zone_id"),
+        F.col("pickup_zone_name").alias("zone_name"),
+        F.col("pickup_borough").alias("borough"),
+    ).agg(
+        *_shared_measures(),
+        rounded_mean("total_amount", 2).alias("avg_revenue_per_trip"),
+        rounded_ratio_of_sums("total_amount", "trip_distance", 2).alias("revenue_per_mile"),
+    )
 
 
 def _shared_measures() -> list[Column]:

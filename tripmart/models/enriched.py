@@ -14,6 +14,9 @@ from tripmart.sources.schemas import TIME, TRIP_FIELDS, TRIP_KEY
 
 TRIP_ENDS = ("pickup", "dropoff")
 
+# For each end of a trip, the name under which it carries each attribute of its zone.
+ZONE_LABELS = {end: {"zone_name": f"{end}_zone_name", "borough": f"{end}_borough"} for end in TRIP_ENDS}
+
 ENRICHED_COLUMNS = (
     "trip_id",
     "vendor_id",
@@ -66,10 +69,9 @@ def tip_pct() -> Column:
 
 
 def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the zone name and borough of both ends of each trip; an unlisted zone gets nulls."""
-    for end in TRIP_ENDS:
-        names = {"zone_name": f"{end}_zone_name", "borough": f"{end}_borough"}
-        trips = look_up(trips, f"{end}_location_id", zones, "zone_id", names)
+    """Set the zone name and borough of both ends of each trip; an unlisted zone gets nulls."""
+    for end, names in ZONE_LABELS.items():
+        trips = look_up(trips.drop(*names.values()), f"{end}_location_id", zones, "zone_id", names)
     return trips
 
 
@@ -93,4 +95,4 @@ def with_derived_columns(staged_trips: DataFrame) -> DataFrame:
 
 def enrich_trips(staged_trips: DataFrame, staged_zones: DataFrame) -> DataFrame:
     """One labelled row per staged trip. Day of week 1 is Sunday."""
-    return with_derived_columns(with_zone_labels(staged_trips, staged_zones)).select(*ENRICHED_COLUMNS)
+    return with_derived_columns(with_zone_labels(staged_trips, staged_zones)).selectExpr(*ENRICHED_COLUMNS)

@@ -1,0 +1,57 @@
+"""Where reports get the star schema from."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmart.models.staging import stage_zones
+from tripmart.models.star import FACT, ZONE_DIMENSION, fact_rows, zone_dimension
+from tripmart.models.zone_history import ZONE_HISTORY, zone_history
+from tripmart.sources.scratch import materialize
+from tripmart.sources.tables import Table, TableSpec, Warehouse
+from tripmart.sources.upstream import Upstream
+
+
+@dataclass(frozen=True)
+class Marts:
+    """The fact and the zone tables of a folder.
+
+    If the folder is a built warehouse, they are its stored tables. If it holds upstream tables, they
+    are derived on the fly, and Spark skips whatever a report doesn't use.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def fact(self) -> DataFrame:
+        """One row per trip."""
+        stored = self._table(FACT)
+        if stored.is_complete():
+            return stored.read()
+        upstream = Upstream(self.spark, self.folder)
+        return fact_rows(upstream.trips(), stage_zones(upstream.zones()))
+
+    def fact_columns(self, *columns: str) -> DataFrame:
+        """Some columns of the fact for a job that reads them more than once; derived at most once."""
+        rows = self.fact().selectExpr(*columns)
+        return rows if self._table(FACT).is_complete() else materialize(rows, "fact")
+
+    def zones(self) -> DataFrame:
+        """One row per zone."""
+        stored = self._table(ZONE_DIMENSION)
+        if stored.is_complete():
+            return stored.read()
+        return zone_dimension(stage_zones(Upstream(self.spark, self.folder).zones()))
+
+    def zone_history(self) -> DataFrame:
+        """One row per version of a zone."""
+        stored = self._table(ZONE_HISTORY)
+        if stored.is_complete():
+            return stored.read()
+        upstream = Upstream(self.spark, self.folder)
+        return zone_history(stage_zones(upstream.zones()), upstream.zone_revisions())
+
+    def _table(self, spec: TableSpec) -> Table:
+        return Warehouse(self.spark, self.folder).table(spec)

@@ -20,6 +20,7 @@ from tripmart.sources.schemas import (
     TEXT,
     TIME,
     TRIP_KEY,
+    TRIP_KEY_BY_TIME,
     ZONE_COLUMNS,
     Columns,
 )
@@ -100,8 +101,8 @@ def stage_trips(raw_trips: DataFrame, rules: TripRules = CURRENT_RULES) -> DataF
 
     Validation comes first: a reversal has the lowest fare of its trip and must not win.
     """
-    valid = raw_trips.where(rules.accepts()).select(*RAW_TRIP_COLUMNS)
-    return conform_trips(keep_first(valid, TRIP_KEY, WINNER_ORDER)).select(*STAGED_TRIP_COLUMNS)
+    valid = raw_trips.where(rules.accepts()).selectExpr(*RAW_TRIP_COLUMNS)
+    return conform_trips(keep_first(valid, TRIP_KEY_BY_TIME, WINNER_ORDER)).selectExpr(*STAGED_TRIP_COLUMNS)
 
 
 def conform_trips(raw_trips: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName, as_column, holds
+from tripmart.functions.times import calendar_day
 from tripmart.models.codes import AIRPORT_ZONES
 from tripmart.models.enriched import enrich_trips
 from tripmart.models.staging import stage_trips
@@ -59,7 +60,7 @@ ZONE_DIMENSION = TableSpec("marts/dim_zones", ZONE_COLUMNS | {"is_airport": BOOL
 
 def trip_fact(enriched_trips: DataFrame) -> DataFrame:
     """The enriched trips in the fact's column order: keys, dates, labels, then measures."""
-    return enriched_trips.select(*FACT.columns)
+    return enriched_trips.selectExpr(*FACT.columns)
 
 
 def fact_rows(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -74,4 +75,4 @@ def zone_dimension(staged_zones: DataFrame) -> DataFrame:
 
 def in_date_range(start: date, end: date, day: ColumnOrName = "pickup_date") -> Column:
     """True from `start` up to but not including `end`."""
-    return (as_column(day) >= F.lit(start)) & (as_column(day) < F.lit(end))
+    return (as_column(day) >= calendar_day(start)) & (as_column(day) < calendar_day(end))

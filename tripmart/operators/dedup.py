@@ -32,7 +32,7 @@ def _keep_extreme(
 ) -> DataFrame:
     columns = rows.columns
     winners = rows.groupBy(*keys).agg(extreme(F.struct(*total_order(columns, keys, order))).alias("_winner"))
-    return winners.select(*[name if name in keys else f"_winner.{name}" for name in columns])
+    return winners.select(*keys, "_winner.*").selectExpr(*columns)
 
 
 def drop_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -41,12 +41,13 @@ def drop_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     The rows of a key first compete within the input partition that they came from, and only those
     winners meet in a final. No task therefore ranks more rows of a key than one partition held.
     """
+    final = -1
     ranking = total_order(rows.columns, keys, order)
     wins = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*ranking)) == 1
     return (
         rows.withColumn("_heat", F.spark_partition_id())
-        .withColumn("_heat", F.when(~wins, F.col("_heat")))
-        .withColumn("_kept", F.col("_heat").isNull() & wins)
+        .withColumn("_heat", F.when(wins, final).otherwise(F.col("_heat")))
+        .withColumn("_kept", (F.col("_heat") == final) & wins)
         .where(~F.col("_kept"))
         .drop("_heat", "_kept")
     )

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import all_of
+from tripmart.functions.columns import all_of, first_label
 
 
 def look_up(rows: DataFrame, column: str, dimension: DataFrame, key: str, names: Mapping[str, str]) -> DataFrame:
@@ -31,6 +31,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def orphans(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """The rows whose `column` is filled but equals no `key` of the parent."""
+    parent_keys = parent.select(F.col(key).alias(column))
+    return rows.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti").select(*rows.columns)
+
+
+def diff_by_key(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys on which two versions of a table differ, with both rows as the structs `before` and `after`.
+
+    `change_type` is 'added', 'removed' or 'changed'. For the last, `changed_columns` lists the
+    differing columns in alphabetical order; null equals only null.
+    """
+    names = sorted(name for name in before.columns if name != key)
+    old, new = F.col("before"), F.col("after")
+    change = first_label({"added": old.isNull(), "removed": new.isNull()}, otherwise="changed")
+    differing = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in names])
+    return (
+        before.select(key, F.struct(*names).alias("before"))
+        .join(after.select(key, F.struct(*names).alias("after")), key, "full")
+        .where(~old.eqNullSafe(new))
+        .withColumns({"change_type": change, "changed_columns": F.when(change == "changed", differing)})
+    )
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)

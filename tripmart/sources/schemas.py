@@ -42,6 +42,9 @@ ROUTE = ("pickup_location_id", "dropoff_location_id")
 # Records have no id. Those that agree in these columns describe the same trip.
 TRIP_KEY = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
 
+# The same columns for grouping and joining. Spark sorts much faster if the first one is selective.
+TRIP_KEY_BY_TIME = ("pickup_datetime", "dropoff_datetime", *ROUTE, "vendor_id")
+
 FILE_MONTH: Columns = {"data_file_year": INT, "data_file_month": INT}
 
 RAW_TRIP_COLUMNS: Columns = TRIP_FIELDS | FILE_MONTH

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import all_of
 from tripmart.operators.joins import join_null_safe
 from tripmart.session import session_settings
 from tripmart.sources.files import path_exists
@@ -49,26 +50,27 @@ class Table:
         """Whether the write that created the table was committed."""
         return path_exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def read(self) -> DataFrame:
-        """The stored rows. A half-written table is an error, never a short result."""
+    def required(self) -> Table:
+        """The table itself, for jobs that must not take a missing or half-written one for empty."""
         if not self.is_complete():
             raise IncompleteTableError(f"{self.path} holds no finished table")
+        return self
+
+    def read(self) -> DataFrame:
+        """The stored rows. A half-written table is an error, never a short result."""
         # By default Spark lists a table with one task per partition folder.
         listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            stored = self.spark.read.schema(as_struct(self.spec.columns)).parquet(self.path)
-        return stored.select(*self.spec.columns)
+            stored = self.spark.read.schema(as_struct(self.spec.columns)).parquet(self.required().path)
+        return self._conform(stored)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none before the first write."""
         return self.read() if self.is_complete() else self._no_rows()
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that `rows` fall into."""
-        if not self.spec.partition_by:
-            return self.read()
-        (column,) = self.spec.partition_by
-        return self.read().where(partition_filter(rows, column))
+        """The stored rows of just those partitions that `rows` fall into; none before the first write."""
+        return self.read().where(self._partitions_of(rows)) if self.is_complete() else self._no_rows()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table; partitions that they lack are gone afterwards."""
@@ -80,7 +82,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        self._write(rows, "append")
+        self._write(rows, "append" if self.is_complete() else "overwrite")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into and leave the files of all others alone.
@@ -100,33 +102,36 @@ class Table:
 
         `scope` is a condition on partition columns, and all of `rows` satisfy it.
         """
+        if not self.is_complete():
+            self.replace(rows)
+            return
         partition = self.spec.partition_by
-        emptied = []
-        if self.is_complete():
-            emptied = self.read().where(scope).select(*partition).distinct()
-            emptied = emptied.subtract(rows.select(*partition).distinct()).collect()
+        stored = self.read().where(scope).select(*partition).distinct()
+        emptied = stored.subtract(rows.select(*partition).distinct()).collect()
         self.replace_partitions(rows)
         for values in emptied:
             self._no_rows().drop(*partition).write.mode("overwrite").parquet(self._partition_path(values))
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or overwrite rows by key. They have one row per key and are cheap to read repeatedly."""
-        rows = rows.select(*self.spec.columns)
-        if self.is_complete():
-            keys = rows.select(*self.spec.key)
-            rows = join_null_safe(self.read_partitions_of(rows), keys, self.spec.key, "left_anti").unionByName(rows)
-        self.replace_partitions(rows)
+        self.replace_partitions(self._without(self.read_partitions_of(rows), rows).union(self._conform(rows)))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. They meet the same conditions as for `upsert`."""
-        if self.is_complete():
-            stored_keys = self.read_partitions_of(rows).select(*self.spec.key)
-            rows = join_null_safe(rows, stored_keys, self.spec.key, "left_anti")
-        self.append(rows)
+        self.append(self._without(rows, self.read_partitions_of(rows)))
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the rows with the given keys, and store `rows` in place of some or all of them.
+
+        `keys` has the partition columns too.
+        """
+        scope = self._partitions_of(keys)
+        kept = self._without(self.read_or_empty().where(scope), keys)
+        self.replace_where(scope, kept.union(self._conform(rows)))
 
     def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
         spec = self.spec
-        rows = rows.select(*spec.columns).to(as_struct(spec.columns))
+        rows = self._conform(rows)
         if spec.partition_by:
             # Unlike a repartition, a rebalance spreads a huge day over many tasks and packs small ones.
             rows = rows.hint("rebalance", *spec.partition_by)
@@ -140,14 +145,33 @@ class Table:
             .parquet(self.path)
         )
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.columns.items()]
-        return self.spark.range(1).select(*nulls).limit(0)
+    def _partitions_of(self, rows: DataFrame) -> Column:
+        """A condition that selects the partitions which `rows` fall into.
+
+        The values are fetched and become literals, which lets Spark skip all other folders. There is
+        one value per partition, so their number is bounded by the calendar and not by the rows.
+        """
+        names = self.spec.partition_by
+        if not names:
+            return F.lit(True)
+        folder_names = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in names]
+        present = rows.select(*names).distinct().agg(*map(F.collect_set, folder_names)).first()
+        return all_of(name.isin(values) for name, values in zip(folder_names, present))
 
     def _partition_path(self, values: Row) -> str:
         folders = [f"{name}={NULL_PARTITION if value is None else value}" for name, value in values.asDict().items()]
         return "/".join([self.path, *folders])
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_null_safe(rows, keys.select(*self.spec.key), self.spec.key, "left_anti")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.spec.columns).to(as_struct(self.spec.columns))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [f"CAST(NULL AS {kind.simpleString()}) AS {name}" for name, kind in self.spec.columns.items()]
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -173,14 +197,3 @@ class Warehouse:
         """Replace a table with `rows` and return it as read back."""
         self.table(spec).replace(rows)
         return self.read(spec)
-
-
-def partition_filter(rows: DataFrame, column: str) -> Column:
-    """A condition that selects the partitions which `rows` fall into.
-
-    The values are fetched and become literals, which lets Spark skip all other folders. There is
-    one value per partition, so their number is bounded by the calendar and not by the rows.
-    """
-    values = [row[0] for row in rows.select(column).distinct().collect()]
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
