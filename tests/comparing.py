@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tripmart.definitions import definition
@@ -21,6 +22,17 @@ UPSTREAM_TABLES = (
 )
 
 
+def on_folders(*names: str):
+    """Run a test once for each named upstream folder."""
+    return pytest.mark.parametrize("folder", names, indirect=True)
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a small result as sorted tuples, nulls first."""
+    found = result.select(*columns or result.columns).collect()
+    return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in UPSTREAM_TABLES:

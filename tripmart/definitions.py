@@ -12,6 +12,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether SQL states a query's result. It can't for estimates, models and most graph algorithms."""
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The self-contained statement for a query."""
     return expand(_FILES[name].read_text(encoding="utf-8"))

@@ -53,6 +53,7 @@ def _cluster(profiles: DataFrame, kinds: int) -> DataFrame:
         return profiles.withColumn("kind", F.lit(0))
     profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     dealt = profiles.repartition(_PARTITIONS, ZONE).sortWithinPartitions(ZONE)
-    k_means = KMeans(predictionCol="kind", k=kinds, tol=0.0, maxIter=_MAX_ITERATIONS)
+    # Only the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(predictionCol="kind", k=kinds, tol=0.0, maxIter=_MAX_ITERATIONS, solver="row")
     runs = [k_means.setSeed(seed).fit(dealt) for seed in _SEEDS]
     return min(runs, key=lambda run: run.summary.trainingCost).transform(profiles)

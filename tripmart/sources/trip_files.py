@@ -6,11 +6,12 @@ file is never gathered in one task, however long it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import any_of, first_label
 from tripmart.functions.text import parse_strictly, split_csv, unquote
+from tripmart.operators.ranking import running
 from tripmart.sources.schemas import FILE_MONTH, RAW_TRIP_COLUMNS, TRIP_FIELDS
 from tripmart.sources.scratch import materialize
 
@@ -23,6 +24,26 @@ BAD_VALUE = "bad_value"
 _YEAR_AND_MONTH = r"(\d{4})-(0[1-9]|1[0-2])"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the text files in a folder.
+
+    Spark reads a large file in blocks. Lines are numbered within their block, and each block then
+    learns from the line counts of the earlier ones where it starts.
+    """
+    block = ["file_name", "file_block_start"]
+    lines = spark.read.text(folder).selectExpr(
+        *[f"_metadata.{name}" for name in block], "monotonically_increasing_id() AS serial", "value AS line"
+    )
+    lines = materialize(lines, "lines")
+    last_line_no = F.sum("lines").over(running(["file_name"], "file_block_start"))
+    shifts = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
+    )
+    return lines.join(materialize(shifts, "blocks"), block).selectExpr("file_name", "serial + shift AS line_no", "line")
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """The lower-case column names (`header`) of each file that has a first line."""
     names = F.transform(split_csv(F.col("line")), lambda name: F.lower(unquote(name)))
