@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -33,6 +35,17 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found), key=lambda row: [(value is not None, value) for value in row])
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Spark never reuses a name, so equal sets mean that nothing was written."""
+    files = set(Path(folder).rglob("part-*.parquet"))
+    assert files
+    return files
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in UPSTREAM_TABLES:

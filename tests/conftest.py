@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "2000",
             # Trip times are wall-clock times, so no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

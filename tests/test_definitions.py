@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparing import assert_same_rows, on_folders, run_sql
+from tests.comparing import assert_same_rows, on_folders, physical_plan, run_sql
 from tripmart.definitions import definition, has_definition
 from tripmart.queries import QUERIES
 
@@ -14,5 +14,5 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 def test_query_matches_its_sql(spark, name, folder):
     result = QUERIES[name](spark, folder)
     assert_same_rows(result, run_sql(definition(name), folder))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

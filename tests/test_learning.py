@@ -159,7 +159,8 @@ def test_planted_oddities_score_highest_and_are_explained(spark, tmp_path):
         miles = rng.uniform(2, 4)
         fare = 3 + 3 * miles * rng.uniform(0.9, 1.1)
         tip = rng.choice([None, 0, 0.15 * fare, 0.2 * fare, 0.25 * fare])
-        records.append(record(pickup, 5 * miles * rng.uniform(0.8, 1.2), trip_distance=miles, fare_amount=fare, tip_amount=tip))
+        minutes = 5 * miles * rng.uniform(0.8, 1.2)
+        records.append(record(pickup, minutes, trip_distance=miles, fare_amount=fare, tip_amount=tip))
     usual = {"minutes": 15, "trip_distance": 3, "fare_amount": 12}
     oddities = {"fare": {"fare_amount": 150}, "tip": {"tip_amount": 60}, "speed": {"minutes": 290}}
     oddities["distance"] = {"trip_distance": 0.2, "minutes": 1}

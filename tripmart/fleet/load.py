@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.exact import floor_to
 from tripmart.functions.times import DAY, HOUR, MINUTE, day_of, from_micros, micros, period_start
-from tripmart.models.enriched import TRIP_ENDS
+from tripmart.models.star import trip_ends
 from tripmart.operators.ranking import running
 
 _SWEEP_BLOCK = 10 * MINUTE
@@ -15,18 +15,11 @@ _SWEEP_BLOCK = 10 * MINUTE
 
 def hourly_net_flow(fact: DataFrame) -> DataFrame:
     """Arrivals minus departures per zone and clock hour, and their balance since midnight."""
-    ends = [
-        F.struct(
-            F.col(f"{end}_location_id").alias("location_id"),
-            period_start(f"{end}_datetime", HOUR).alias("hour_start"),
-            F.lit(end == "dropoff").alias("arrives"),
-        )
-        for end in TRIP_ENDS
-    ]
+    departs = F.col("zone_role") == "pickup"
     return (
-        fact.select(F.inline(F.array(*ends)))
-        .groupBy("location_id", "hour_start")
-        .agg(F.count_if(~F.col("arrives")).alias("departures"), F.count_if("arrives").alias("arrivals"))
+        trip_ends(fact)
+        .groupBy("location_id", period_start("end_time", HOUR).alias("hour_start"))
+        .agg(F.count_if(departs).alias("departures"), F.count_if(~departs).alias("arrivals"))
         .withColumn("net_flow", F.col("arrivals") - F.col("departures"))
         .withColumn("day_balance", F.sum("net_flow").over(running([day_of("hour_start"), "location_id"], "hour_start")))
     )

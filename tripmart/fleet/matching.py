@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.exact import hundredths, int_div
 from tripmart.functions.times import HOUR, MINUTE, SECOND, from_micros, micros
-from tripmart.models.enriched import TRIP_ENDS
+from tripmart.models.star import trip_ends
 from tripmart.operators.timeline import with_nearby_sums, with_next_event
 from tripmart.sources.schemas import ROUTE
 
@@ -17,15 +17,8 @@ def pickup_waits(fact: DataFrame, patience: int = 2 * HOUR) -> DataFrame:
 
     One pickup may serve many dropoffs, and one at the very moment of the dropoff counts.
     """
-    ends = [
-        F.struct(
-            F.col(f"{end}_location_id").alias("location_id"),
-            micros(f"{end}_datetime").alias("moment"),
-            F.lit(end == "pickup").alias("is_pickup"),
-        )
-        for end in TRIP_ENDS
-    ]
-    moments = fact.select(F.inline(F.array(*ends))).groupBy("location_id", "moment", "is_pickup").count()
+    is_pickup = (F.col("zone_role") == "pickup").alias("is_pickup")
+    moments = trip_ends(fact).groupBy("location_id", micros("end_time").alias("moment"), is_pickup).count()
     dropoffs = F.col("count")
     wait = (F.col("next_event") - F.col("moment")) / SECOND
     served = F.sum(F.when(wait.isNotNull(), dropoffs).otherwise(0))

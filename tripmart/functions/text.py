@@ -28,16 +28,16 @@ def _spelling(kind: T.DataType) -> str:
 
 
 def split_csv(line: Column) -> Column:
-    """The fields of a comma-separated line, still quoted; null if a quote is not closed properly.
+    """The values of a comma-separated line; null if a quote is not closed properly.
 
     `from_csv` needs the number of fields beforehand and silently repairs broken quotes, so it can't
     tell a cut-off line from a whole one. Lines without any quote take the cheap way.
     """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(F.array_join(fields, ",") == line, fields)
+    is_well_formed = F.array_join(fields, ",") == line
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, F.transform(fields, _unquote))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field that `split_csv` found."""
+def _unquote(field: Column) -> Column:
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

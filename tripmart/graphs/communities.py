@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.exact import WIDE_INTEGER
-from tripmart.graphs.edges import ENDS, both_ways, contract, relabel
+from tripmart.graphs.edges import ENDS, both_ways, collapse, relabel
 from tripmart.operators.dedup import keep_first
 from tripmart.sources.scratch import materialize
 
@@ -96,7 +96,7 @@ class _Graph:
 
     def merge_pairs(self, nodes: DataFrame) -> DataFrame:
         """Merge the communities that are each other's best partner. The pairs are disjoint, so each gains."""
-        between = contract(self.links, nodes).where(F.col("source") != F.col("target"))
+        between = collapse(self.links, nodes).where(F.col("source") != F.col("target"))
         between = between.groupBy(*ENDS).agg(F.sum("weight").alias("weight"))
         volumes = nodes.select("label", "volume").distinct()
         for end in ENDS:

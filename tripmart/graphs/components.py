@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.graphs.edges import ENDS, both_ways, contract, relabel
+from tripmart.graphs.edges import ENDS, both_ways, collapse, relabel
 from tripmart.sources.scratch import materialize
 
 
@@ -24,5 +24,5 @@ def _label(edges: DataFrame, step: int) -> DataFrame:
     if edges.isEmpty():
         return labels
     labels = materialize(labels, "labels")
-    remaining = contract(edges, labels).where(F.col("source") != F.col("target")).distinct()
+    remaining = collapse(edges, labels).where(F.col("source") != F.col("target")).distinct()
     return relabel(labels, _label(materialize(remaining, "edges"), step + 1))

@@ -15,7 +15,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct(*ENDS), backwards)), *others)
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+def collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each edge by the `label` of that `node`."""
     for end in ENDS:
         renamed = labels.select(F.col("node").alias(end), "label")

@@ -25,7 +25,7 @@ def stationary_distribution(edges: DataFrame, damping: float = 0.85, tolerance:
     step a single join and sum; leaving the hub out at the end gives the same shares.
     """
     moves = materialize(_moves(edges, damping), "moves")
-    shares = moves.where(F.col("source") == _HUB).select(F.col("target").alias("source"), F.col("chance").alias("share"))
+    shares = moves.where(F.col("source") == _HUB).selectExpr("target AS source", "chance AS share")
     # Every step shrinks the error by the factor `damping` or better, which bounds the loop.
     steps_needed = math.log(tolerance / 2) / math.log(damping)
     for _ in range(math.ceil(steps_needed / _STEPS_PER_TEST)):
@@ -48,7 +48,8 @@ def _moves(edges: DataFrame, damping: float) -> DataFrame:
         .agg(F.sum("weight").alias("outflow"))
     )
     count = nodes.agg(F.count("*").alias("nodes"))
-    along_edges = edges.join(nodes, "source").select(*ENDS, (damping * F.col("weight") / F.col("outflow")).alias("chance"))
+    edge_chance = damping * F.col("weight") / F.col("outflow")
+    along_edges = edges.join(nodes, "source").select(*ENDS, edge_chance.alias("chance"))
     into_hub = nodes.select("source", hub, F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0))
     out_of_hub = nodes.select(hub, "source", F.try_divide(F.lit(damping), count.scalar()))
     # Without this pause, a graph of dead ends would swing between the hub and the nodes forever.

@@ -86,12 +86,11 @@ def anomaly_scores(fact: DataFrame, min_peers: int = 10, threshold: float = 6.0)
 def _norms(fact: DataFrame, signals: dict[str, _Signal], min_peers: int) -> DataFrame:
     """The median and the spread of each signal in each peer group and overall, from one pass over the trips."""
     readings = [
-        F.struct(F.lit(name).alias("signal"), signal.peers.alias("peers"), F.rint(signal.measure / _RESOLUTION).alias("step"))
-        for name, signal in signals.items()
+        F.struct(F.lit(name), signal.peers, F.rint(signal.measure / _RESOLUTION)) for name, signal in signals.items()
     ]
     group = ["signal", "peers"]
     counts = (
-        fact.select(F.inline(F.array(*readings)))
+        fact.select(F.inline(F.array(*readings)).alias(*group, "step"))
         .where(F.isnotnull("step"))
         .groupBy(*group, "step")
         .count()

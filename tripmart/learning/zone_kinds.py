@@ -32,9 +32,8 @@ def zone_kinds(fact: DataFrame, kinds: int = 4, min_trips: int = 20) -> DataFram
 
 def hourly_profiles(fact: DataFrame) -> DataFrame:
     """Each pickup zone's `trips` and its `profile`: the share of them in each hour of the day."""
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS - 1)), lambda hour: F.zeroifnull(F.try_element_at("hours", hour)) / F.col("trips")
-    )
+    all_hours = F.sequence(F.lit(0), F.lit(HOURS - 1))
+    shares = F.transform(all_hours, lambda hour: F.zeroifnull(F.try_element_at("hours", hour)) / F.col("trips"))
     return (
         fact.groupBy(ZONE, "pickup_hour")
         .count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import ColumnOrName, as_column, holds
 from tripmart.functions.times import calendar_day
 from tripmart.models.codes import AIRPORT_ZONES
-from tripmart.models.enriched import enrich_trips
+from tripmart.models.enriched import TRIP_ENDS, enrich_trips
 from tripmart.models.staging import stage_trips
 from tripmart.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME, ZONE_COLUMNS
 from tripmart.sources.tables import TableSpec
@@ -73,6 +73,19 @@ def zone_dimension(staged_zones: DataFrame) -> DataFrame:
     return staged_zones.select(*ZONE_COLUMNS, holds(F.col("zone_name").isin(*AIRPORT_ZONES)).alias("is_airport"))
 
 
+def trip_ends(fact: DataFrame) -> DataFrame:
+    """Each trip twice, with the `location_id` and `end_time` of the `zone_role` 'pickup' and 'dropoff'."""
+    ends = [
+        F.struct(
+            F.lit(end).alias("zone_role"),
+            F.col(f"{end}_location_id").alias("location_id"),
+            F.col(f"{end}_datetime").alias("end_time"),
+        )
+        for end in TRIP_ENDS
+    ]
+    return fact.select("*", F.inline(F.array(*ends)))
+
+
 def in_date_range(start: date, end: date, day: ColumnOrName = "pickup_date") -> Column:
     """True from `start` up to but not including `end`."""
     return (as_column(day) >= calendar_day(start)) & (as_column(day) < calendar_day(end))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import first_label
 from tripmart.functions.exact import exact_sum, hundredths
 from tripmart.functions.times import month_start
-from tripmart.models.enriched import TRIP_ENDS
+from tripmart.models.star import trip_ends
 from tripmart.operators.joins import join_null_safe, orphans
 from tripmart.operators.quantiles import percentile, value_counts
 from tripmart.operators.ranking import running
@@ -22,9 +22,8 @@ BASELINE_WEEKS = 7
 
 def unlisted_zones(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """The location ids that the dimension lacks, in each role, with the business that they carry."""
-    ends = [F.struct(F.lit(end).alias("zone_role"), F.col(f"{end}_location_id").alias("location_id")) for end in TRIP_ENDS]
     usage = (
-        fact.select(F.inline(F.array(*ends)), "pickup_date", "total_amount")
+        trip_ends(fact)
         .groupBy("zone_role", "location_id")
         .agg(
             F.count("*").alias("trips"),
@@ -37,7 +36,7 @@ def unlisted_zones(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fare_outliers(fact: DataFrame, min_trips: int = 5, spreads: int = 3) -> DataFrame:
-    """The trips whose fare is over `spreads` interquartile ranges above the upper quartile of their route and tariff."""
+    """Trips with a fare over `spreads` interquartile ranges above the upper quartile of their route and tariff."""
     fares = fact.select("trip_id", *FARE_GROUP, "fare_amount")
     low, high = hundredths("q1_fare"), hundredths("q3_fare")
     limit = high + spreads * (high - low)

@@ -93,7 +93,8 @@ def check_zone_relationships(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_outliers_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """The trips whose fare is far above what their route and tariff usually cost."""
-    return fact_audits.fare_outliers(Marts(spark, folder).fact_columns("trip_id", *fact_audits.FARE_GROUP, "fare_amount"))
+    fares = Marts(spark, folder).fact_columns("trip_id", *fact_audits.FARE_GROUP, "fare_amount")
+    return fact_audits.fare_outliers(fares)
 
 
 def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:

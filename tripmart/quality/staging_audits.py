@@ -17,7 +17,7 @@ from tripmart.sources.schemas import FILE_MONTH, RAW_TRIP_COLUMNS, TEXT, TRIP_KE
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import TableSpec
 
-REJECTED_TRIPS = TableSpec("quarantine/trips", RAW_TRIP_COLUMNS | {"reason": TEXT}, partition_by=tuple(FILE_MONTH))
+REJECTED_TRIPS = TableSpec("quarantine/trips", RAW_TRIP_COLUMNS | {"reason": TEXT})
 
 
 def rejected_trips(raw_trips: DataFrame) -> DataFrame:

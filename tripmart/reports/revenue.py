@@ -26,7 +26,8 @@ def borough_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue by borough and airport flag of both ends. The dimension is joined to routes, not trips."""
     routes = fact.groupBy(*ROUTE).agg(trips(), F.sum("passenger_count").alias("passengers"), cents())
     for column, end in zip(ROUTE, ("from", "to")):
-        routes = look_up(routes, column, zones, "zone_id", {"borough": f"{end}_borough", "is_airport": f"{end}_airport"})
+        names = {"borough": f"{end}_borough", "is_airport": f"{end}_airport"}
+        routes = look_up(routes, column, zones, "zone_id", names)
     origin = ["from_borough", "from_airport"]
     return (
         routes.groupBy(*origin, "to_borough", "to_airport")

@@ -11,6 +11,7 @@ from tripmart.reports.measures import PICKUP_MONTH, cents
 from tripmart.sources.schemas import ROUTE
 
 MINUTES = "trip_duration_minutes"
+FARE = "fare_amount"
 MONDAY, FRIDAY = 2, 6
 RUSH_HOURS = (7, 8, 9, 16, 17, 18)
 
@@ -23,22 +24,31 @@ def is_workday() -> Column:
 def route_times(fact: DataFrame) -> DataFrame:
     """Exact percentiles of duration and fare on each route, and how much slower it is in the rush hours."""
     is_rush = is_workday() & F.col("pickup_hour").isin(*RUSH_HOURS)
+    readings = fact.withColumn("is_rush", is_rush).unpivot([*ROUTE, "is_rush"], [MINUTES, FARE], "measure", "value")
+    percents = (50, 90, 99)
 
-    def mean_minutes(weight: Column) -> Column:
-        return F.try_divide(F.sum(weight * F.col(MINUTES)), F.sum(weight))
+    def mean(weight: Column) -> Column:
+        return F.try_divide(F.sum(weight * F.col("value")), F.sum(weight))
 
-    percentiles = {f"p{percent}_minutes": percentile(MINUTES, percent) for percent in (50, 90, 99)}
-    durations = (
-        value_counts(fact, ROUTE, MINUTES, F.count_if(is_rush).alias("rush"))
-        .groupBy(*ROUTE)
+    def of(measure: str, statistic: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(statistic)))
+
+    return (
+        value_counts(readings, [*ROUTE, "measure"], "value", F.count_if("is_rush").alias("rush"))
+        .groupBy(*ROUTE, "measure")
         .agg(
             F.sum("frequency").alias("trips"),
-            *[value.alias(name) for name, value in percentiles.items()],
-            (mean_minutes(F.col("rush")) / mean_minutes(F.col("frequency") - F.col("rush"))).alias("rush_slowdown"),
+            *[percentile("value", percent).alias(f"p{percent}") for percent in percents],
+            (mean(F.col("rush")) / mean(F.col("frequency") - F.col("rush"))).alias("rush_ratio"),
+        )
+        .groupBy(*ROUTE)
+        .agg(
+            of(MINUTES, "trips").alias("trips"),
+            *[of(MINUTES, f"p{percent}").cast("bigint").alias(f"p{percent}_minutes") for percent in percents],
+            of(FARE, "p50").alias("p50_fare"),
+            of(MINUTES, "rush_ratio").alias("rush_slowdown"),
         )
     )
-    fares = value_counts(fact, ROUTE, "fare_amount").groupBy(*ROUTE).agg(percentile("fare_amount", 50).alias("p50_fare"))
-    return durations.join(fares, list(ROUTE)).select(*ROUTE, "trips", *percentiles, "p50_fare", "rush_slowdown")
 
 
 def airport_traffic(fact: DataFrame, zones: DataFrame) -> DataFrame:
@@ -56,7 +66,7 @@ def airport_traffic(fact: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("frequency"), cents())
         .withColumn("month_trips", F.sum("frequency").over(Window.partitionBy(*PICKUP_MONTH)))
     )
-    legs = summary.unpivot([name for name in summary.columns if name not in directions], directions, "direction", "zone_id")
+    legs = summary.unpivot(summary.drop(*directions).columns, directions, "direction", "zone_id")
     group = ["zone_id", "direction", *PICKUP_MONTH]
     return (
         with_positions(legs.join(zones.select("zone_id", "zone_name"), "zone_id"), group, MINUTES)

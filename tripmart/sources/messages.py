@@ -21,39 +21,39 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Payloads are read as variants, which remember each value's JSON type. `from_json` would turn the
     number 1 into the vendor '1' and round a fare with three decimals.
     """
-    members = messages.withColumn("_members", _object_members(F.col("payload")))
-    given = members.withColumns({f"_{name}": F.try_element_at("_members", F.lit(name)) for name in TRIP_FIELDS})
-    is_given = {name: F.isnotnull(f"_{name}") & ~F.is_variant_null(f"_{name}") for name in TRIP_FIELDS}
+    spelled = _with_members(messages).selectExpr(
+        "*", *[f"nullif(to_json(members.{name}), 'null') AS {name}_json" for name in TRIP_FIELDS]
+    )
+    is_given = {name: F.isnotnull(f"{name}_json") for name in TRIP_FIELDS}
     reason = first_label(
         {
-            NOT_AN_OBJECT: F.isnull("_members"),
+            NOT_AN_OBJECT: F.isnull("members"),
             NO_TRIP_FIELD: ~any_of(is_given.values()),
             BAD_VALUE: any_of(is_given[name] & F.isnull(name) for name in TRIP_FIELDS),
         }
     )
-    return given.withColumns({name: _typed_member(name) for name in TRIP_FIELDS}).select(
+    return spelled.withColumns({name: _typed_member(name) for name in TRIP_FIELDS}).select(
         *messages.columns, reason.alias("reason"), *TRIP_FIELDS
     )
 
 
-def _object_members(payload: Column) -> Column:
-    """The top-level members of a text that is exactly one JSON object, else null.
+def _with_members(messages: DataFrame) -> DataFrame:
+    """Add `members`: the trip fields as variants if the payload is exactly one JSON object, otherwise null.
 
-    Spark's parser ignores whatever follows the first value. The payload is therefore parsed inside
-    an object whose last key is its own hash, which is reached only if nothing trails the payload.
+    Spark's parser ignores whatever follows the first value. The payload is therefore parsed in an
+    array together with its own hash, which comes out second only if nothing trails the object.
     """
-    end_key = F.xxhash64(payload).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit('{"values":['), payload, F.lit('],"'), end_key, F.lit('":[]}')))
-    parts = F.try_variant_get(wrapped, "$", "map<string,array<map<string,variant>>>")
-    values = F.try_element_at(parts, F.lit("values"))
-    is_whole = F.map_contains_key(parts, end_key) & (F.size(parts) == 2) & (F.array_size(values) == 1)
-    return F.get(values, F.when(is_whole, 0))
+    end_mark = F.xxhash64("payload").cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), end_mark, F.lit("]")))
+    members = "struct<" + ",".join(f"{name}:variant" for name in TRIP_FIELDS) + ">"
+    is_whole = F.try_variant_get("parsed", "$[1]", "string") == end_mark
+    return messages.withColumn("parsed", parsed).withColumn(
+        "members", F.when(is_whole, F.try_variant_get("parsed", "$[0]", members))
+    )
 
 
 def _typed_member(name: str) -> Column:
-    kind = TRIP_FIELDS[name]
-    member = F.col(f"_{name}")
-    spelling = F.to_json(member)
+    kind, spelling = TRIP_FIELDS[name], F.col(f"{name}_json")
     if kind in (TEXT, TIME):
-        return F.when(spelling.startswith('"'), parse_strictly(member.cast("string"), kind))
+        return F.when(spelling.startswith('"'), parse_strictly(F.col(f"members.{name}").cast("string"), kind))
     return parse_strictly(spelling, kind)

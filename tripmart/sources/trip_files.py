@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import any_of, first_label
-from tripmart.functions.text import parse_strictly, split_csv, unquote
+from tripmart.functions.text import parse_strictly, split_csv
+from tripmart.operators.parallelism import spread
 from tripmart.operators.ranking import running
 from tripmart.sources.schemas import FILE_MONTH, RAW_TRIP_COLUMNS, TRIP_FIELDS
 from tripmart.sources.scratch import materialize
@@ -32,7 +33,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     block = ["file_name", "file_block_start"]
     lines = spark.read.text(folder).selectExpr(
-        *[f"_metadata.{name}" for name in block], "monotonically_increasing_id() AS serial", "value AS line"
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS serial",
+        "value AS line",
     )
     lines = materialize(lines, "lines")
     last_line_no = F.sum("lines").over(running(["file_name"], "file_block_start"))
@@ -46,7 +50,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """The lower-case column names (`header`) of each file that has a first line."""
-    names = F.transform(split_csv(F.col("line")), lambda name: F.lower(unquote(name)))
+    names = F.transform(split_csv(F.col("line")), lambda name: F.lower(name))
     return materialize(lines.where(F.col("line_no") == 1).select("file_name", names.alias("header")), "headers")
 
 
@@ -58,13 +62,12 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         *[f"nullif(int(array_position(header, '{name}')), 0) AS {name}_at" for name in TRIP_FIELDS],
     )
     texts = (
-        lines.where(F.col("line_no") != 1)
+        spread(lines.where(F.col("line_no") != 1))
         .join(layouts, "file_name", "left")
         .withColumn("fields", split_csv(F.col("line")))
-        .withColumns({f"{name}_text": unquote(F.try_element_at("fields", f"{name}_at")) for name in TRIP_FIELDS})
+        .selectExpr("*", *[f"nullif(try_element_at(fields, {name}_at), '') AS {name}_text" for name in TRIP_FIELDS])
     )
-    text = {name: F.nullif(f"{name}_text", F.lit("")) for name in TRIP_FIELDS}
-    values = {name: parse_strictly(text[name], kind) for name, kind in TRIP_FIELDS.items()}
+    values = {name: parse_strictly(F.col(f"{name}_text"), kind) for name, kind in TRIP_FIELDS.items()}
     file_month = {
         name: F.regexp_extract("file_name", _YEAR_AND_MONTH, group).try_cast("int")
         for group, name in enumerate(FILE_MONTH, start=1)
@@ -74,7 +77,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
             NO_HEADER: F.isnull("width"),
             BAD_QUOTES: F.isnull("fields"),
             FIELD_COUNT: F.array_size("fields") != F.col("width"),
-            BAD_VALUE: any_of(text[name].isNotNull() & F.isnull(name) for name in TRIP_FIELDS),
+            BAD_VALUE: any_of(F.isnotnull(f"{name}_text") & F.isnull(name) for name in TRIP_FIELDS),
         }
     )
     return texts.withColumns(values | file_month).select(

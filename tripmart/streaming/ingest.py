@@ -68,7 +68,8 @@ class MessageIngestion(StreamJob):
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         rejected_payload = F.when(F.isnotnull("reason"), F.col("payload"))
-        return parse_messages(deliveries).withColumns({"payload": rejected_payload, "received_date": day_of("received_at")})
+        parsed = parse_messages(deliveries)
+        return parsed.withColumns({"payload": rejected_payload, "received_date": day_of("received_at")})
 
     def store(self, batch: DataFrame) -> None:
         for spec, belongs in ((LOADED_MESSAGES, F.isnull("reason")), (REJECTED_MESSAGES, F.isnotnull("reason"))):

@@ -10,14 +10,16 @@ from tripmart.streaming.ingest import DailyMetrics, DeliveryLabelling, MessageIn
 from tripmart.streaming.monitors import QualityMonitor, ReversalMonitor, SilenceMonitor
 from tripmart.streaming.runner import StreamJob
 
-_WITH_ZONES = (DeliveryLabelling, QualityMonitor)
-_WITHOUT_ZONES = (MessageIngestion, TripStaging, DailyMetrics, DemandWindows, BusySpells, SilenceMonitor, ReversalMonitor)
+_TRIP_JOBS = (MessageIngestion, DeliveryLabelling, TripStaging, DailyMetrics, DemandWindows, BusySpells)
+_MONITORS = (QualityMonitor, SilenceMonitor, ReversalMonitor)
 
-STREAM_JOBS = {job.name: job for job in (*_WITHOUT_ZONES, *_WITH_ZONES)}
+STREAM_JOBS = {job.name: job for job in (*_TRIP_JOBS, *_MONITORS)}
 
 
 def create_job(name: str, warehouse: Warehouse) -> StreamJob:
     """A job on a warehouse. Those that look up zones take them from its stored dimension."""
     job = STREAM_JOBS[name]
+    if job not in (DeliveryLabelling, QualityMonitor):
+        return job(warehouse)
     # A copy, because the dimension's files are replaced when zones are revised while the job runs.
-    return job(warehouse, materialize(warehouse.read(ZONE_DIMENSION), "zones")) if job in _WITH_ZONES else job(warehouse)
+    return job(warehouse, materialize(warehouse.read(ZONE_DIMENSION), "zones"))

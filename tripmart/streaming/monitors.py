@@ -13,7 +13,7 @@ from tripmart.models.staging import CURRENT_RULES
 from tripmart.operators.joins import join_null_safe, look_up
 from tripmart.quality.checks import PASS
 from tripmart.quality.freshness import freshness_status
-from tripmart.sources.schemas import BIGINT, BOOLEAN, DATE, DECIMAL, TEXT, TIME, TRIP_FIELDS, ROUTE, TRIP_KEY_BY_TIME
+from tripmart.sources.schemas import BIGINT, BOOLEAN, DATE, DECIMAL, ROUTE, TEXT, TIME, TRIP_FIELDS, TRIP_KEY_BY_TIME
 from tripmart.sources.scratch import cached
 from tripmart.sources.tables import TableSpec
 from tripmart.streaming.runner import StreamJob
@@ -181,8 +181,9 @@ def _side(payments: DataFrame, side: str, amount: Column) -> DataFrame:
 def _pairs(with_reversals: DataFrame, with_charges: DataFrame) -> DataFrame:
     """The day of arrival is part of the join key, so a much repeated trip meets only its neighbours in time."""
     charges = _side(with_charges, "charge", F.col("total_amount"))
+    reversals = _on_nearby_days(_reversals(with_reversals))
     return (
-        join_null_safe(charges, _on_nearby_days(_reversals(with_reversals)), [*TRIP_KEY_BY_TIME, "amount", "received_date"])
+        join_null_safe(charges, reversals, [*TRIP_KEY_BY_TIME, "amount", "received_date"])
         .where(F.abs(elapsed("reversal_received_at", "charge_received_at")) <= REVERSAL_REACH_DAYS * DAY)
         .select(*REVERSAL_PAIRS.columns)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.times import micros
+from tripmart.operators.parallelism import spread
 from tripmart.sources.schemas import FEED_COLUMNS, Columns, as_struct
 from tripmart.sources.scratch import cached, scratch_folder
 from tripmart.sources.tables import Warehouse
@@ -71,7 +72,7 @@ def replay(job: StreamJob, archive: DataFrame, batches: int = 3) -> DataFrame:
     ends = F.percentile_approx(arrival, [number / batches for number in range(1, batches + 1)])
     pending = archive
     for end in archive.agg(ends).first()[0] or []:
-        pending.where(arrival <= end).write.mode("append").parquet(inbox)
+        spread(pending.where(arrival <= end)).write.mode("append").parquet(inbox)
         pending = archive.where(arrival > end)
         start(job, inbox).awaitTermination()
     return job.result()
