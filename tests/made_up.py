@@ -81,6 +81,11 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(to_arrow(rows, TABLE_COLUMNS[table]), as_struct(TABLE_COLUMNS[table]))
 
 
+def sources(spark: SparkSession, records: Iterable[Mapping], zones: Iterable[Mapping] = CLEAN_ZONES) -> dict:
+    """Records and zones as the sources of a build."""
+    return {"raw_trips": frame(spark, "trip_records", records), "raw_zones": frame(spark, "zone_lookup", zones)}
+
+
 def write_upstream(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a folder of upstream tables; those that aren't given are empty."""
     folder.mkdir(exist_ok=True)

@@ -1,25 +1,23 @@
 """Loads and builds: repeated, gated by checks, and stopped midway."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import data_files, rows
-from tests.made_up import CLEAN_ZONES, frame, record, write_upstream, zone
+from tests.comparing import data_files, expected, rows
+from tests.made_up import record, sources, write_upstream, zone
 from tripmart.models.aggregates import DAILY_METRICS
 from tripmart.models.star import FACT
-from tripmart.plans import building, loading
+from tripmart.plans import building, loading, queries
 from tripmart.plans.catalog import models_for
 from tripmart.plans.restarting import build_or_resume, finished_tables
+from tripmart.sources.raw import RAW_TRIPS
 from tripmart.sources.tables import Table
 from tripmart.sources.upstream import Upstream
 
 
-def sources(spark, records, zones=CLEAN_ZONES):
-    return {"raw_trips": frame(spark, "trip_records", records), "raw_zones": frame(spark, "zone_lookup", zones)}
-
-
 def test_reloading_a_year_drops_its_old_days_and_keeps_other_years(spark, warehouse, tmp_path):
     shared_day, lone_day = datetime(2022, 12, 31), datetime(2022, 6, 1)
     records = [record(shared_day), record(shared_day, data_file_year=2022), record(lone_day, data_file_year=2022)]
@@ -27,7 +25,7 @@ def test_reloading_a_year_drops_its_old_days_and_keeps_other_years(spark, wareho
     restated = Upstream(spark, write_upstream(tmp_path / "restated", trip_records=[records[1]] * 2))
     for upstream, year in ((first, 2022), (first, 2023), (restated, 2022)):
         loading.load_trips(upstream, warehouse, year, keep_other_years=True)
-    stored = rows(warehouse.read(loading.RAW_TRIPS), "pickup_day", "data_file_year")
+    stored = rows(warehouse.read(RAW_TRIPS), "pickup_day", "data_file_year")
     assert stored == [(date(2022, 12, 31), year) for year in (2022, 2022, 2023)]
 
 
@@ -56,6 +54,23 @@ def test_the_values_behind_a_failure_can_be_listed(spark, warehouse):
     assert rows(building.check_failures(frames, "dim_zones", "accepted_values", "borough")) == [("queens", 1)]
 
 
+def test_every_failure_is_stored_with_its_row_or_value(spark, awkward):
+    details = queries.check_failure_details(spark, awkward)
+    report = expected("check_all_models", awkward).query("failures > 0").drop(columns="status")
+    assert rows(details.groupBy(*report.columns[:3]).count()) == sorted(report.itertuples(index=False))
+    negative = {json.loads(text)["trip_id"] for (text,) in rows(details.where("column_name = 'amounts'"), "failure")}
+    assert negative == set(expected("check_non_negative_amounts", awkward).trip_id)
+
+
+def test_the_data_dictionary_explains_and_measures_every_column(spark, awkward):
+    dictionary = queries.model_column_catalog(spark, awkward).toPandas().set_index("column_name")
+    assert dictionary.meaning.notna().all()
+    for name, columns in dictionary.groupby("model_name"):
+        assert columns.null_count.to_dict() == expected(name, awkward).isna().sum().to_dict()
+    total = dictionary.query("model_name == 'fct_trips'").loc["total_amount"]
+    assert (total.column_no, total.data_type, total.checks) == (31, "double", "not_null,non_negative")
+
+
 def test_a_stopped_rebuild_is_finished_without_redoing_or_trusting_old_tables(spark, warehouse, monkeypatch):
     build_or_resume(warehouse, sources(spark, [record()]))
     newer = sources(spark, [record(), record(datetime(2023, 5, 1))])

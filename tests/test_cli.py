@@ -1,13 +1,17 @@
 """A warehouse's life from the command line."""
 
+import shutil
+
 import pytest
 
-from tests.comparing import assert_same_rows, rows, run_sql
+from tests.comparing import assert_same_rows, data_files, rows, run_sql
 from tests.made_up import CLEAN_ZONES, record, write_upstream
 from tripmart.cli import main
 from tripmart.definitions import definition
 from tripmart.models.aggregates import DAILY_METRICS, ZONE_PERFORMANCE, daily_metrics, zone_performance
 from tripmart.models.star import FACT
+from tripmart.sources.raw import RAW_FILE_TRIPS
+from tripmart.streaming.ingest import MessageIngestion
 
 
 @pytest.fixture
@@ -36,6 +40,21 @@ def test_load_build_maintain_and_report(spark, tripmart, warehouse, awkward, tmp
     assert rows(warehouse.read(ZONE_PERFORMANCE)) == rows(zone_performance(warehouse.read(FACT)))
 
 
+def test_files_and_streams_are_loaded_and_compacted(tripmart, warehouse, awkward, tmp_path):
+    files, inbox = tmp_path / "files", tmp_path / "inbox"
+    for folder in (files, inbox):
+        folder.mkdir()
+    for number in (1, 2):
+        (files / f"trips_2023-0{number}.csv").write_text(f"vendor_id,pickup_datetime\n{number},2023-01-05 10:00:00\n")
+        tripmart("load-files", "--source", str(files))
+    shutil.copy(f"{awkward}/trip_messages.parquet", inbox)
+    tripmart("stream", "messages", "--source", str(inbox))
+    tripmart("compact")
+    assert rows(warehouse.read(RAW_FILE_TRIPS), "vendor_id", "data_file_month") == [("1", 1), ("2", 2)]
+    assert len(data_files(warehouse.table(RAW_FILE_TRIPS).path)) == 1
+    assert_same_rows(MessageIngestion(warehouse).result(), run_sql(definition("stream_ingest_messages"), awkward))
+
+
 def test_the_exit_status_tells_a_scheduler_how_the_data_is(tripmart, tmp_path, capsys):
     tripmart("load", "--upstream", write_upstream(tmp_path / "clean", trip_records=[record()], zone_lookup=CLEAN_ZONES))
     assert tripmart("build") == 0

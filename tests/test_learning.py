@@ -12,7 +12,7 @@ from tests.comparing import expected, on_folders, rows
 from tests.made_up import CLEAN_ZONES, NOON, record, write_upstream
 from tripmart.learning import queries
 from tripmart.learning.forecast import forecast_demand
-from tripmart.models.marts import Marts
+from tripmart.models.layers import Layers
 from tripmart.session import session_settings
 
 LATER = datetime(2023, 10, 1)
@@ -113,7 +113,7 @@ def test_forecast_beats_repeating_last_week(spark, folder):
 
 @on_folders("sf0.001")
 def test_forecast_ignores_trips_from_the_cut_off_on(spark, folder):
-    fact, cut_off = Marts(spark, folder).fact(), date(2023, 8, 14)
+    fact, cut_off = Layers(spark, folder).fact(), date(2023, 8, 14)
     columns = ("pickup_location_id", "forecast_date", "forecast_trips")
     blind = forecast_demand(fact.where(F.col("pickup_date") < cut_off.isoformat()), cut_off)
     assert rows(forecast_demand(fact, cut_off), *columns) == rows(blind, *columns)

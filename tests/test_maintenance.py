@@ -5,13 +5,13 @@ from datetime import date, datetime
 import pytest
 
 from tests.comparing import data_files, rows
-from tests.made_up import CLEAN_ZONES, NOON, correction, frame, record, zone
-from tripmart.models.aggregates import DAILY_METRICS, daily_metrics
+from tests.made_up import CLEAN_ZONES, NOON, correction, frame, record, sources, zone
+from tripmart.models.aggregates import DAILY_METRICS, ZONE_PERFORMANCE, daily_metrics, zone_performance
 from tripmart.models.star import FACT, ZONE_DIMENSION
 from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
 from tripmart.plans.corrections import UNUSED_CORRECTIONS, apply_corrections, corrected_fact
-from tripmart.plans.incremental import backfill, merge_trips, refresh_daily_metrics
+from tripmart.plans.incremental import backfill, merge_trips, refresh_daily_metrics, refresh_zone_performance
 from tripmart.plans.zone_changes import relabel_fact, revise_zones
 from tripmart.sources.tables import IncompleteTableError
 
@@ -26,9 +26,8 @@ FIRST, SECOND, THIRD = on_day(1, dropoff_location_id="1"), on_day(2), on_day(3,
 @pytest.fixture
 def built(spark, warehouse):
     """A warehouse with one trip on each of three days. No test may rewrite the first day."""
-    raw = {"raw_trips": frame(spark, "trip_records", [FIRST, SECOND, THIRD])}
-    raw["raw_zones"] = frame(spark, "zone_lookup", CLEAN_ZONES)
-    build_models(warehouse, raw, models_for("dim_zones", "agg_daily_trip_metrics"))
+    build_models(warehouse, sources(spark, [FIRST, SECOND, THIRD]), models_for("dim_zones", "agg_daily_trip_metrics"))
+    refresh_zone_performance(warehouse)
     first_day = f"{warehouse.table(FACT).path}/pickup_date=2023-03-01"
     files = data_files(first_day)
     yield warehouse
@@ -38,6 +37,8 @@ def built(spark, warehouse):
 def refreshed_days(warehouse) -> list[int]:
     days = rows(refresh_daily_metrics(warehouse))
     assert rows(warehouse.read(DAILY_METRICS)) == rows(daily_metrics(warehouse.read(FACT)))
+    refresh_zone_performance(warehouse)
+    assert rows(warehouse.read(ZONE_PERFORMANCE)) == rows(zone_performance(warehouse.read(FACT)))
     return [day.day for (day,) in days]
 
 
@@ -97,3 +98,11 @@ def test_new_labels_are_stored_and_survive_a_later_correction(spark, built):
     apply_corrections(built, frame(spark, "trip_corrections", [correction(SECOND, 2)]))
     assert rows(built.read(FACT), "dropoff_zone_name") == [("Harbour",), ("Old Field",), ("Old Field",)]
     assert revise_zones(built, revisions).isEmpty() and relabel_fact(built).isEmpty()
+    assert refreshed_days(built) == [2, 3]
+
+
+def test_a_rebuild_forgets_the_corrections_of_the_old_fact(spark, warehouse):
+    build_models(warehouse, sources(spark, [FIRST]), models_for("fct_trips"))
+    apply_corrections(warehouse, frame(spark, "trip_corrections", [correction(FIRST, 1, fare_cents=1)]))
+    build_models(warehouse, sources(spark, [FIRST]), models_for("fct_trips"))
+    assert rows(corrected_fact(warehouse), "fare_amount", "correction_id") == [(10, None)]

@@ -10,6 +10,7 @@ from tripmart.models.aggregates import daily_metrics, zone_performance
 from tripmart.models.staging import stage_trips, stage_zones
 from tripmart.models.star import fact_rows, zone_dimension
 from tripmart.plans import queries
+from tripmart.reports.queries import fact_slice_report
 
 
 def fact_of(spark, records):
@@ -48,6 +49,11 @@ def test_aggregates_skip_unknown_tips_and_count_unlisted_destinations(spark):
     assert zones == [(6, 16, 20, None)]
 
 
+def test_a_mean_of_endless_fractions_that_is_exactly_a_half_goes_up(spark):
+    a_third_and_a_sixth = [record(minutes=180, trip_distance=1), record(minutes=90, trip_distance=0.25)]
+    assert rows(daily_metrics(fact_of(spark, a_third_and_a_sixth)), "avg_speed_mph") == [(0.3,)]
+
+
 def test_only_exact_names_are_airports(spark):
     names = ["LaGuardia Airport", "jfk airport", "JFK Airport ", None]
     zones = frame(spark, "zone_lookup", [zone(str(number), name, "Queens") for number, name in enumerate(names)])
@@ -71,6 +77,6 @@ def test_enrichment_filters_at_the_scan_and_shuffles_trips_once(spark, folder):
 
 
 def test_a_slice_of_the_stored_fact_skips_days_and_row_groups(spark, awkward):
-    plan = physical_plan(queries.fact_slice_report(spark, awkward))
+    plan = physical_plan(fact_slice_report(spark, awkward))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2023-07-01[^]]*< 2023-10-01", plan)
     assert "EqualTo(pickup_borough,Queens)" in plan and "EqualTo(payment_type_name,Credit card)" in plan

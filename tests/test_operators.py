@@ -12,7 +12,7 @@ from tests.comparing import rows
 from tripmart.operators.dedup import drop_first, keep_first, keep_last
 from tripmart.operators.joins import diff_by_key, join_null_safe, look_up, orphans
 from tripmart.operators.quantiles import median, percentile, value_counts
-from tripmart.operators.ranking import most_frequent
+from tripmart.operators.ranking import share, top_k
 from tripmart.operators.sampling import sample_lowest_hashes
 from tripmart.operators.timeline import merge_spans, with_nearby_sums, with_next_event
 
@@ -48,9 +48,10 @@ def test_a_diff_names_the_changed_columns(spark):
     assert changes == [(2, "changed", "a,z"), (3, "removed", None), (4, "added", None)]
 
 
-def test_null_can_be_the_most_frequent_value(spark):
-    table = spark.createDataFrame([(1, None), (1, None), (1, "x"), (2, "b"), (2, "a")], "k int, v string")
-    assert rows(most_frequent(table, ["k"], "v")) == [(1, None), (2, "a")]
+def test_the_top_rows_keep_their_share_of_the_whole_group(spark):
+    table = spark.createDataFrame([(None, 5), (None, 3), (None, 2), (1, 0)], "k int, v int")
+    top = top_k(table.withColumn("share", share("v", ["k"])), ["k"], [F.desc("v")], 2)
+    assert rows(top) == [(None, 3, 0.3, 2), (None, 5, 0.5, 1), (1, 0, None, 1)]
 
 
 def test_quantiles_are_exact_for_every_group_size(spark):

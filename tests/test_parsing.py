@@ -4,9 +4,10 @@ from decimal import Decimal
 
 from tests.comparing import rows
 from tests.made_up import frame
-from tripmart.plans.loading import RAW_FILE_TRIPS, REJECTED_LINES, load_trip_files
+from tripmart.plans.loading import load_trip_files
 from tripmart.session import session_settings
 from tripmart.sources.messages import parse_messages
+from tripmart.sources.raw import RAW_FILE_TRIPS, REJECTED_LINES
 from tripmart.sources.trip_files import read_lines
 
 

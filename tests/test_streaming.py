@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, run_sql
 from tripmart.definitions import definition
-from tripmart.models.marts import Marts
+from tripmart.models.layers import Layers
 from tripmart.models.star import ZONE_DIMENSION
 from tripmart.streaming.jobs import STREAM_JOBS, create_job
 from tripmart.streaming.runner import start
@@ -28,7 +28,7 @@ DEFINITIONS = {
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_shuffling_and_a_replayed_batch_change_nothing(spark, warehouse, awkward, tmp_path, monkeypatch, name):
-    warehouse.table(ZONE_DIMENSION).replace(Marts(spark, awkward).zones())
+    warehouse.table(ZONE_DIMENSION).replace(Layers(spark, awkward).zones())
     archive = pq.read_table(f"{awkward}/{'trip_messages' if name == 'messages' else 'trip_feed'}.parquet")
     shuffled = archive.take(random.Random(0).sample(range(len(archive)), len(archive)))
     inbox = tmp_path / "inbox"

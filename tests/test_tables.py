@@ -1,6 +1,7 @@
 """Reading upstream, and what each kind of write does and leaves alone."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import data_files, rows
 from tests.made_up import frame, record
+from tripmart.plans.compaction import compact
 from tripmart.session import session_settings
 from tripmart.sources.schemas import DATE, INT, TEXT, as_struct
 from tripmart.sources.scratch import materialize, shared_folder
@@ -64,6 +66,15 @@ def test_reading_some_partitions_does_not_open_the_others(table, notes):
     assert rows(table.read_partitions_of(notes((9, MONDAY, "x"), (9, None, "x")))) == [STORED[0], STORED[2]]
 
 
+def test_compaction_merges_only_fragmented_partitions(table, notes):
+    tuesday = data_files(f"{table.path}/day={TUESDAY}")
+    table.append(notes((4, MONDAY, "d"), (5, None, "e")))
+    before = rows(table.read())
+    assert rows(compact(table), "day", "files") == [(None, 2), (MONDAY, 2)]
+    assert rows(table.read()) == before
+    assert len(data_files(table.path)) == 3 and tuesday < data_files(table.path)
+
+
 def test_a_failed_partition_write_leaves_the_old_rows(table):
     with pytest.raises(Exception, match="planted"):
         table.replace_partitions(table.read().withColumn("text", F.raise_error("planted").cast("string")))
@@ -92,6 +103,12 @@ def test_a_column_that_upstream_dropped_is_an_error(spark, tmp_path):
         Upstream(spark, str(tmp_path)).trips()
 
 
+def test_upstream_doubles_are_converted_and_not_a_number_is_unknown(spark, tmp_path):
+    doubles = {"trip_distance": F.lit(float("nan")), "fare_amount": F.lit(7.1), "passenger_count": F.lit(2.0)}
+    frame(spark, "trip_records", [record()]).withColumns(doubles).write.parquet(f"{tmp_path}/trip_records.parquet")
+    assert rows(Upstream(spark, str(tmp_path)).trips(), *doubles) == [(None, Decimal("7.10"), 2)]
+
+
 def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

@@ -11,11 +11,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.models.aggregates import ZONE_PERFORMANCE, zone_performance
 from tripmart.models.staging import stage_zones
-from tripmart.models.star import FACT, ZONE_DIMENSION
+from tripmart.models.star import ZONE_DIMENSION
 from tripmart.models.zone_history import ZONE_HISTORY, zone_history
-from tripmart.plans import building, incremental, loading, zone_changes
+from tripmart.plans import building, compaction, incremental, loading, zone_changes
 from tripmart.plans.corrections import apply_corrections
 from tripmart.plans.restarting import build_or_resume, finished_tables
 from tripmart.quality import freshness as source_freshness
@@ -23,12 +22,13 @@ from tripmart.quality.checks import FAIL
 from tripmart.queries import QUERIES
 from tripmart.session import build_session
 from tripmart.sources import schemas
+from tripmart.sources.raw import RAW_FILE_TRIPS, RAW_TRIPS, RAW_ZONES
 from tripmart.sources.scratch import cached
 from tripmart.sources.tables import Warehouse
 from tripmart.sources.trip_files import read_lines
 from tripmart.sources.upstream import Upstream, read_declared
 from tripmart.streaming import runner
-from tripmart.streaming.jobs import STREAM_JOBS, create_job
+from tripmart.streaming.jobs import APPENDED_TABLES, STREAM_JOBS, create_job
 
 _SHOWN_ROWS = 50
 
@@ -70,13 +70,13 @@ def build(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def freshness(spark: SparkSession, warehouse: str, at: datetime | None) -> DataFrame:
     """Tell how old the latest landed pickup is."""
-    return source_freshness.freshness(Warehouse(spark, warehouse).read(loading.RAW_TRIPS), [at or datetime.now()])
+    return source_freshness.freshness(Warehouse(spark, warehouse).read(RAW_TRIPS), [at or datetime.now()])
 
 
 def backfill(spark: SparkSession, warehouse: str, start: date, end: date) -> None:
     """Rebuild a range of days of the fact from the raw layer."""
     target = Warehouse(spark, warehouse)
-    incremental.backfill(target, target.read(loading.RAW_TRIPS), target.read(ZONE_DIMENSION), start, end)
+    incremental.backfill(target, target.read(RAW_TRIPS), target.read(ZONE_DIMENSION), start, end)
 
 
 def merge(spark: SparkSession, warehouse: str, source: str) -> DataFrame:
@@ -93,7 +93,7 @@ def correct(spark: SparkSession, warehouse: str, source: str) -> None:
 def revise_zones(spark: SparkSession, warehouse: str, source: str) -> DataFrame:
     """Apply the Parquet table of all zone revisions to the zone history, the dimension and the fact's labels."""
     target, revisions = Warehouse(spark, warehouse), read_declared(spark, source, schemas.REVISION_COLUMNS)
-    target.table(ZONE_HISTORY).replace(zone_history(stage_zones(target.read(loading.RAW_ZONES)), revisions))
+    target.table(ZONE_HISTORY).replace(zone_history(stage_zones(target.read(RAW_ZONES)), revisions))
     changes = zone_changes.revise_zones(target, revisions)
     zone_changes.relabel_fact(target)
     return changes
@@ -102,7 +102,7 @@ def revise_zones(spark: SparkSession, warehouse: str, source: str) -> DataFrame:
 def refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     """Bring both aggregate tables up to date after changes to the fact, and list the days that were recomputed."""
     target = Warehouse(spark, warehouse)
-    target.table(ZONE_PERFORMANCE).replace(zone_performance(target.read(FACT)))
+    incremental.refresh_zone_performance(target)
     return incremental.refresh_daily_metrics(target)
 
 
@@ -113,15 +113,20 @@ def stream(spark: SparkSession, job: str, warehouse: str, source: str, every: st
     return running.result()
 
 
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Merge the small files of the tables that loads and streams append to. Stop the streams first."""
+    for table in map(Warehouse(spark, warehouse).table, (RAW_FILE_TRIPS, *APPENDED_TABLES)):
+        if table.is_complete():
+            compaction.compact(table)
+
+
 def query(spark: SparkSession, name: str, source: str) -> DataFrame:
     """Run a named query on a folder of upstream tables or, for those on the fact, on a warehouse."""
     return QUERIES[name](spark, source)
 
 
-_COMMANDS = (
-    *(load, load_files, run, check, failures, build, freshness),
-    *(backfill, merge, correct, revise_zones, refresh, stream, query),
-)
+_BUILD_COMMANDS = (load, load_files, run, check, failures, build, freshness)
+_UPKEEP_COMMANDS = (backfill, merge, correct, revise_zones, refresh, stream, compact)
 
 # How each parameter of a command is given on the command line.
 _ARGUMENTS = {
@@ -144,7 +149,7 @@ _ARGUMENTS = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description="A taxi-trip warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in _COMMANDS:
+    for command in (*_BUILD_COMMANDS, *_UPKEEP_COMMANDS, query):
         summary = inspect.getdoc(command)
         subparser = commands.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
         subparser.set_defaults(command=command)

@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.fleet import load, matching, network, sizing
-from tripmart.models.marts import Marts
+from tripmart.models.layers import Layers
 
 
 def zone_hourly_net_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals minus departures per zone and hour, accumulated through the day."""
-    return load.hourly_net_flow(Marts(spark, folder).fact())
+    return load.hourly_net_flow(Layers(spark, folder).fact())
 
 
 def peak_concurrent_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's greatest number of trips under way, when that was, and the hours driven."""
-    return load.daily_peaks(Marts(spark, folder).fact())
+    return load.daily_peaks(Layers(spark, folder).fact())
 
 
 def next_pickup_wait(spark: SparkSession, folder: str) -> DataFrame:
     """How long a cab waits after a dropoff until the next pickup in the same zone."""
-    return matching.pickup_waits(Marts(spark, folder).fact())
+    return matching.pickup_waits(Layers(spark, folder).fact())
 
 
 def poolable_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Per route, the trips that could have shared a cab with another that left within five minutes."""
-    return matching.pooling_potential(Marts(spark, folder).fact())
+    return matching.pooling_potential(Layers(spark, folder).fact())
 
 
 def minimum_fleet_size(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest cabs that could have served each day's trips if cabs wait up to an hour where they drop off."""
-    return sizing.minimum_fleet(Marts(spark, folder).fact())
+    return sizing.minimum_fleet(Layers(spark, folder).fact())
 
 
 def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Zones scored by where a cab that keeps taking fares ends up in the long run."""
-    return network.flow_rank(Marts(spark, folder).fact())
+    return network.flow_rank(Layers(spark, folder).fact())
 
 
 def zone_fastest_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The fastest way between any two zones over well-travelled routes."""
-    return network.fastest_paths(Marts(spark, folder).fact())
+    return network.fastest_paths(Layers(spark, folder).fact())
 
 
 def zone_flow_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Service areas that keep trips inside better than the boroughs do."""
-    return network.service_areas(Marts(spark, folder).fact())
+    return network.service_areas(Layers(spark, folder).fact())

@@ -1,4 +1,4 @@
-"""Sums, means and ratios that do not depend on row order.
+"""Sums and ratios that do not depend on row order.
 
 The models publish amounts and distances as doubles with two decimals. Adding doubles gives a
 slightly different total for every partitioning, which shows once a mean is rounded. These
@@ -17,8 +17,6 @@ from tripmart.functions.columns import ColumnOrName, as_column
 WIDE_INTEGER = "decimal(38,0)"
 MONEY_TOTAL = "decimal(18,2)"
 
-_FRACTION_STEPS = 10**12
-
 
 def int_div(dividend: Column, divisor: Column | int) -> Column:
     """The whole quotient, cut toward zero, without a detour through floating point."""
@@ -59,26 +57,3 @@ def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column
 def exact_sum(value: ColumnOrName) -> Column:
     """Aggregate: the sum of values with two decimals, as a double; null if there is no value."""
     return F.sum(hundredths(value)) / 100
-
-
-def rounded_mean(value: ColumnOrName, digits: int) -> Column:
-    """Aggregate: the rounded mean of the non-null values, which have two decimals at most."""
-    return rounded_ratio(F.sum(hundredths(value)).cast(WIDE_INTEGER), F.count(value) * 100, digits)
-
-
-def rounded_ratio_of_sums(numerator: ColumnOrName, denominator: ColumnOrName, digits: int) -> Column:
-    """Aggregate: one total over another, rounded; null unless the second is above zero."""
-    above, below = (F.sum(hundredths(value)).cast(WIDE_INTEGER) for value in (numerator, denominator))
-    return rounded_ratio(above, below, digits)
-
-
-def rounded_mean_of_ratios(numerator: Column, denominator: Column, digits: int) -> Column:
-    """Aggregate: the rounded mean of per-row ratios of positive integers, such as speeds.
-
-    A ratio like 10/3 has no finite decimal form, so each fraction is kept to twelve places and
-    rounded up. A mean that lies exactly on a half then still rounds up, as it has to.
-    """
-    whole = int_div(numerator, denominator)
-    fraction = int_div(numerator % denominator * _FRACTION_STEPS + denominator - 1, denominator)
-    total = F.sum(whole).cast(WIDE_INTEGER) * _FRACTION_STEPS + F.sum(fraction.cast("decimal(18,0)"))
-    return rounded_ratio(total, F.count(whole).cast(WIDE_INTEGER) * _FRACTION_STEPS, digits)

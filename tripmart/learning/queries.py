@@ -14,7 +14,7 @@ from tripmart.learning.forecast import forecast_demand
 from tripmart.learning.tariff import fit_tariff
 from tripmart.learning.tips import TipModel, card_trips
 from tripmart.learning.zone_kinds import zone_kinds
-from tripmart.models.marts import Marts
+from tripmart.models.layers import Layers
 
 TRAINING_CUT_OFF = date(2023, 10, 1)
 
@@ -26,32 +26,32 @@ def _split(trips: DataFrame, cut_off: date) -> tuple[DataFrame, DataFrame]:
 
 def trip_duration_model(spark: SparkSession, folder: str, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
     """Learn durations from the trips before a date and predict those of all later trips."""
-    earlier, later = _split(Marts(spark, folder).fact(), cut_off)
+    earlier, later = _split(Layers(spark, folder).fact(), cut_off)
     scored = DurationModel.fit(earlier).predict(later)
     return scored.selectExpr("trip_id", "trip_duration_minutes AS actual_minutes", "predicted_minutes")
 
 
 def card_tip_model(spark: SparkSession, folder: str, cut_off: date = TRAINING_CUT_OFF) -> DataFrame:
     """Learn tipping from the card trips before a date and give all later ones a probability."""
-    earlier, later = _split(card_trips(Marts(spark, folder).fact()), cut_off)
+    earlier, later = _split(card_trips(Layers(spark, folder).fact()), cut_off)
     return TipModel.fit(earlier).predict(later).select("trip_id", "tipped", "tip_probability")
 
 
 def fare_tariff_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The base fare and the prices per mile and per minute of the standard tariff in each borough."""
-    return fit_tariff(Marts(spark, folder).fact())
+    return fit_tariff(Layers(spark, folder).fact())
 
 
 def zone_demand_forecast(spark: SparkSession, folder: str, cut_off: date = date(2023, 12, 4)) -> DataFrame:
     """Each zone's daily pickups for four weeks from a date: forecast, naive guess and what happened."""
-    return forecast_demand(Marts(spark, folder).fact(), cut_off)
+    return forecast_demand(Layers(spark, folder).fact(), cut_off)
 
 
 def zone_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Four kinds of zones, by the hours at which their trips start."""
-    return zone_kinds(Marts(spark, folder).fact())
+    return zone_kinds(Layers(spark, folder).fact())
 
 
 def trip_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How implausible each trip's distance, speed, fare and tip are among similar trips."""
-    return anomaly_scores(Marts(spark, folder).fact_columns(*SCORED_COLUMNS))
+    return anomaly_scores(Layers(spark, folder).fact_columns(*SCORED_COLUMNS))

@@ -1,20 +1,20 @@
-"""The aggregate marts that dashboards read in place of the fact."""
+"""The aggregate marts that dashboards read in place of the fact.
+
+Trips are first added up to totals in whole numbers, and the published measures are rounded once from
+those. Totals can be added up further without any loss, so results never depend on row order.
+"""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripmart.functions.exact import (
-    exact_sum,
-    hundredths,
-    rounded_mean,
-    rounded_mean_of_ratios,
-    rounded_ratio_of_sums,
-)
+from tripmart.functions.exact import WIDE_INTEGER, hundredths, int_div, rounded_ratio
 from tripmart.models.codes import CARD, CASH, PAYMENT_TYPES
-from tripmart.operators.ranking import most_frequent
-from tripmart.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, ZONE_COLUMNS
+from tripmart.sources.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, ZONE_COLUMNS, Columns
 from tripmart.sources.tables import TableSpec
 
 DAILY_METRICS = TableSpec(
@@ -58,6 +58,22 @@ ZONE_PERFORMANCE = TableSpec(
     key=("zone_id",),
 )
 
+# The totals behind the measures that both marts have. Distances and tip rates are in hundredths.
+TOTALS: Columns = {
+    "trips": BIGINT,
+    "cents": BIGINT,
+    "distance": BIGINT,
+    "minutes": BIGINT,
+    "speed_whole": BIGINT,
+    "speed_fraction": T.DecimalType(28, 0),
+    "tip_rates": BIGINT,
+    "rated_trips": BIGINT,
+}
+
+# A speed like 10/3 has no finite decimal form, so its fraction is kept to twelve places and rounded up.
+# A mean that lies exactly on a half then still goes up, as it has to.
+_SPEED_STEPS = 10**12
+
 
 def daily_metrics(fact: DataFrame) -> DataFrame:
     """Volume, distance, speed, revenue, tips and payment mix for each pickup day with trips.
@@ -68,45 +84,72 @@ def daily_metrics(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("pickup_date", "pickup_year", "pickup_month")
         .agg(
-            *_shared_measures(),
+            *_totals_of_trips(),
             F.sum("passenger_count").alias("total_passengers"),
-            exact_sum("trip_distance").alias("total_miles"),
-            rounded_mean("total_amount", 2).alias("avg_fare_per_trip"),
-            exact_sum("tip_amount").alias("total_tips"),
+            (F.sum(hundredths("tip_amount")) / 100).alias("total_tips"),
             F.count_if(payment == PAYMENT_TYPES[CARD]).alias("credit_card_trips"),
             F.count_if(payment == PAYMENT_TYPES[CASH]).alias("cash_trips"),
         )
+        .withColumns(_measures())
+        .withColumnRenamed("avg_revenue_per_trip", "avg_fare_per_trip")
         .selectExpr(*DAILY_METRICS.columns)
     )
 
 
 def zone_performance(fact: DataFrame) -> DataFrame:
-    """The measures of each pickup zone with its most frequent destination borough, null counting as one."""
-    destinations = fact.selectExpr("pickup_location_id AS zone_id", "dropoff_borough AS top_dropoff_borough")
-    favourites = most_frequent(destinations, ["zone_id"], "top_dropoff_borough")
-    return zone_measures(fact).join(favourites, "zone_id", "left").selectExpr(*ZONE_PERFORMANCE.columns)
-
-
-def zone_measures(fact: DataFrame) -> DataFrame:
-    """Revenue, efficiency and tips of each pickup zone, over all time."""
-    return fact.groupBy(
-        F.col("pickup_location_id").alias("zone_id"),
-        F.col("pickup_zone_name").alias("zone_name"),
-        F.col("pickup_borough").alias("borough"),
-    ).agg(
-        *_shared_measures(),
-        rounded_mean("total_amount", 2).alias("avg_revenue_per_trip"),
-        rounded_ratio_of_sums("total_amount", "trip_distance", 2).alias("revenue_per_mile"),
+    """Revenue, efficiency, tips and the most frequent destination borough of each pickup zone."""
+    return zone_performance_from_totals(zone_totals(fact))
+
+
+def zone_totals(fact: DataFrame, *other_keys: str) -> DataFrame:
+    """The `TOTALS` of each pickup zone and destination borough."""
+    zone = dict(zip(("pickup_location_id", "pickup_zone_name", "pickup_borough"), ZONE_COLUMNS))
+    return fact.withColumnsRenamed(zone).groupBy(*other_keys, *ZONE_COLUMNS, "dropoff_borough").agg(*_totals_of_trips())
+
+
+def zone_performance_from_totals(totals: DataFrame) -> DataFrame:
+    """The zone mart from `zone_totals`. A null destination counts like any other; ties go to the lowest."""
+    sums = [F.sum(name).alias(name) for name in TOTALS]
+    favourite = F.min_by("dropoff_borough", F.struct(-F.col("trips"), "dropoff_borough"))
+    return (
+        totals.groupBy(*ZONE_COLUMNS, "dropoff_borough")
+        .agg(*sums)
+        .groupBy(*ZONE_COLUMNS)
+        .agg(*sums, favourite.alias("top_dropoff_borough"))
+        .withColumns(_measures())
+        .selectExpr(*ZONE_PERFORMANCE.columns)
     )
 
 
-def _shared_measures() -> list[Column]:
-    speed = rounded_mean_of_ratios(hundredths("trip_distance") * 60, F.col("trip_duration_minutes") * 100, 1)
-    return [
-        F.count("*").alias("total_trips"),
-        exact_sum("total_amount").alias("total_revenue"),
-        rounded_mean("trip_distance", 2).alias("avg_trip_distance_miles"),
-        rounded_mean("trip_duration_minutes", 1).alias("avg_trip_duration_minutes"),
-        speed.alias("avg_speed_mph"),
-        rounded_mean("tip_pct", 2).alias("avg_tip_pct"),
-    ]
+@cache
+def _totals_of_trips() -> tuple[Column, ...]:
+    distance, minutes = hundredths("trip_distance"), F.col("trip_duration_minutes")
+    dividend, divisor = distance * 60, minutes * 100
+    terms = {
+        "trips": F.lit(1),
+        "cents": hundredths("total_amount"),
+        "distance": distance,
+        "minutes": minutes,
+        "speed_whole": int_div(dividend, divisor),
+        "speed_fraction": int_div(dividend % divisor * _SPEED_STEPS + divisor - 1, divisor).cast("decimal(18,0)"),
+        "tip_rates": hundredths("tip_pct"),
+        "rated_trips": F.isnotnull("tip_pct").cast("int"),
+    }
+    return tuple(F.sum(terms[name]).alias(name) for name in TOTALS)
+
+
+@cache
+def _measures() -> dict[str, Column]:
+    total = {name: F.col(name).cast(WIDE_INTEGER) for name in TOTALS}
+    speeds = total["speed_whole"] * _SPEED_STEPS + total["speed_fraction"]
+    return {
+        "total_trips": F.col("trips"),
+        "total_revenue": F.col("cents") / 100,
+        "total_miles": F.col("distance") / 100,
+        "avg_revenue_per_trip": rounded_ratio(total["cents"], total["trips"] * 100, 2),
+        "revenue_per_mile": rounded_ratio(total["cents"], total["distance"], 2),
+        "avg_trip_distance_miles": rounded_ratio(total["distance"], total["trips"] * 100, 2),
+        "avg_trip_duration_minutes": rounded_ratio(total["minutes"], total["trips"], 1),
+        "avg_speed_mph": rounded_ratio(speeds, total["trips"] * _SPEED_STEPS, 1),
+        "avg_tip_pct": rounded_ratio(total["tip_rates"], total["rated_trips"] * 100, 2),
+    }

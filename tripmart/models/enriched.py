@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,20 +79,23 @@ def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def with_derived_columns(staged_trips: DataFrame) -> DataFrame:
     """Add all that follows from a staged row alone: id, code labels, speed, tip rate and date parts."""
-    return staged_trips.withColumns(
-        {
-            "trip_id": trip_id(),
-            "payment_type_name": decode("payment_type_id", PAYMENT_TYPES),
-            "rate_code_name": decode("rate_code_id", RATE_CODES),
-            "avg_speed_mph": F.try_divide(F.col("trip_distance") * 60, "trip_duration_minutes"),
-            "tip_pct": tip_pct(),
-            "pickup_date": day_of("pickup_datetime"),
-            "pickup_year": F.year("pickup_datetime"),
-            "pickup_month": F.month("pickup_datetime"),
-            "pickup_hour": F.hour("pickup_datetime"),
-            "pickup_day_of_week": F.dayofweek("pickup_datetime"),
-        }
-    )
+    return staged_trips.withColumns(_derived_columns())
+
+
+@cache
+def _derived_columns() -> dict[str, Column]:
+    return {
+        "trip_id": trip_id(),
+        "payment_type_name": decode("payment_type_id", PAYMENT_TYPES),
+        "rate_code_name": decode("rate_code_id", RATE_CODES),
+        "avg_speed_mph": F.try_divide(F.col("trip_distance") * 60, "trip_duration_minutes"),
+        "tip_pct": tip_pct(),
+        "pickup_date": day_of("pickup_datetime"),
+        "pickup_year": F.year("pickup_datetime"),
+        "pickup_month": F.month("pickup_datetime"),
+        "pickup_hour": F.hour("pickup_datetime"),
+        "pickup_day_of_week": F.dayofweek("pickup_datetime"),
+    }
 
 
 def enrich_trips(staged_trips: DataFrame, staged_zones: DataFrame) -> DataFrame:

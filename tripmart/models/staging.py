@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,14 +108,16 @@ def stage_trips(raw_trips: DataFrame, rules: TripRules = CURRENT_RULES) -> DataF
 
 def conform_trips(raw_trips: DataFrame) -> DataFrame:
     """Give raw records the staged names and types and their duration. Other columns pass through."""
-    doubles = {name: F.col(name).cast("double") for name, kind in RAW_TRIP_COLUMNS.items() if kind == DECIMAL}
-    return raw_trips.withColumnsRenamed(STAGED_NAMES).withColumns(
-        {
-            **doubles,
-            "passenger_count": F.col("passenger_count").cast("bigint"),
-            "trip_duration_minutes": duration_minutes(),
-        }
-    )
+    return raw_trips.withColumnsRenamed(STAGED_NAMES).withColumns(_conversions())
+
+
+@cache
+def _conversions() -> dict[str, Column]:
+    return {
+        **{name: F.col(name).cast("double") for name, kind in RAW_TRIP_COLUMNS.items() if kind == DECIMAL},
+        "passenger_count": F.col("passenger_count").cast("bigint"),
+        "trip_duration_minutes": duration_minutes(),
+    }
 
 
 def stage_zones(raw_zones: DataFrame) -> DataFrame:

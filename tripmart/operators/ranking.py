@@ -1,4 +1,4 @@
-"""Places, shares and most frequent values within groups."""
+"""Places and shares within groups."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName
-from tripmart.operators.dedup import keep_first
 
 
 def running(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
@@ -30,9 +29,3 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], k
     """The first `k` rows of each group, numbered by `place`. Tasks drop the rest before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
-
-
-def most_frequent(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The most frequent value of each group. Unlike with `mode`, null counts; ties go to the lowest."""
-    counts = rows.groupBy(*keys, value).agg((-F.count("*")).alias("_rarity"))
-    return keep_first(counts, keys, ["_rarity", value]).drop("_rarity")

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import union_all
 from tripmart.plans.catalog import MODELS, MODELS_BY_NAME, Model
-from tripmart.plans.loading import DEFAULT_YEAR, RAW_TRIPS, RAW_ZONES, load_raw
+from tripmart.plans.loading import DEFAULT_YEAR, load_raw
 from tripmart.quality.checks import FAIL, PASS, run_checks
+from tripmart.sources.raw import RAW_TRIPS, RAW_ZONES
 from tripmart.sources.schemas import BIGINT, TEXT
 from tripmart.sources.tables import TableSpec, Warehouse
 from tripmart.sources.upstream import Upstream
@@ -23,10 +24,9 @@ Frames = dict[str, DataFrame]
 
 SKIPPED = "skipped"
 
-CHECK_REPORT = TableSpec(
-    "quality/check_report",
-    {"model_name": TEXT, "check_name": TEXT, "column_name": TEXT, "failures": BIGINT, "status": TEXT},
-)
+_CHECK_ID = {"model_name": TEXT, "check_name": TEXT, "column_name": TEXT}
+CHECK_REPORT = TableSpec("quality/check_report", _CHECK_ID | {"failures": BIGINT, "status": TEXT})
+FAILURES = TableSpec("quality/check_failures", _CHECK_ID | {"failure": TEXT})
 
 
 def upstream_sources(upstream: Upstream) -> Frames:
@@ -44,6 +44,9 @@ def build_model(warehouse: Warehouse, model: Model, frames: Frames) -> DataFrame
     if model.table:
         log.info("Writing %s", model.name)
         warehouse.table(model.table).replace(model.derive(frames))
+        for outdated in map(warehouse.table, model.state):
+            if outdated.exists():
+                outdated.truncate()
     return open_model(warehouse, model, frames)
 
 
@@ -70,9 +73,9 @@ def open_models(warehouse: Warehouse, sources: Frames) -> Frames:
     return frames
 
 
-def describe_models(frames: Frames, models: Sequence[Model] = MODELS) -> DataFrame:
+def describe_models(frames: Frames) -> DataFrame:
     """How each model is kept, how many rows it has, and how many trips those stand for."""
-    return union_all(_describe(model, frames[model.name]) for model in models)
+    return union_all(_describe(model, frames[model.name]) for model in MODELS)
 
 
 def _describe(model: Model, rows: DataFrame) -> DataFrame:
@@ -103,6 +106,24 @@ def check_failures(frames: Frames, model_name: str, check_name: str, column_name
     return checks[check_name, column_name].failing(frames[model_name])
 
 
+def store_failures(warehouse: Warehouse, frames: Frames, report: DataFrame) -> DataFrame:
+    """Store and return what fails each failing check of a report, one JSON object per failure."""
+    details = [
+        check_failures(frames, *check).select(*map(F.lit, check), F.to_json(F.struct("*"))).toDF(*FAILURES.columns)
+        for check in failing_checks(report)
+    ]
+    if details:
+        warehouse.table(FAILURES).replace(union_all(details))
+    else:
+        warehouse.table(FAILURES).truncate()
+    return warehouse.read(FAILURES)
+
+
+def failing_checks(report: DataFrame) -> list[Row]:
+    """The model, check and column of each line of a report that fails. A report has one line per declared check."""
+    return report.where(F.col("status") == FAIL).select(*_CHECK_ID).collect()
+
+
 def build_with_gates(warehouse: Warehouse, sources: Frames) -> DataFrame:
     """Build and check each model in turn, and skip all that depend on one with a failing check.
 
@@ -128,4 +149,7 @@ def build_with_gates(warehouse: Warehouse, sources: Frames) -> DataFrame:
 def load_and_build(upstream: Upstream, warehouse: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
     """Land a year, build every model from the landed tables and return the report of the checks."""
     load_raw(upstream, warehouse, year)
-    return check_models(warehouse, build_models(warehouse, landed_sources(warehouse)))
+    report = check_models(warehouse, build_models(warehouse, landed_sources(warehouse)))
+    for check in failing_checks(report):
+        log.warning("%s fails the check %s on %s", *check)
+    return report

@@ -12,6 +12,8 @@ from tripmart.models.codes import BOROUGHS
 from tripmart.models.enriched import enrich_trips
 from tripmart.models.staging import stage_trips, stage_zones
 from tripmart.models.star import FACT, ZONE_DIMENSION, trip_fact, zone_dimension
+from tripmart.plans.corrections import CORRECTED_TRIPS
+from tripmart.plans.incremental import ZONE_DAYS
 from tripmart.quality.checks import AcceptedValues, Check, NonNegative, not_null, primary_key
 from tripmart.sources.schemas import ROUTE
 from tripmart.sources.tables import TableSpec
@@ -19,7 +21,10 @@ from tripmart.sources.tables import TableSpec
 
 @dataclass(frozen=True)
 class Model:
-    """`transform` takes the frames that `needs` names. A model without a `table` is a view."""
+    """`transform` takes the frames that `needs` names. A model without a `table` is a view.
+
+    `state` lists the tables that describe one build of the model, and that a rebuild empties.
+    """
 
     name: str
     layer: str
@@ -27,6 +32,7 @@ class Model:
     transform: Callable[..., DataFrame]
     checks: tuple[Check, ...]
     table: TableSpec | None = None
+    state: tuple[TableSpec, ...] = ()
 
     def derive(self, frames: Mapping[str, DataFrame]) -> DataFrame:
         """The model's rows, not yet stored."""
@@ -78,6 +84,7 @@ MODELS = (
             NonNegative("amounts", ("total_amount", "fare_amount", "tip_amount")),
         ),
         table=FACT,
+        state=(CORRECTED_TRIPS, ZONE_DAYS),
     ),
     Model(
         "agg_daily_trip_metrics",

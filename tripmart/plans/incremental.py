@@ -1,7 +1,8 @@
-"""Changing some days of the stored fact, and bringing the daily table up to date afterwards."""
+"""Changing some days of the stored fact, and bringing the aggregates up to date afterwards."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,16 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import first_label
 from tripmart.functions.times import calendar_day
-from tripmart.models.aggregates import DAILY_METRICS, daily_metrics
+from tripmart.models.aggregates import (
+    DAILY_METRICS,
+    TOTALS,
+    ZONE_PERFORMANCE,
+    daily_metrics,
+    zone_performance_from_totals,
+    zone_totals,
+)
 from tripmart.models.star import FACT, fact_rows, in_date_range
-from tripmart.sources.schemas import DATE
+from tripmart.sources.schemas import DATE, INT, TEXT, ZONE_COLUMNS
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import TableSpec, Warehouse
 
@@ -19,13 +27,25 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
-# The days whose trips have changed since the daily table was last refreshed.
+# The zone mart covers all time. These totals let it be refreshed from the changed days alone.
+ZONE_DAYS = TableSpec(
+    "state/zone_days",
+    {"pickup_date": DATE, "pickup_year": INT, **ZONE_COLUMNS, "dropoff_borough": TEXT, **TOTALS},
+    key=("pickup_date",),
+    partition_by=("pickup_year",),
+)
+
+# The days whose trips have changed since the daily table, or the zones' totals, were last refreshed.
 STALE_DAYS = TableSpec("state/stale_days", {"pickup_date": DATE})
+STALE_ZONE_DAYS = TableSpec("state/stale_zone_days", STALE_DAYS.columns)
 
 
 def mark_stale(warehouse: Warehouse, trips: DataFrame) -> None:
     """Note the days of these trips. Jobs do so before they touch the fact, so a stop can't lose a day."""
-    warehouse.table(STALE_DAYS).append(trips.select("pickup_date").distinct())
+    days = trips.select("pickup_date").distinct()
+    warehouse.table(STALE_DAYS).append(days)
+    if warehouse.table(ZONE_DAYS).is_complete():
+        warehouse.table(STALE_ZONE_DAYS).append(days)
 
 
 def backfill(warehouse: Warehouse, raw_trips: DataFrame, zones: DataFrame, start: date, end: date) -> None:
@@ -53,17 +73,36 @@ def merge_trips(warehouse: Warehouse, raw_batch: DataFrame, zones: DataFrame) ->
     action = first_label({INSERTED: F.isnull("stored_fare"), UPDATED: F.col("fare_amount") < F.col("stored_fare")})
     changes = batch.join(stored, "trip_id", "left").withColumn("merge_action", action).drop("stored_fare")
     changes = materialize(changes.where(F.isnotnull("merge_action")), "changes")
-    mark_stale(warehouse, changes)
-    fact.upsert(changes)
+    if not changes.isEmpty():
+        mark_stale(warehouse, changes)
+        fact.upsert(changes)
     return changes
 
 
 def refresh_daily_metrics(warehouse: Warehouse) -> DataFrame:
     """Recompute the stale days of the daily table and return those days. One left without trips is removed."""
-    stale = warehouse.table(STALE_DAYS)
-    days = materialize(stale.read_or_empty().distinct(), "days")
-    metrics = materialize(daily_metrics(warehouse.table(FACT).required().read_partitions_of(days)), "metrics")
-    daily = warehouse.table(DAILY_METRICS).required()
-    daily.replace_keys(days.withColumn("pickup_year", F.year("pickup_date")), metrics)
-    stale.truncate()
+    return _refresh_days(warehouse, DAILY_METRICS, STALE_DAYS, daily_metrics)
+
+
+def refresh_zone_performance(warehouse: Warehouse) -> None:
+    """Rewrite the zone mart. Only the first call after a build reads the whole fact; later ones read the stale days."""
+    totals = warehouse.table(ZONE_DAYS)
+    if totals.read_or_empty().isEmpty():
+        totals.replace(_zone_days(warehouse.read(FACT)))
+    else:
+        _refresh_days(warehouse, ZONE_DAYS, STALE_ZONE_DAYS, _zone_days)
+    warehouse.table(ZONE_PERFORMANCE).replace(zone_performance_from_totals(totals.read()))
+
+
+def _zone_days(fact: DataFrame) -> DataFrame:
+    return zone_totals(fact, "pickup_date", "pickup_year")
+
+
+def _refresh_days(
+    warehouse: Warehouse, summary: TableSpec, stale: TableSpec, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    days = materialize(warehouse.table(stale).read_or_empty().distinct(), "days")
+    rows = materialize(summarise(warehouse.table(FACT).required().read_partitions_of(days)), "summary")
+    warehouse.table(summary).required().replace_keys(days.withColumn("pickup_year", F.year("pickup_date")), rows)
+    warehouse.table(stale).truncate()
     return days

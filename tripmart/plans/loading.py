@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import day_of
 from tripmart.operators.joins import union_all
-from tripmart.sources.schemas import BIGINT, DATE, FILE_LINE_COLUMNS, RAW_TRIP_COLUMNS, TEXT, ZONE_COLUMNS
+from tripmart.sources.raw import RAW_FILE_TRIPS, RAW_TRIPS, RAW_ZONES, REJECTED_LINES
+from tripmart.sources.schemas import DATE
 from tripmart.sources.scratch import materialize
-from tripmart.sources.tables import TableSpec, Warehouse
+from tripmart.sources.tables import Warehouse
 from tripmart.sources.trip_files import file_headers, parse_lines
 from tripmart.sources.upstream import Upstream
 
@@ -19,22 +20,6 @@ log = logging.getLogger(__name__)
 
 DEFAULT_YEAR = 2023
 
-# Late records put two file years into one pickup day. With a folder for each, either can be replaced alone.
-RAW_TRIPS = TableSpec(
-    "raw/trips", RAW_TRIP_COLUMNS | {"pickup_day": DATE}, partition_by=("pickup_day", "data_file_year")
-)
-
-RAW_ZONES = TableSpec("raw/zones", ZONE_COLUMNS)
-
-RAW_FILE_TRIPS = TableSpec(
-    "raw/file_trips",
-    {"file_name": TEXT, "line_no": BIGINT} | RAW_TRIPS.columns,
-    key=("file_name", "line_no"),
-    partition_by=("pickup_day",),
-)
-
-REJECTED_LINES = TableSpec("quarantine/file_lines", FILE_LINE_COLUMNS | {"reason": TEXT}, key=("file_name", "line_no"))
-
 
 def load_raw(
     upstream: Upstream, warehouse: Warehouse, year: int = DEFAULT_YEAR, keep_other_years: bool = False

@@ -7,19 +7,19 @@ tried on real data without touching a real warehouse.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.exact import MONEY_TOTAL, cents_to_dollars
-from tripmart.models.aggregates import DAILY_METRICS
+from tripmart.models.aggregates import DAILY_METRICS, ZONE_PERFORMANCE
 from tripmart.models.staging import stage_zones
 from tripmart.models.star import FACT, ZONE_DIMENSION
 from tripmart.models.zone_history import ZONE_HISTORY, zone_history
 from tripmart.plans import building, corrections, incremental, loading, zone_changes
 from tripmart.plans.catalog import MODELS, models_for
-from tripmart.reports.revenue import zone_slice
+from tripmart.plans.documenting import data_dictionary
+from tripmart.sources.raw import RAW_FILE_TRIPS, RAW_TRIPS, RAW_ZONES
 from tripmart.sources.tables import Warehouse
 from tripmart.sources.upstream import Upstream
 
@@ -44,14 +44,14 @@ def ingest_trips_year(spark: SparkSession, folder: str, year: int = loading.DEFA
     """Land one year's trip records unchanged, by pickup day, and return the stored table."""
     warehouse = Warehouse.temporary(spark)
     loading.load_trips(Upstream(spark, folder), warehouse, year)
-    return warehouse.read(loading.RAW_TRIPS).drop("pickup_day")
+    return warehouse.read(RAW_TRIPS).drop("pickup_day")
 
 
 def ingest_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Land the zone list without its outlines and return the stored table."""
     warehouse = Warehouse.temporary(spark)
     loading.load_zones(Upstream(spark, folder), warehouse)
-    return warehouse.read(loading.RAW_ZONES)
+    return warehouse.read(RAW_ZONES)
 
 
 def load_raw_layer(spark: SparkSession, folder: str, earlier_year: int = 2022) -> DataFrame:
@@ -68,7 +68,7 @@ def ingest_years_accumulate(spark: SparkSession, folder: str, years: Sequence[in
     for year in years:
         loading.load_trips(upstream, warehouse, year, keep_other_years=True)
     return (
-        warehouse.read(loading.RAW_TRIPS)
+        warehouse.read(RAW_TRIPS)
         .groupBy("data_file_year", "pickup_day")
         .agg(F.count("*").alias("row_count"), F.sum("total_amount").cast(MONEY_TOTAL).alias("amount"))
     )
@@ -78,7 +78,7 @@ def ingest_trip_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load comma-separated trip files, quarantining unreadable lines, and return the loaded rows."""
     warehouse = Warehouse.temporary(spark)
     loading.load_trip_files(Upstream(spark, folder).file_lines(), warehouse)
-    return warehouse.read(loading.RAW_FILE_TRIPS).drop("pickup_day")
+    return warehouse.read(RAW_FILE_TRIPS).drop("pickup_day")
 
 
 def stg_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +127,12 @@ def check_all_models(spark: SparkSession, folder: str) -> DataFrame:
     return building.check_models(*_trial_build(spark, folder))
 
 
+def check_failure_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and check all models, and store the rows or values behind every failure."""
+    warehouse, frames = _trial_build(spark, folder)
+    return building.store_failures(warehouse, frames, building.check_models(warehouse, frames))
+
+
 def check_non_negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact and list its trips with a negative total, fare or tip."""
     _, frames = _trial_build(spark, folder, "fct_trips")
@@ -146,16 +152,10 @@ def load_and_build_year(spark: SparkSession, folder: str, year: int = loading.DE
     return warehouse.read(DAILY_METRICS).orderBy("pickup_date")
 
 
-def fact_slice_report(
-    spark: SparkSession,
-    folder: str,
-    start: date = date(2023, 7, 1),
-    end: date = date(2023, 10, 1),
-    borough: str = "Queens",
-    payment: str = "Credit card",
-) -> DataFrame:
-    """Build the fact and report one borough's zones for a payment type, reading only the days in a range."""
-    return zone_slice(_model(spark, folder, "fct_trips"), start, end, borough, payment)
+def model_column_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all models and describe each of their columns: type, meaning, checks and nulls."""
+    _, frames = _trial_build(spark, folder)
+    return data_dictionary(frames)
 
 
 def fct_merge_late_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,6 +174,15 @@ def daily_metrics_incremental_refresh(spark: SparkSession, folder: str) -> DataF
     return daily.fillna({"refreshed": False}).orderBy("pickup_date")
 
 
+def zone_performance_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed and bring the all-time zone table up to date, reading only the days that changed."""
+    warehouse, frames = _trial_build(spark, folder, "fct_trips")
+    incremental.refresh_zone_performance(warehouse)
+    incremental.merge_trips(warehouse, Upstream(spark, folder).feed(), frames["stg_zones"])
+    incremental.refresh_zone_performance(warehouse)
+    return warehouse.read(ZONE_PERFORMANCE).orderBy(F.desc("total_revenue"), "zone_id")
+
+
 def fct_apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Apply amendments and voids to the stored fact and return the amounts of the remaining trips."""
     warehouse, _ = _trial_build(spark, folder, "fct_trips")

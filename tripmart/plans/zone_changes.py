@@ -10,9 +10,9 @@ from tripmart.models.enriched import ZONE_LABELS, with_zone_labels
 from tripmart.models.star import FACT, ZONE_DIMENSION, zone_dimension
 from tripmart.models.zone_history import latest_revisions
 from tripmart.plans.corrections import CORRECTED_TRIPS
-from tripmart.plans.incremental import INSERTED, UPDATED
+from tripmart.plans.incremental import INSERTED, UPDATED, mark_stale
 from tripmart.sources.scratch import materialize
-from tripmart.sources.tables import Table, Warehouse
+from tripmart.sources.tables import Warehouse
 
 
 def revise_zones(warehouse: Warehouse, revisions: DataFrame) -> DataFrame:
@@ -34,20 +34,19 @@ def relabel_fact(warehouse: Warehouse) -> DataFrame:
     `pickup_changed` and `dropoff_changed` tell at which end. Days without such a trip keep their files.
     """
     zones = warehouse.read(ZONE_DIMENSION)
-    # A later correction restores a trip from this table, and must not bring old labels back.
-    filed_trips = warehouse.table(CORRECTED_TRIPS)
-    if filed_trips.is_complete():
-        _relabel(filed_trips, zones)
-    return _relabel(warehouse.table(FACT), zones)
-
-
-def _relabel(trips: Table, zones: DataFrame) -> DataFrame:
     labels = {end: F.struct(*names.values()) for end, names in ZONE_LABELS.items()}
-    changed = {f"{end}_changed": labels[end] != F.col(f"{end}_before") for end in labels}
-    before = trips.read().withColumns({f"{end}_before": labels[end] for end in labels})
     label_names = [name for names in ZONE_LABELS.values() for name in names.values()]
+    changed = {f"{end}_changed": labels[end] != F.col(f"{end}_before") for end in labels}
+    before = warehouse.read(FACT).withColumns({f"{end}_before": labels[end] for end in labels})
     changes = with_zone_labels(before, zones).withColumns(changed).where(any_of(map(F.col, changed)))
-    changes = materialize(changes.select("trip_id", *trips.spec.partition_by, *label_names, *changed), "relabelled")
+    changes = materialize(changes.select("trip_id", "pickup_date", *label_names, *changed), "relabelled")
+    mark_stale(warehouse, changes)
+
+    # A later correction restores a trip from this table, and must not bring old labels back.
+    filed_trips = warehouse.table(CORRECTED_TRIPS)
+    if filed_trips.is_complete():
+        filed_trips.replace_partitions(with_zone_labels(filed_trips.read(), zones))
     # Labelling whole days again is cheaper than joining the changes back by trip id.
-    trips.replace_partitions(with_zone_labels(trips.read_partitions_of(changes), zones))
+    fact = warehouse.table(FACT)
+    fact.replace_partitions(with_zone_labels(fact.read_partitions_of(changes), zones))
     return changes

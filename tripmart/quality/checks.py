@@ -23,6 +23,10 @@ class Check(ABC):
     name: ClassVar[str]
     column_name: str
 
+    def columns(self) -> tuple[str, ...]:
+        """The columns that the rule is about."""
+        return (self.column_name,)
+
     @abstractmethod
     def is_suspect(self) -> Column:
         """True for the rows that may break the rule."""
@@ -55,10 +59,13 @@ class NonNegative(Check):
     """None of several columns, reported together under `column_name`, is below zero. Nulls pass."""
 
     name = "non_negative"
-    columns: tuple[str, ...]
+    amounts: tuple[str, ...]
+
+    def columns(self) -> tuple[str, ...]:
+        return self.amounts
 
     def is_suspect(self) -> Column:
-        return any_of(F.col(name) < 0 for name in self.columns)
+        return any_of(F.col(name) < 0 for name in self.amounts)
 
 
 @dataclass(frozen=True)

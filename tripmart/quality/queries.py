@@ -1,6 +1,6 @@
-"""The audits and monitors as functions of a data folder.
+"""The audits and monitors as functions of a data folder: a built warehouse or a folder of upstream tables.
 
-Those on raw records need a folder of upstream tables; those on the fact also take a built warehouse.
+The audits of totals and of trip files need the latter, as the raw layer doesn't keep all that they read.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.marts import Marts
-from tripmart.models.staging import TripRules, stage_trips, stage_zones
+from tripmart.models.layers import Layers
+from tripmart.models.staging import TripRules, stage_trips
 from tripmart.quality import fact_audits, raw_audits, staging_audits
 from tripmart.quality.freshness import freshness
 from tripmart.quality.near_duplicates import near_duplicates
@@ -25,24 +25,24 @@ def source_freshness(
     spark: SparkSession, folder: str, checked_at: Sequence[datetime] = FIRST_NOONS_OF_2024
 ) -> DataFrame:
     """Whether the latest pickup is over 24 or 48 hours old at each time of checking."""
-    return freshness(Upstream(spark, folder).trips(), checked_at)
+    return freshness(Layers(spark, folder).raw_trips(), checked_at)
 
 
 def check_raw_trip_keys_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The trip keys that were filed more than once, as plain resends or in conflicting versions."""
-    return raw_audits.repeated_trip_keys(Upstream(spark, folder).trips())
+    return raw_audits.repeated_trip_keys(Layers(spark, folder).raw_trips())
 
 
 def check_accepted_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor, rate, payment and borough values that lie outside their documented lists."""
-    upstream = Upstream(spark, folder)
-    in_trips = raw_audits.unaccepted_values(upstream.trips(), raw_audits.TRIP_CODE_CHECKS)
-    return in_trips.unionByName(raw_audits.unaccepted_values(upstream.zones(), raw_audits.ZONE_CODE_CHECKS))
+    layers = Layers(spark, folder)
+    in_trips = raw_audits.unaccepted_values(layers.raw_trips(), raw_audits.TRIP_CODE_CHECKS)
+    return in_trips.unionByName(raw_audits.unaccepted_values(layers.raw_zones(), raw_audits.ZONE_CODE_CHECKS))
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, cardinality and range of every trip field in each file year."""
-    return raw_audits.column_profile(Upstream(spark, folder).trips())
+    return raw_audits.column_profile(Layers(spark, folder).raw_trips())
 
 
 def fare_total_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,56 +57,66 @@ def trip_file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Store every raw record that staging drops, with the reason, and return the table."""
-    rejected = staging_audits.rejected_trips(Upstream(spark, folder).trips())
+    rejected = staging_audits.rejected_trips(Layers(spark, folder).raw_trips())
     return Warehouse.temporary(spark).publish(staging_audits.REJECTED_TRIPS, rejected)
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The rows and the money of each monthly file that were invalid, duplicate or kept."""
-    return staging_audits.reconcile_files(Upstream(spark, folder).trips())
+    return staging_audits.reconcile_files(Layers(spark, folder).raw_trips())
+
+
+def vendor_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and file month: how many records were usable, and why the others were not."""
+    return staging_audits.score_vendors(Layers(spark, folder).raw_trips())
 
 
 def misfiled_trips(spark: SparkSession, folder: str) -> DataFrame:
     """How late or early trips are filed, which tells how far back a refresh must reach."""
-    return staging_audits.filing_delays(stage_trips(Upstream(spark, folder).trips()))
+    return staging_audits.filing_delays(stage_trips(Layers(spark, folder).raw_trips()))
 
 
 def reversal_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Reversals with the charges that they cancel, and whether such a charge still counts as revenue."""
-    return staging_audits.match_reversals(Upstream(spark, folder).trips())
+    return staging_audits.match_reversals(Layers(spark, folder).raw_trips())
+
+
+def daily_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's revenue before and after taking out the trips whose charge was reversed."""
+    return staging_audits.net_revenue(Layers(spark, folder).raw_trips())
 
 
 def fact_build_diff(
     spark: SparkSession, folder: str, max_minutes: int = 59, require_passengers: bool = False
 ) -> DataFrame:
     """The fact rows that a change to the validity rules would add, remove or alter."""
-    upstream = Upstream(spark, folder)
+    layers = Layers(spark, folder)
     candidate = TripRules(max_minutes, require_passengers)
-    return staging_audits.rule_change_impact(upstream.trips(), stage_zones(upstream.zones()), candidate)
+    return staging_audits.rule_change_impact(layers.raw_trips(), layers.zones(), candidate)
 
 
 def check_zone_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's location ids that have no zone, with their trips and revenue."""
-    marts = Marts(spark, folder)
-    return fact_audits.unlisted_zones(marts.fact(), marts.zones())
+    layers = Layers(spark, folder)
+    return fact_audits.unlisted_zones(layers.fact(), layers.zones())
 
 
 def fare_outliers_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """The trips whose fare is far above what their route and tariff usually cost."""
-    fares = Marts(spark, folder).fact_columns("trip_id", *fact_audits.FARE_GROUP, "fare_amount")
+    fares = Layers(spark, folder).fact_columns("trip_id", *fact_audits.FARE_GROUP, "fare_amount")
     return fact_audits.fare_outliers(fares)
 
 
 def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Days with missing, unusually few or unusually many trips."""
-    return fact_audits.volume_anomalies(Marts(spark, folder).fact())
+    return fact_audits.volume_anomalies(Layers(spark, folder).fact())
 
 
 def monthly_metric_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far distance, duration and price move from one month to the next."""
-    return fact_audits.metric_drift(Marts(spark, folder).fact())
+    return fact_audits.metric_drift(Layers(spark, folder).fact())
 
 
 def near_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of trips that a drifting clock resent up to ten seconds apart."""
-    return near_duplicates(Marts(spark, folder).fact())
+    return near_duplicates(Layers(spark, folder).fact())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import holds
@@ -56,12 +56,36 @@ def reconcile_files(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def score_vendors(raw_trips: DataFrame) -> DataFrame:
+    """Each vendor's records of a monthly file: failing each test, duplicate, or kept but filed in the wrong month.
+
+    A record counts under every test that it fails, so that each fault can be followed on its own.
+    """
+    filing = ["vendor_id", *FILE_MONTH]
+    filed = raw_trips.groupBy(*filing).agg(
+        F.count("*").alias("records"),
+        F.count_if(CURRENT_RULES.rejects()).alias("invalid_rows"),
+        *[F.count_if(~holds(test)).alias(f"bad_{name}_rows") for name, test in CURRENT_RULES.tests().items()],
+    )
+    kept = stage_trips(raw_trips).groupBy(*filing)
+    kept = kept.agg(F.count("*").alias("kept_rows"), F.count_if(_months_late() != 0).alias("misfiled_rows"))
+    return (
+        join_null_safe(filed, kept, filing, "left")
+        .fillna(0)
+        .withColumn("duplicate_rows", F.col("records") - F.col("invalid_rows") - F.col("kept_rows"))
+        .withColumn("kept_share", F.col("kept_rows") / F.col("records"))
+    )
+
+
+def _months_late() -> Column:
+    return month_number(*FILE_MONTH) - month_number(F.year("pickup_datetime"), F.month("pickup_datetime"))
+
+
 def filing_delays(staged_trips: DataFrame) -> DataFrame:
     """How many months late each pickup month's trips were filed, and how complete the month was by then."""
     month = F.trunc(day_of("pickup_datetime"), "month")
-    delay = month_number(*FILE_MONTH) - month_number(F.year(month), F.month(month))
     return (
-        staged_trips.groupBy(month.alias("pickup_month"), delay.alias("months_late"))
+        staged_trips.groupBy(month.alias("pickup_month"), _months_late().alias("months_late"))
         .agg(F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue"))
         .withColumn("complete_share", cumulative_share("trips", ["pickup_month"], "months_late"))
     )
@@ -88,6 +112,26 @@ def match_reversals(raw_trips: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(raw_trips: DataFrame) -> DataFrame:
+    """Daily revenue less the reversed charges. Staging drops a reversal as invalid, so its charge stays counted."""
+    day = day_of("pickup_datetime").alias("pickup_date")
+    counted = stage_trips(raw_trips).groupBy(day)
+    counted = counted.agg(F.count("*").alias("trips"), F.sum(hundredths("total_amount")).alias("gross"))
+    cancelled = match_reversals(raw_trips).where("still_counted").groupBy(day)
+    cancelled = cancelled.agg(F.count("*").alias("reversed_trips"), F.sum(hundredths("amount")).alias("reversed"))
+    return (
+        counted.join(cancelled, "pickup_date", "left")
+        .fillna(0)
+        .withColumn("net", F.col("gross") - F.col("reversed"))
+        .select(
+            "pickup_date",
+            "trips",
+            "reversed_trips",
+            *[money_total(part).alias(f"{part}_revenue") for part in ("gross", "reversed", "net")],
+        )
+    )
+
+
 def rule_change_impact(raw_trips: DataFrame, zones: DataFrame, candidate: TripRules) -> DataFrame:
     """The fact rows that other validity rules would add, remove or change.
 

@@ -2,95 +2,109 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.aggregates import zone_measures
-from tripmart.models.marts import Marts
+from tripmart.models.aggregates import zone_performance
+from tripmart.models.layers import Layers
 from tripmart.reports import demand, estimates, payments, revenue, travel
 from tripmart.sources.tables import Warehouse
 
 
 def star_join_borough_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue by origin and destination borough and airport flag."""
-    marts = Marts(spark, folder)
-    return revenue.borough_flows(marts.fact(), marts.zones())
+    layers = Layers(spark, folder)
+    return revenue.borough_flows(layers.fact(), layers.zones())
+
+
+def fact_slice_report(
+    spark: SparkSession,
+    folder: str,
+    start: date = date(2023, 7, 1),
+    end: date = date(2023, 10, 1),
+    borough: str = "Queens",
+    payment: str = "Credit card",
+) -> DataFrame:
+    """One borough's zones for a payment type, reading only the stored days from `start` up to `end`."""
+    return revenue.zone_slice(Layers(spark, folder).stored_fact(), start, end, borough, payment)
 
 
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue by year, borough, payment type and tariff, with all subtotals."""
-    return revenue.cube(Marts(spark, folder).fact())
+    return revenue.cube(Layers(spark, folder).fact())
 
 
 def zone_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """The ten zones that earn the most, tip the most and have the fastest trips."""
-    return revenue.leaderboards(zone_measures(Marts(spark, folder).fact()))
+    return revenue.leaderboards(zone_performance(Layers(spark, folder).fact()))
 
 
 def zone_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's monthly revenue and rank against a month and a year earlier."""
-    return revenue.monthly_growth(Marts(spark, folder).fact())
+    return revenue.monthly_growth(Layers(spark, folder).fact())
 
 
 def top_routes_per_borough(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest-earning routes out of each borough in each year."""
-    return revenue.top_routes(Marts(spark, folder).fact())
+    return revenue.top_routes(Layers(spark, folder).fact())
 
 
 def revenue_by_borough_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue under the borough that each zone had at the time, next to its borough today."""
-    marts = Marts(spark, folder)
-    return revenue.by_borough_as_of(marts.fact(), marts.zone_history())
+    layers = Layers(spark, folder)
+    return revenue.by_borough_as_of(layers.fact(), layers.zone_history())
 
 
 def payment_mix_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """The payment mix per month and borough, with one column per payment type."""
-    return payments.payment_mix(Marts(spark, folder).fact())
+    return payments.payment_mix(Layers(spark, folder).fact())
 
 
 def tip_rate_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each borough's card tips in bands of five percentage points."""
-    return payments.tip_bands(Marts(spark, folder).fact())
+    return payments.tip_bands(Layers(spark, folder).fact())
 
 
 def daily_calendar_trends(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free daily series with a seven-day mean, year-to-date revenue and last year's trips."""
-    return demand.calendar_trends(Marts(spark, folder).fact())
+    return demand.calendar_trends(Layers(spark, folder).fact())
 
 
 def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
     """When each borough is busy and how fast its traffic moves, by day of week and hour."""
-    return demand.hourly_profile(Marts(spark, folder).fact())
+    return demand.hourly_profile(Layers(spark, folder).fact())
 
 
 def route_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     """The origin-destination matrix with typical and bad-day travel times and the rush-hour slowdown."""
-    return travel.route_times(Marts(spark, folder).fact())
+    return travel.route_times(Layers(spark, folder).fact())
 
 
 def airport_trip_report(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly traffic to and from each airport."""
-    marts = Marts(spark, folder)
-    return travel.airport_traffic(marts.fact(), marts.zones())
+    layers = Layers(spark, folder)
+    return travel.airport_traffic(layers.fact(), layers.zones())
 
 
 def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """The three most frequent destinations of every pickup zone, estimated."""
-    return estimates.top_destinations(Marts(spark, folder).fact())
+    return estimates.top_destinations(Layers(spark, folder).fact())
 
 
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of what a trip costs, per month and borough."""
-    return estimates.price_quantiles(Marts(spark, folder).fact())
+    return estimates.price_quantiles(Layers(spark, folder).fact())
 
 
 def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Store a route sketch per day and estimate from those the routes of each day, month and year."""
-    sketches = estimates.daily_route_sketches(Marts(spark, folder).fact())
+    sketches = estimates.daily_route_sketches(Layers(spark, folder).fact())
     return estimates.distinct_routes(Warehouse.temporary(spark).publish(estimates.ROUTE_SKETCHES, sketches))
 
 
 def stratified_trip_sample(spark: SparkSession, folder: str, one_in: int = 100) -> DataFrame:
     """Store a repeatable sample of the fact and return its trips with their strata and weights."""
-    sample = estimates.trip_sample(Marts(spark, folder).fact(), one_in)
+    sample = estimates.trip_sample(Layers(spark, folder).fact(), one_in)
     stored = Warehouse.temporary(spark).publish(estimates.TRIP_SAMPLE, sample)
     return stored.select("trip_id", *estimates.MONTH_AND_BOROUGH, "total_amount", "sample_weight")

@@ -11,6 +11,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_path_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches a file or folder."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. An existing path is refused."""
     file_system, location = _resolve(spark, path)

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tripmart.functions.columns import all_of
 from tripmart.operators.joins import join_null_safe
 from tripmart.session import session_settings
-from tripmart.sources.files import path_exists
+from tripmart.sources.files import any_path_matches, path_exists
 from tripmart.sources.schemas import Columns, as_struct
 from tripmart.sources.scratch import materialize, scratch_folder
 
@@ -46,6 +44,10 @@ class Table:
     path: str
     spec: TableSpec
 
+    def exists(self) -> bool:
+        """Whether a write of the table has ever begun."""
+        return path_exists(self.spark, self.path)
+
     def is_complete(self) -> bool:
         """Whether the write that created the table was committed."""
         return path_exists(self.spark, f"{self.path}/_SUCCESS")
@@ -58,19 +60,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A half-written table is an error, never a short result."""
-        # By default Spark lists a table with one task per partition folder.
-        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-            stored = self.spark.read.schema(as_struct(self.spec.columns)).parquet(self.required().path)
-        return self._conform(stored)
+        return self._conform(self._scan(self.required().path))
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none before the first write."""
         return self.read() if self.is_complete() else self._no_rows()
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that `rows` fall into; none before the first write."""
-        return self.read().where(self._partitions_of(rows)) if self.is_complete() else self._no_rows()
+        """The stored rows of the partitions that `rows` fall into; none before the first write.
+
+        The files of other partitions are not even listed, so the cost doesn't grow with the table.
+        """
+        if not (self.spec.partition_by and self.is_complete()):
+            return self.read_or_empty()
+        folders = self._folders(rows.select(*self.spec.partition_by).distinct())
+        pattern = f"{self.path}/{{{','.join(folders)}}}"
+        if not (folders and any_path_matches(self.spark, pattern)):
+            return self._no_rows()
+        return self._conform(self._scan(pattern))
+
+    def files(self) -> DataFrame:
+        """The partition, `file_name` and `file_size` of each file that holds rows."""
+        stored = self._scan(self.required().path)
+        return stored.select(*self.spec.partition_by, "_metadata.file_name", "_metadata.file_size").distinct()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table; partitions that they lack are gone afterwards."""
@@ -102,15 +114,7 @@ class Table:
 
         `scope` is a condition on partition columns, and all of `rows` satisfy it.
         """
-        if not self.is_complete():
-            self.replace(rows)
-            return
-        partition = self.spec.partition_by
-        stored = self.read().where(scope).select(*partition).distinct()
-        emptied = stored.subtract(rows.select(*partition).distinct()).collect()
-        self.replace_partitions(rows)
-        for values in emptied:
-            self._no_rows().drop(*partition).write.mode("overwrite").parquet(self._partition_path(values))
+        self._exchange_partitions(self.read_or_empty().where(scope), rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or overwrite rows by key. They have one row per key and are cheap to read repeatedly."""
@@ -125,9 +129,25 @@ class Table:
 
         `keys` has the partition columns too.
         """
-        scope = self._partitions_of(keys)
-        kept = self._without(self.read_or_empty().where(scope), keys)
-        self.replace_where(scope, kept.union(self._conform(rows)))
+        stored = self.read_partitions_of(keys)
+        self._exchange_partitions(stored, self._without(stored, keys).union(self._conform(rows)))
+
+    def _exchange_partitions(self, old: DataFrame, new: DataFrame) -> None:
+        """Spark leaves a partition alone if it gets no row, so those are emptied one by one."""
+        partition = self.spec.partition_by
+        emptied = []
+        if partition and self.is_complete():
+            emptied = self._folders(old.select(*partition).distinct().subtract(new.select(*partition).distinct()))
+        self.replace_partitions(new)
+        for folder in emptied:
+            self._no_rows().drop(*partition).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _scan(self, pattern: str) -> DataFrame:
+        reader = self.spark.read.schema(as_struct(self.spec.columns)).option("basePath", self.path)
+        # By default Spark lists a table with one task per partition folder.
+        listing_tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            return reader.parquet(pattern)
 
     def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
         spec = self.spec
@@ -145,22 +165,13 @@ class Table:
             .parquet(self.path)
         )
 
-    def _partitions_of(self, rows: DataFrame) -> Column:
-        """A condition that selects the partitions which `rows` fall into.
-
-        The values are fetched and become literals, which lets Spark skip all other folders. There is
-        one value per partition, so their number is bounded by the calendar and not by the rows.
-        """
-        names = self.spec.partition_by
-        if not names:
-            return F.lit(True)
-        folder_names = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in names]
-        present = rows.select(*names).distinct().agg(*map(F.collect_set, folder_names)).first()
-        return all_of(name.isin(values) for name, values in zip(folder_names, present))
-
-    def _partition_path(self, values: Row) -> str:
-        folders = [f"{name}={NULL_PARTITION if value is None else value}" for name, value in values.asDict().items()]
-        return "/".join([self.path, *folders])
+    @staticmethod
+    def _folders(partitions: DataFrame) -> list[str]:
+        """Fetch the folder of each partition. Their number is bounded by the calendar and not by the rows."""
+        return [
+            "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
+            for row in partitions.collect()
+        ]
 
     def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return join_null_safe(rows, keys.select(*self.spec.key), self.spec.key, "left_anti")

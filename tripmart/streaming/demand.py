@@ -29,6 +29,7 @@ _PICKUP_COLUMNS = {name: TRIP_FIELDS[name] for name in TRIP_KEY_BY_TIME} | {"pic
 class _PickupSummary(StreamJob):
     """Remembers the keys of timely trips, so resends count once, and summarises each day that a batch touches."""
 
+    pickups: ClassVar[TableSpec]
     summary: ClassVar[TableSpec]
 
     @abstractmethod
@@ -41,8 +42,7 @@ class _PickupSummary(StreamJob):
         return timely.withColumn("pickup_date", day_of("pickup_datetime")).select(*_PICKUP_COLUMNS)
 
     def store(self, batch: DataFrame) -> None:
-        spec = TableSpec(f"state/{self.name}-pickups", _PICKUP_COLUMNS, TRIP_KEY_BY_TIME, partition_by=("pickup_date",))
-        pickups = self.warehouse.table(spec)
+        pickups = self.warehouse.table(self.pickups)
         pickups.insert_missing(batch.distinct())
         self.warehouse.table(self.summary).replace_partitions(self.summarise(pickups.read_partitions_of(batch)))
 
@@ -51,6 +51,7 @@ class DemandWindows(_PickupSummary):
     """Counts each zone's pickups over the last hour, every fifteen minutes."""
 
     name = "demand"
+    pickups = TableSpec("state/demand_pickups", _PICKUP_COLUMNS, TRIP_KEY_BY_TIME, partition_by=("pickup_date",))
     summary = TableSpec(
         "live/zone_demand",
         {ZONE: TEXT, "window_start": TIME, "window_end": TIME, "trips": BIGINT, "pickup_date": DATE},
@@ -74,6 +75,7 @@ class BusySpells(_PickupSummary):
     """Finds runs of pickups in one zone with at most ten minutes between them. A late trip may unite two."""
 
     name = "spells"
+    pickups = TableSpec("state/spell_pickups", _PICKUP_COLUMNS, TRIP_KEY_BY_TIME, partition_by=("pickup_date",))
     summary = TableSpec(
         "live/busy_spells",
         {ZONE: TEXT, "first": BIGINT, "last": BIGINT, "events": BIGINT, "pickup_date": DATE},

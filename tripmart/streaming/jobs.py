@@ -5,21 +5,41 @@ from __future__ import annotations
 from tripmart.models.star import ZONE_DIMENSION
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import Warehouse
-from tripmart.streaming.demand import BusySpells, DemandWindows
-from tripmart.streaming.ingest import DailyMetrics, DeliveryLabelling, MessageIngestion, TripStaging
-from tripmart.streaming.monitors import QualityMonitor, ReversalMonitor, SilenceMonitor
+from tripmart.streaming import demand, ingest, monitors
 from tripmart.streaming.runner import StreamJob
 
-_TRIP_JOBS = (MessageIngestion, DeliveryLabelling, TripStaging, DailyMetrics, DemandWindows, BusySpells)
-_MONITORS = (QualityMonitor, SilenceMonitor, ReversalMonitor)
+STREAM_JOBS = {
+    job.name: job
+    for job in (
+        ingest.MessageIngestion,
+        ingest.DeliveryLabelling,
+        ingest.TripStaging,
+        ingest.DailyMetrics,
+        demand.DemandWindows,
+        demand.BusySpells,
+        monitors.QualityMonitor,
+        monitors.SilenceMonitor,
+        monitors.ReversalMonitor,
+    )
+}
 
-STREAM_JOBS = {job.name: job for job in (*_TRIP_JOBS, *_MONITORS)}
+# The tables that gain files with every batch, and so need compacting now and then.
+APPENDED_TABLES = (
+    ingest.LOADED_MESSAGES,
+    ingest.REJECTED_MESSAGES,
+    ingest.LABELLED_DELIVERIES,
+    demand.DemandWindows.pickups,
+    demand.BusySpells.pickups,
+    monitors.JUDGED_DELIVERIES,
+    monitors.PAYMENTS,
+    monitors.REVERSAL_PAIRS,
+)
 
 
 def create_job(name: str, warehouse: Warehouse) -> StreamJob:
     """A job on a warehouse. Those that look up zones take them from its stored dimension."""
     job = STREAM_JOBS[name]
-    if job not in (DeliveryLabelling, QualityMonitor):
+    if job not in (ingest.DeliveryLabelling, monitors.QualityMonitor):
         return job(warehouse)
     # A copy, because the dimension's files are replaced when zones are revised while the job runs.
     return job(warehouse, materialize(warehouse.read(ZONE_DIMENSION), "zones"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.marts import Marts
+from tripmart.models.layers import Layers
 from tripmart.sources.tables import Warehouse
 from tripmart.sources.upstream import Upstream
 from tripmart.streaming.demand import BusySpells, DemandWindows
@@ -25,7 +25,7 @@ def stream_stage_trips_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid delivery with its trip id, labels, speed and tip rate."""
-    job = DeliveryLabelling(Warehouse.temporary(spark), Marts(spark, folder).zones())
+    job = DeliveryLabelling(Warehouse.temporary(spark), Layers(spark, folder).zones())
     return replay(job, Upstream(spark, folder).feed())
 
 
@@ -46,7 +46,7 @@ def stream_pickup_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid, late and future-dated deliveries and unknown zones, per vendor and hour of arrival."""
-    job = QualityMonitor(Warehouse.temporary(spark), Marts(spark, folder).zones())
+    job = QualityMonitor(Warehouse.temporary(spark), Layers(spark, folder).zones())
     return replay(job, Upstream(spark, folder).feed())
 
 

@@ -69,10 +69,9 @@ def replay(job: StreamJob, archive: DataFrame, batches: int = 3) -> DataFrame:
     """
     inbox = scratch_folder(job.warehouse.spark, "inbox")
     arrival = micros("received_at")
-    ends = F.percentile_approx(arrival, [number / batches for number in range(1, batches + 1)])
-    pending = archive
-    for end in archive.agg(ends).first()[0] or []:
-        spread(pending.where(arrival <= end)).write.mode("append").parquet(inbox)
-        pending = archive.where(arrival > end)
+    cuts = archive.agg(F.percentile_approx(arrival, [number / batches for number in range(batches)])).first()[0] or []
+    batch_number = sum(((arrival >= cut).cast("int") for cut in cuts[1:]), F.lit(0))
+    for number in range(batches):
+        spread(archive.where(batch_number == number)).write.mode("append").parquet(inbox)
         start(job, inbox).awaitTermination()
     return job.result()
