@@ -1,6 +1,7 @@
 """Streaming results depend neither on the order of deliveries nor on stops."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,8 +11,10 @@ from tests.comparing import assert_same_rows, run_sql
 from tripmart.definitions import definition
 from tripmart.models.layers import Layers
 from tripmart.models.star import ZONE_DIMENSION
+from tripmart.session import session_settings
+from tripmart.sources.upstream import Upstream
 from tripmart.streaming.jobs import STREAM_JOBS, create_job
-from tripmart.streaming.runner import start
+from tripmart.streaming.runner import replay, start
 
 DEFINITIONS = {
     "messages": "stream_ingest_messages",
@@ -51,3 +54,10 @@ def test_shuffling_and_a_replayed_batch_change_nothing(spark, warehouse, awkward
 
     assert [progress.batchId for progress in resumed.recentProgress] == [1]
     assert_same_rows(job.result(), run_sql(definition(DEFINITIONS[name]), awkward))
+
+
+def test_small_state_does_not_get_a_store_per_shuffle_partition(spark, warehouse, awkward):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        replay(create_job("silences", warehouse), Upstream(spark, awkward).feed(), batches=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    assert len(list(Path(warehouse.root, "checkpoints/silences/state/0").glob("[0-9]*"))) == 4

@@ -5,10 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.functions.exact import WIDE_INTEGER
 from tripmart.graphs.edges import ENDS, both_ways, collapse, relabel
 from tripmart.operators.dedup import keep_first
 from tripmart.sources.scratch import materialize
@@ -16,6 +15,26 @@ from tripmart.sources.scratch import materialize
 # If all nodes moved at once, neighbours would keep swapping places.
 _PERCENT_MOVING = 70
 
+# What a node gains in a community is its tie to it, less the tie that chance alone would give.
+_BEST_MOVES = """
+WITH volumes AS (
+    SELECT label, sum(degree) AS volume FROM {members} GROUP BY label
+),
+offers AS (
+    SELECT node AS target, label, volume FROM {members} JOIN volumes USING (label)
+),
+options AS (
+    SELECT source AS node, degree, label, volume, sum(weight) AS tie, bool_or(source = target) AS stays
+    FROM {links} JOIN offers USING (target)
+    GROUP BY ALL
+)
+SELECT node, degree,
+       max_by(label, stays) AS label, max_by(volume, stays) AS volume, max_by(tie, stays) AS tie,
+       max_by(label, struct(tie - degree * ((volume - if(stays, degree, 0)) / {total}), stays, label)) AS favourite
+FROM options
+GROUP BY node, degree
+"""
+
 
 @dataclass(frozen=True)
 class _Grouping:
@@ -33,11 +52,13 @@ def communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     `min_gain` the search ends. The label is the community's lowest node. Nothing is left to chance:
     the nodes that move in a step are picked by hash.
     """
-    links = materialize(both_ways(edges).groupBy(*ENDS).agg(F.sum("weight").alias("weight")), "links")
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    graph = _Graph(links, materialize(degrees, "degrees"), links.agg(F.sum("weight")).first()[0] or 1)
+    graph = _Graph.of(edges)
+    singletons = graph.links.where(F.col("source") == F.col("target"))
+    singletons = singletons.selectExpr("source AS node", "source AS label", "degree")
+    if not graph.total:
+        return singletons
 
-    best = graph.assess(graph.degrees.select("node", F.col("node").alias("label")))
+    best = graph.assess(singletons)
     for step in count():
         goal = best.modularity + min_gain
         best = _better(best, graph.assess(_move_nodes(best.nodes, step)))
@@ -55,44 +76,32 @@ def _better(current: _Grouping, proposed: _Grouping) -> _Grouping:
 
 
 def _move_nodes(nodes: DataFrame, step: int) -> DataFrame:
-    moves = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(100)) < _PERCENT_MOVING
-    return nodes.select("node", F.when(moves, F.col("favourite")).otherwise(F.col("label")).alias("label"))
+    moves = F.pmod(F.xxhash64("node", F.lit(f"step {step}")), F.lit(100)) < _PERCENT_MOVING
+    return nodes.select("node", F.when(moves, F.col("favourite")).otherwise(F.col("label")).alias("label"), "degree")
 
 
 @dataclass(frozen=True)
 class _Graph:
-    """Links in both directions, the `degree` of each `node`, and the sum of all degrees."""
+    """Links in both directions, each with the `degree` of its source, and the sum of all degrees."""
 
     links: DataFrame
-    degrees: DataFrame
     total: int
 
-    def assess(self, labels: DataFrame) -> _Grouping:
-        """Work out the modularity of a labelling and each node's best move."""
-        members = labels.join(self.degrees, "node")
-        members = members.join(members.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
-        offers = members.selectExpr("node AS target", "label AS offer", "volume AS offer_volume")
-        # A weightless link to itself makes staying one of every node's options.
-        ties = (
-            self.links.union(self.degrees.select("node", "node", F.lit(0)))
-            .join(offers, "target")
-            .groupBy(F.col("source").alias("node"), "offer", "offer_volume")
-            .agg(F.sum("weight").alias("tie"), F.bool_or(F.col("source") == F.col("target")).alias("stays"))
-        )
-        others_volume = F.col("offer_volume") - F.when(F.col("stays"), F.col("degree")).otherwise(0)
-        gain = F.col("tie") - F.col("degree") * (others_volume / self.total)
-        choices = (
-            ties.join(self.degrees, "node")
-            .groupBy("node", "degree")
-            .agg(
-                F.max_by(F.struct("offer", "offer_volume", "tie"), "stays").alias("own"),
-                F.max_by("offer", F.struct(gain, "stays", "offer")).alias("favourite"),
-            )
-            .selectExpr("node", "degree", "own.offer AS label", "own.offer_volume AS volume", "own.tie", "favourite")
-        )
-        nodes = materialize(choices, "grouping")
-        inside, squares = nodes.agg(F.sum("tie"), F.sum(F.col("degree").cast(WIDE_INTEGER) * F.col("volume"))).first()
-        return _Grouping(nodes, ((inside or 0) * self.total - int(squares or 0)) / self.total**2)
+    @classmethod
+    def of(cls, edges: DataFrame) -> _Graph:
+        """Every node also gets a weightless link to itself, which makes staying one of its options."""
+        links = materialize(both_ways(edges).groupBy(*ENDS).agg(F.sum("weight").alias("weight")), "links")
+        degrees = links.groupBy("source").agg(F.sum("weight").alias("degree"))
+        with_loops = links.union(degrees.select("source", "source", F.lit(0))).join(degrees, "source")
+        return cls(materialize(with_loops, "links"), links.agg(F.sum("weight")).first()[0] or 0)
+
+    def assess(self, members: DataFrame) -> _Grouping:
+        """Work out the modularity and each node's best move, given each `node` with its `label` and `degree`."""
+        moves = members.sparkSession.sql(_BEST_MOVES, members=members, links=self.links, total=self.total)
+        sums = Observation()
+        inside, squares = F.expr("sum(tie) AS inside"), F.expr("sum(CAST(degree AS DECIMAL(38)) * volume) AS squares")
+        nodes = materialize(moves.observe(sums, inside, squares), "grouping")
+        return _Grouping(nodes, (sums.get["inside"] * self.total - int(sums.get["squares"])) / self.total**2)
 
     def merge_pairs(self, nodes: DataFrame) -> DataFrame:
         """Merge the communities that are each other's best partner. The pairs are disjoint, so each gains."""
@@ -104,4 +113,4 @@ class _Graph:
         loss = F.col("source_volume").cast("double") * F.col("target_volume") / self.total - F.col("weight")
         wishes = keep_first(between.select(*ENDS, loss.alias("loss")).where(F.col("loss") < 0), ["source"], ["loss"])
         pairs = wishes.groupBy(F.greatest(*ENDS).alias("node"), F.least(*ENDS).alias("label")).count()
-        return relabel(nodes.select("node", "label"), pairs.where(F.col("count") == 2))
+        return relabel(nodes.select("node", "label", "degree"), pairs.where(F.col("count") == 2))

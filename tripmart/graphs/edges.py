@@ -26,4 +26,5 @@ def collapse(edges: DataFrame, labels: DataFrame) -> DataFrame:
 def relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     """Follow each `label` one step further, where it is itself a `node` of a coarser labelling."""
     onward = coarser.select(F.col("node").alias("label"), F.col("label").alias("_onward"))
-    return labels.join(onward, "label", "left").select("node", F.coalesce("_onward", "label").alias("label"))
+    followed = F.coalesce("_onward", "label")
+    return labels.join(onward, "label", "left").withColumn("label", followed).select(*labels.columns)

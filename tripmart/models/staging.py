@@ -81,6 +81,7 @@ class TripRules:
             del tests["passengers"]
         return tests
 
+    @cache
     def accepts(self) -> Column:
         """A filter for the valid records, in a form that Parquet can apply while scanning."""
         return all_of(self.tests().values())

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.session import session_settings
 from tripmart.sources.files import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -48,7 +49,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' cache inside a `with` block. Lost parts are computed again."""
-    rows.persist()
+    # Without this setting a small result would be cached in as many parts as there are shuffle partitions.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_null_safe
 from tripmart.session import session_settings
@@ -114,33 +115,46 @@ class Table:
 
         `scope` is a condition on partition columns, and all of `rows` satisfy it.
         """
-        self._exchange_partitions(self.read_or_empty().where(scope), rows)
+        if self.is_complete():
+            self._replace_and_empty(rows, self._partitions_only_in(self.read().where(scope), rows))
+        else:
+            self.replace(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or overwrite rows by key. They have one row per key and are cheap to read repeatedly."""
         self.replace_partitions(self._without(self.read_partitions_of(rows), rows).union(self._conform(rows)))
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. They meet the same conditions as for `upsert`."""
-        self.append(self._without(rows, self.read_partitions_of(rows)))
+        """Append the rows whose key is not stored yet. They meet the same conditions as for `upsert`.
+
+        Stored keys below the lowest new one can't match. Where keys rise over time, as delivery
+        numbers do, Parquet statistics therefore skip nearly all earlier files.
+        """
+        if self.is_complete():
+            leading = F.col(self.spec.key[0])
+            may_match = leading.isNull() | (leading >= rows.agg(F.min(leading)).scalar())
+            rows = self._without(rows, self.read_partitions_of(rows).where(may_match))
+        self.append(rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows with the given keys, and store `rows` in place of some or all of them.
 
-        `keys` has the partition columns too.
+        The table is partitioned, and `keys` has the partition columns too.
         """
-        stored = self.read_partitions_of(keys)
-        self._exchange_partitions(stored, self._without(stored, keys).union(self._conform(rows)))
+        only_deleted_from = self.read_partitions_of(self._partitions_only_in(keys, rows))
+        emptied = self._partitions_only_in(only_deleted_from, self._without(only_deleted_from, keys))
+        self._replace_and_empty(self._without(self.read_partitions_of(keys), keys).union(self._conform(rows)), emptied)
 
-    def _exchange_partitions(self, old: DataFrame, new: DataFrame) -> None:
+    def _replace_and_empty(self, rows: DataFrame, emptied: DataFrame) -> None:
         """Spark leaves a partition alone if it gets no row, so those are emptied one by one."""
+        folders = self._folders(emptied)
+        self.replace_partitions(rows)
+        for folder in folders:
+            self._no_rows().drop(*self.spec.partition_by).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _partitions_only_in(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         partition = self.spec.partition_by
-        emptied = []
-        if partition and self.is_complete():
-            emptied = self._folders(old.select(*partition).distinct().subtract(new.select(*partition).distinct()))
-        self.replace_partitions(new)
-        for folder in emptied:
-            self._no_rows().drop(*partition).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        return rows.select(*partition).distinct().exceptAll(others.select(*partition).distinct())
 
     def _scan(self, pattern: str) -> DataFrame:
         reader = self.spark.read.schema(as_struct(self.spec.columns)).option("basePath", self.path)

@@ -110,6 +110,8 @@ class SilenceMonitor(StreamJob):
 
     name = "silences"
     output_mode = "update"
+    # Every shuffle partition gets a state store with files of its own, however little there is to keep.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.groupBy("vendor_id", day_of("received_at").alias("received_date")).agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.times import micros
 from tripmart.operators.parallelism import spread
+from tripmart.session import session_settings
 from tripmart.sources.schemas import FEED_COLUMNS, Columns, as_struct
 from tripmart.sources.scratch import cached, scratch_folder
 from tripmart.sources.tables import Warehouse
@@ -24,6 +26,7 @@ class StreamJob(ABC):
     name: ClassVar[str]
     input_columns: ClassVar[Columns] = FEED_COLUMNS
     output_mode: ClassVar[str] = "append"
+    settings: ClassVar[Mapping[str, str]] = {}
 
     warehouse: Warehouse
 
@@ -52,14 +55,16 @@ def start(job: StreamJob, inbox: str, every: str | None = None, max_bytes: int =
             job.store(batch)
 
     reader = job.warehouse.spark.readStream.schema(as_struct(job.input_columns))
-    return (
+    writer = (
         job.transform(reader.option("maxBytesPerTrigger", max_bytes).parquet(inbox))
         .writeStream.outputMode(job.output_mode)
         .option("checkpointLocation", f"{job.warehouse.root}/checkpoints/{job.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(store)
-        .start()
     )
+    # A stream takes a copy of the session's settings when it starts.
+    with session_settings(job.warehouse.spark, job.settings):
+        return writer.start()
 
 
 def replay(job: StreamJob, archive: DataFrame, batches: int = 3) -> DataFrame:
