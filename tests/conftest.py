@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.made_up import awkward_tables, write_upstream
-from tripmart.session import build_session
+from tripmart.session import LOCAL_DISK_SETTINGS, build_session
 from tripmart.sources.tables import Warehouse
 
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **LOCAL_DISK_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -45,6 +45,7 @@ def test_a_message_must_be_one_object_with_well_typed_trip_fields(spark):
         ' {"vendor_id": "", "other": [1]} ': None,
         '{"vendor_id": "null"}': None,
         '{"fare_amount": 100, "extra": -0.10, "tip_amount": null}': None,
+        '{"passenger_count": 1.0, "extra": 1.500}': None,
         '{"vendor_id": 1}': "bad_value",
         '{"vendor_id": ["1"]}': "bad_value",
         '{"fare_amount": "1.50"}': "bad_value",
@@ -56,6 +57,7 @@ def test_a_message_must_be_one_object_with_well_typed_trip_fields(spark):
         '{"vendor_id": "1"} {"vendor_id": "2"}': "not_an_object",
         '{"vendor_id": "1"}, {"vendor_id": "2"}': "not_an_object",
         '{"vendor_id": "1"}]': "not_an_object",
+        '{"vendor_id": "1", "vendor_id": "2"}': "not_an_object",
         "{'vendor_id': '1'}": "not_an_object",
         '{"fare_amount": NaN}': "not_an_object",
         '[{"vendor_id": "1"}]': "not_an_object",

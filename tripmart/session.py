@@ -19,6 +19,13 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# For a session that uses only the local disk. Without its native library, Hadoop starts a `chmod` process
+# for each file and for its checksum file. These settings drop the latter and start processes faster.
+LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Without `master`, spark-submit decides."""
