@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparing import expected, on_folders, rows
@@ -63,6 +64,12 @@ def test_trips_are_scored_with_next_to_nothing_to_learn_from(spark, tmp_path, mo
     assert 0 < scored[-1] < 30
 
 
+@pytest.mark.parametrize("model", [queries.trip_duration_model, queries.card_tip_model, queries.zone_profile_clusters])
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward, model):
+    spark.range(1).observe(Observation(), F.count("id")).collect()
+    assert model(spark, awkward).collect()
+
+
 @on_folders("awkward", "sf0.01")
 def test_tariff_is_the_least_squares_fit(spark, folder):
     no_borough = {"pickup_borough": "none"}

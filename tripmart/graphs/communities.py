@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.graphs.edges import ENDS, both_ways, collapse, relabel
@@ -98,10 +98,9 @@ class _Graph:
     def assess(self, members: DataFrame) -> _Grouping:
         """Work out the modularity and each node's best move, given each `node` with its `label` and `degree`."""
         moves = members.sparkSession.sql(_BEST_MOVES, members=members, links=self.links, total=self.total)
-        sums = Observation()
-        inside, squares = F.expr("sum(tie) AS inside"), F.expr("sum(CAST(degree AS DECIMAL(38)) * volume) AS squares")
-        nodes = materialize(moves.observe(sums, inside, squares), "grouping")
-        return _Grouping(nodes, (sums.get["inside"] * self.total - int(sums.get["squares"])) / self.total**2)
+        nodes = materialize(moves, "grouping")
+        inside, squares = nodes.selectExpr("sum(tie)", "sum(CAST(degree AS DECIMAL(38)) * volume)").first()
+        return _Grouping(nodes, (inside * self.total - int(squares)) / self.total**2)
 
     def merge_pairs(self, nodes: DataFrame) -> DataFrame:
         """Merge the communities that are each other's best partner. The pairs are disjoint, so each gains."""

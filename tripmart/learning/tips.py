@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.learning.features import band, category, hasher
 from tripmart.models.codes import CARD
-from tripmart.sources.scratch import materialize
+from tripmart.sources.scratch import materialize, scratch_folder
 
 _FEATURE_SLOTS = 2**14
 
@@ -43,7 +43,11 @@ class TipModel:
         regression = LogisticRegression(
             weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=30, tol=1e-4
         )
-        return cls(regression.fit(hasher(features, _FEATURE_SLOTS).transform(cells)))
+        # A freshly fitted model refers to the session through its training summary, and a session that has
+        # observed any metric can't be sent to executors. The saved model has no summary.
+        path = f"{scratch_folder(trips.sparkSession, 'tips')}/model"
+        regression.fit(hasher(features, _FEATURE_SLOTS).transform(cells)).save(path)
+        return cls(LogisticRegressionModel.load(path))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `tip_probability`; it is one half if there was nothing to learn from."""
