@@ -34,13 +34,15 @@ def near_duplicates(fact: DataFrame, tolerance: int = 10 * SECOND) -> DataFrame:
     points = fact.select("trip_id", *SIGNATURE, *[micros(f"{axis}_datetime").alias(axis) for axis in _AXES])
     candidates = materialize(_candidate_runs(points, tolerance), "candidates")
     labels = connected_components(_links_between_runs(candidates, tolerance)).toDF("run", "label")
-    members = candidates.join(labels, "run", "left").withColumn("cluster", F.coalesce("label", "run"))
+    members = candidates.join(labels, "run", "left").selectExpr("trip_id", "pickup", "coalesce(label, run) AS cluster")
+    members = materialize(members, "members")
     clusters = (
         members.groupBy("cluster")
         .agg(F.min(F.struct("pickup", "trip_id"))["trip_id"].alias("survivor_id"), F.count("*").alias("cluster_size"))
         .where(F.col("cluster_size") > 1)
     )
-    return members.join(clusters, "cluster").select("trip_id", "survivor_id", "cluster_size")
+    # Spark can split a huge cluster's part of the join only if neither side comes straight from an aggregation.
+    return members.join(materialize(clusters, "clusters"), "cluster").select("trip_id", "survivor_id", "cluster_size")
 
 
 def _candidate_runs(points: DataFrame, tolerance: int) -> DataFrame:

@@ -94,7 +94,8 @@ def filing_delays(staged_trips: DataFrame) -> DataFrame:
 def match_reversals(raw_trips: DataFrame) -> DataFrame:
     """For each trip key and amount with a reversal: the charges that it cancels, and whether one still counts.
 
-    Reversals and charges are counted, not paired, and only the few trips with a reversal are staged.
+    Reversals and charges are counted, not paired, and only the few trips with a reversal are staged. They
+    are picked out by a join of two plain tables, in which adaptive execution can split a hot trip key.
     """
     total = F.col("total_amount")
     reversed_keys = materialize(raw_trips.where(total < 0).select(*TRIP_KEY).distinct(), "reversed-keys")

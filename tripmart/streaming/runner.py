@@ -5,13 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.times import micros
+from tripmart.functions.times import from_micros, micros
 from tripmart.operators.parallelism import spread
 from tripmart.session import session_settings
 from tripmart.sources.schemas import FEED_COLUMNS, Columns, as_struct
@@ -73,10 +74,10 @@ def replay(job: StreamJob, archive: DataFrame, batches: int = 3) -> DataFrame:
     The job stops after each batch and resumes from its checkpoint, as it does when run on a schedule.
     """
     inbox = scratch_folder(job.warehouse.spark, "inbox")
-    arrival = micros("received_at")
-    cuts = archive.agg(F.percentile_approx(arrival, [number / batches for number in range(batches)])).first()[0] or []
-    batch_number = sum(((arrival >= cut).cast("int") for cut in cuts[1:]), F.lit(0))
-    for number in range(batches):
-        spread(archive.where(batch_number == number)).write.mode("append").parquet(inbox)
+    starts = F.percentile_approx(micros("received_at"), [number / batches for number in range(batches)])
+    cuts = (archive.agg(starts).first()[0] or [])[1:]
+    arrived = [F.lit(False), *[F.col("received_at") < from_micros(F.lit(cut)) for cut in cuts], F.lit(True)]
+    for before, by_now in pairwise(arrived):
+        spread(archive.where(by_now & ~before)).write.mode("append").parquet(inbox)
         start(job, inbox).awaitTermination()
     return job.result()
