@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.comparing import expected, on_folders, rows
 from tests.made_up import CLEAN_ZONES, NOON, record, write_upstream
-from tripmart.learning import queries
+from tripmart.learning import queries, tips, zone_kinds
 from tripmart.learning.forecast import forecast_demand
 from tripmart.models.layers import Layers
+from tripmart.operators.convergence import NotConvergedError
 from tripmart.session import session_settings
 
 LATER = datetime(2023, 10, 1)
@@ -70,6 +71,14 @@ def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward, mode
     assert model(spark, awkward).collect()
 
 
+@on_folders("sf0.01")
+@pytest.mark.parametrize("module, model", [(tips, queries.card_tip_model), (zone_kinds, queries.zone_profile_clusters)])
+def test_a_solver_that_reaches_its_limit_raises(spark, folder, monkeypatch, module, model):
+    monkeypatch.setattr(module, "_MAX_ITERATIONS", 2)
+    with pytest.raises(NotConvergedError):
+        model(spark, folder)
+
+
 @on_folders("awkward", "sf0.01")
 def test_tariff_is_the_least_squares_fit(spark, folder):
     no_borough = {"pickup_borough": "none"}
@@ -126,6 +135,14 @@ def test_forecast_ignores_trips_from_the_cut_off_on(spark, folder):
     assert rows(forecast_demand(fact, cut_off), *columns) == rows(blind, *columns)
 
 
+def test_all_history_counts_in_a_forecast_and_older_days_count_less(spark, tmp_path):
+    mondays = {"recent": datetime(2023, 11, 20), "older": datetime(2023, 10, 16), "ancient": datetime(2022, 10, 3)}
+    records = [record(pickup, pickup_location_id=zone) for zone, pickup in mondays.items()]
+    forecast = queries.zone_demand_forecast(spark, write_upstream(tmp_path, trip_records=records))
+    monday = dict(rows(forecast.where("forecast_date = '2023-12-04'"), "pickup_location_id", "forecast_trips"))
+    assert monday["recent"] == pytest.approx(2 * monday["older"]) and 0 < monday["ancient"] < 0.001
+
+
 @on_folders("sf0.01")
 def test_zone_kinds_are_a_tight_fixed_point_of_k_means(spark, folder):
     fact = expected("fct_trips", folder)
@@ -183,3 +200,16 @@ def test_every_trip_is_scored_and_meter_faults_stand_out(spark, folder):
     assert len(scored) == len(fact) and np.isfinite(scored.anomaly_score).all()
     assert scored.is_anomaly[scored.trip_distance > 500].all()
     assert scored.is_anomaly.mean() < 0.03
+
+
+def test_a_routes_own_norm_gains_weight_with_every_trip(spark, tmp_path):
+    usual = [record(pickup) for pickup in hourly(400)]
+    sizes = range(1, 13)
+    long_hauls = [
+        record(datetime(2023, 1, size, hour), 100, trip_distance=20, dropoff_location_id=f"far {size}")
+        for size in sizes
+        for hour in range(size)
+    ]
+    scores = queries.trip_anomaly_scores(spark, write_upstream(tmp_path, trip_records=usual + long_hauls))
+    by_size = list(dict(rows(scores.where("month(pickup_date) = 1"), "pickup_date", "distance_deviation")).values())
+    assert by_size == pytest.approx([by_size[0] * 2 / (size + 1) for size in sizes], abs=0.05)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.graphs.edges import ENDS
+from tripmart.operators.convergence import NotConvergedError
 from tripmart.sources.scratch import materialize
 
 _STEPS_PER_TEST = 10
@@ -27,11 +28,13 @@ def stationary_distribution(edges: DataFrame, damping: float = 0.85, tolerance:
     moves = materialize(_moves(edges, damping), "moves")
     shares = moves.where(F.col("source") == _HUB).selectExpr("target AS source", "chance AS share")
     # Every step shrinks the error by the factor `damping` or better, which bounds the loop.
-    steps_needed = math.log(tolerance / 2) / math.log(damping)
+    steps_needed = math.log(tolerance / 4) / math.log(damping)
     for _ in range(math.ceil(steps_needed / _STEPS_PER_TEST)):
         shares = materialize(_walk(shares, moves, _STEPS_PER_TEST), "shares")
         if _distance(shares, _walk(shares, moves, 1)) <= tolerance:
             break
+    else:
+        raise NotConvergedError(f"rounding errors keep the walk from settling within {tolerance}")
     nodes = shares.where(F.col("source") != _HUB)
     score = F.col("share") / nodes.agg(F.sum("share")).scalar()
     return nodes.select(F.substr("source", F.lit(len(_MARK) + 1)).alias("node"), score.alias("score"))

@@ -54,21 +54,23 @@ def _signals() -> dict[str, _Signal]:
     }
 
 
-def anomaly_scores(fact: DataFrame, min_peers: int = 10, threshold: float = 6.0) -> DataFrame:
+def anomaly_scores(fact: DataFrame, prior_peers: float = 2.0, threshold: float = 6.0) -> DataFrame:
     """Score every trip. `anomaly_score` is the length of its vector of deviations, `main_signal` the largest.
 
-    Deviations are signed, and null where the measure is unknown. A trip with fewer than `min_peers`
-    peers is compared with all trips instead.
+    Deviations are signed, and null where the measure is unknown. A trip's norm blends that of its
+    peers, weighted by their number, with that of all trips, which counts like `prior_peers` of them.
     """
     signals = _signals()
-    norms = materialize(_norms(fact, signals, min_peers), "norms")
+    norms = materialize(_norms(fact, signals), "norms")
     scored = fact
     for name, signal in signals.items():
         own_norms = norms.where(F.col("signal") == name)
         overall = own_norms.where(F.col("peers") == _EVERYONE).select("norm").scalar()
         scored = look_up(scored.withColumn("_peers", signal.peers), "_peers", own_norms, "peers", {"norm": "_norm"})
-        norm = F.coalesce("_norm", overall)
-        deviation = (signal.measure - norm["median"]) / F.greatest(norm["spread"], F.lit(signal.min_spread))
+        own, others = F.col("_norm"), F.col("_norm.trips") - 1
+        trust = others / (others + prior_peers)
+        median, spread = (trust * own[part] + (1 - trust) * overall[part] for part in ("median", "spread"))
+        deviation = (signal.measure - median) / F.greatest(spread, F.lit(signal.min_spread))
         scored = scored.withColumn(f"{name}_deviation", deviation).drop("_peers", "_norm")
     deviations = {name: F.zeroifnull(f"{name}_deviation") for name in signals}
     score = F.sqrt(sum(deviation * deviation for deviation in deviations.values()))
@@ -83,7 +85,7 @@ def anomaly_scores(fact: DataFrame, min_peers: int = 10, threshold: float = 6.0)
     )
 
 
-def _norms(fact: DataFrame, signals: dict[str, _Signal], min_peers: int) -> DataFrame:
+def _norms(fact: DataFrame, signals: dict[str, _Signal]) -> DataFrame:
     """The median and the spread of each signal in each peer group and overall, from one pass over the trips."""
     readings = [
         F.struct(F.lit(name), signal.peers, F.rint(signal.measure / _RESOLUTION)) for name, signal in signals.items()
@@ -99,10 +101,6 @@ def _norms(fact: DataFrame, signals: dict[str, _Signal], min_peers: int) -> Data
         .agg(F.sum("count").alias("frequency"))
     )
     low, middle, high = (percentile("step", percent) * _RESOLUTION for percent in (25, 50, 75))
-    norm = F.struct(middle.alias("median"), ((high - low) / _IQR_OF_NORMAL).alias("spread"))
-    return (
-        with_positions(counts, group, "step")
-        .groupBy(*group)
-        .agg(norm.alias("norm"), F.sum("frequency").alias("trips"))
-        .where((F.col("trips") >= min_peers) | (F.col("peers") == _EVERYONE))
-    )
+    spread = (high - low) / _IQR_OF_NORMAL
+    norm = F.struct(middle.alias("median"), spread.alias("spread"), F.sum("frequency").alias("trips"))
+    return with_positions(counts, group, "step").groupBy(*group).agg(norm.alias("norm"))

@@ -1,8 +1,9 @@
 """Forecasting each zone's daily pickups.
 
-A zone's forecast for a weekday is its mean on the ordinary such days of the last weeks, scaled by how
-the whole city did in the very last week. Zones are small and noisy, so their level needs many weeks;
-the city is large, so one week tells its trend. Empty days and storms or festivals count for neither.
+A zone's forecast for a weekday is its mean on all ordinary such days, with weights that fade with age,
+scaled by how the whole city did in the very last week. Zones are small and noisy, so their level needs
+many weeks; the city is large, so one week tells its trend. Empty days and storms or festivals count
+for neither.
 """
 
 from __future__ import annotations
@@ -18,20 +19,25 @@ from tripmart.sources.scratch import materialize
 
 ZONE = "pickup_location_id"
 
-# A day is ordinary if the city's trips are within these multiples of the median for its weekday.
+# A day is ordinary if the city's trips are within these multiples of the median of the same weekdays around it.
 _ORDINARY = (0.6, 1.5)
+_WEEKS_AROUND = 5
 
+# Weights are whole numbers from this down to 1, so their sums don't depend on row order.
+_FULL_WEIGHT = 10**12
 
-def forecast_demand(fact: DataFrame, cut_off: date, days: int = 28, history_weeks: int = 12) -> DataFrame:
+
+def forecast_demand(fact: DataFrame, cut_off: date, days: int = 28, half_life_days: float = 35) -> DataFrame:
     """Forecast `days` days from `cut_off` on, next to the actual trips and those of the week before the cut-off."""
     counts = fact.groupBy(ZONE, "pickup_date").count().withColumn("weekday", F.dayofweek("pickup_date"))
     counts = materialize(counts, "daily-pickups")
     first_day = calendar_day(cut_off)
     last_week = in_date_range(cut_off - timedelta(weeks=1), cut_off)
-    history = counts.where(in_date_range(cut_off - timedelta(weeks=history_weeks), cut_off))
+    history = counts.where(F.col("pickup_date") < first_day)
+    fading = F.pow(0.5, F.datediff(first_day, "pickup_date") / half_life_days)
+    weight = F.greatest(fading * _FULL_WEIGHT, F.lit(1)).cast("decimal(13,0)")
     horizon = (
-        counts.where(F.col("pickup_date") < first_day)
-        .select(ZONE)
+        history.select(ZONE)
         .distinct()
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("forecast_date", F.date_add(first_day, "ahead"))
@@ -42,26 +48,28 @@ def forecast_demand(fact: DataFrame, cut_off: date, days: int = 28, history_week
     return (
         horizon.join(actual, [ZONE, "forecast_date"], "left")
         .join(naive, [ZONE, "weekday"], "left")
-        .join(_weekday_levels(history, last_week), [ZONE, "weekday"], "left")
+        .join(_weekday_levels(history, weight, last_week), [ZONE, "weekday"], "left")
         .fillna(0)
         .select(ZONE, "forecast_date", "actual_trips", "naive_trips", "forecast_trips")
     )
 
 
-def _weekday_levels(history: DataFrame, last_week: Column) -> DataFrame:
+def _weekday_levels(history: DataFrame, weight: Column, last_week: Column) -> DataFrame:
     same_weekday = Window.partitionBy("weekday")
+    around = same_weekday.orderBy("pickup_date").rowsBetween(-_WEEKS_AROUND, _WEEKS_AROUND)
     city = F.col("city")
     ordinary_days = (
         history.groupBy("pickup_date", "weekday")
         .agg(F.sum("count").alias("city"))
-        .withColumn("is_ordinary", (city / F.median(city).over(same_weekday)).between(*_ORDINARY))
+        .withColumn("is_ordinary", (city / F.percentile(city, 0.5).over(around)).between(*_ORDINARY))
         .where("is_ordinary")
-        .withColumns({"days": F.count("*").over(same_weekday), "trend": city / F.avg(city).over(same_weekday)})
+        .withColumn("weights", F.sum(weight).over(same_weekday).cast("double"))
+        .withColumn("trend", city * F.col("weights") / F.sum(weight * city).over(same_weekday))
     )
     trend = ordinary_days.where(last_week).agg(F.coalesce(F.median("trend"), F.lit(1.0))).scalar()
     return (
         history.join(ordinary_days, ["pickup_date", "weekday"])
         .groupBy(ZONE, "weekday")
-        .agg((F.sum("count") / F.max("days")).alias("level"))
+        .agg((F.sum(weight * F.col("count")) / F.max("weights")).alias("level"))
         .select(ZONE, "weekday", (F.col("level") * trend).alias("forecast_trips"))
     )

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tripmart.learning.features import band, category, hasher
 from tripmart.models.codes import CARD
+from tripmart.operators.convergence import require_convergence
 from tripmart.sources.scratch import materialize, scratch_folder
 
 _FEATURE_SLOTS = 2**14
+_MAX_ITERATIONS = 10_000
 
 # The ridge penalty counts like this many trips' worth of doubt, so rare zones stay near their borough.
 _PRIOR_PRECISION = 10
@@ -40,13 +42,14 @@ class TipModel:
         (examples,) = cells.agg(F.sum("count")).first()
         if not examples:
             return cls(None)
-        regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_PRECISION / examples, standardization=False, maxIter=30, tol=1e-4
-        )
+        regression = LogisticRegression(weightCol="count", standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4)
+        regression.setRegParam(_PRIOR_PRECISION / examples)
+        fitted = regression.fit(hasher(features, _FEATURE_SLOTS).transform(cells))
+        require_convergence("The tip model", fitted.summary.totalIterations, _MAX_ITERATIONS)
         # A freshly fitted model refers to the session through its training summary, and a session that has
         # observed any metric can't be sent to executors. The saved model has no summary.
         path = f"{scratch_folder(trips.sparkSession, 'tips')}/model"
-        regression.fit(hasher(features, _FEATURE_SLOTS).transform(cells)).save(path)
+        fitted.save(path)
         return cls(LogisticRegressionModel.load(path))
 
     def predict(self, trips: DataFrame) -> DataFrame:

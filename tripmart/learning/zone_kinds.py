@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.convergence import require_convergence
 from tripmart.sources.scratch import materialize
 
 ZONE = "pickup_location_id"
@@ -55,4 +56,5 @@ def _cluster(profiles: DataFrame, kinds: int) -> DataFrame:
     # Only the row solver copes with fewer distinct profiles than clusters.
     k_means = KMeans(predictionCol="kind", k=kinds, tol=0.0, maxIter=_MAX_ITERATIONS, solver="row")
     runs = [k_means.setSeed(seed).fit(dealt) for seed in _SEEDS]
+    require_convergence("K-means", max(run.summary.numIter for run in runs), _MAX_ITERATIONS)
     return min(runs, key=lambda run: run.summary.trainingCost).transform(profiles)
