@@ -46,6 +46,8 @@ def test_a_message_must_be_one_object_with_well_typed_trip_fields(spark):
         '{"vendor_id": "null"}': None,
         '{"fare_amount": 100, "extra": -0.10, "tip_amount": null}': None,
         '{"passenger_count": 1.0, "extra": 1.500}': None,
+        '{"vendor_id":"1","meta":{"a":1,"a":2}}': None,
+        '{"vendor_id":"1","note":"x","note":"y","end_mark":[],"damage":1}': None,
         '{"vendor_id": 1}': "bad_value",
         '{"vendor_id": ["1"]}': "bad_value",
         '{"fare_amount": "1.50"}': "bad_value",
@@ -61,9 +63,29 @@ def test_a_message_must_be_one_object_with_well_typed_trip_fields(spark):
         "{'vendor_id': '1'}": "not_an_object",
         '{"fare_amount": NaN}': "not_an_object",
         '[{"vendor_id": "1"}]': "not_an_object",
+        '{"vendor_id": "1", "note": [1,]}': "not_an_object",
+        '{"vendor_id": "1", "note": "cut off': "not_an_object",
+        '{"vendor_id": "1"}]}': "not_an_object",
         "null": "not_an_object",
         "": "not_an_object",
         None: "not_an_object",
     }
     messages = frame(spark, "trip_messages", [{"payload": text} for text in reasons])
     assert dict(rows(parse_messages(messages), "payload", "reason")) == reasons
+
+
+def test_a_number_in_a_message_counts_by_its_value_in_any_spelling(spark):
+    values = {
+        (10**7, 10**7): ["10000000", "1e7", "1.0E+7", "10000000.000"],
+        (1, 1): ["1", "1.0", "1e0", "10e-1"],
+        (None, Decimal("0.07")): ["0.07", "7e-2", "0.0700"],
+        (None, Decimal("-9999999999.99")): ["-9999999999.99", "-9.99999999999e9"],
+        (None, None): ["0.001", "1e-3", "1e-40", "1e10", "1e999", "1.00000000000000000001", "true", '"1"', "[1]"],
+    }
+    wanted = {
+        f'{{"passenger_count": {number}, "fare_amount": {number}}}': value
+        for value, numbers in values.items()
+        for number in numbers
+    }
+    parsed = parse_messages(frame(spark, "trip_messages", [{"payload": text} for text in wanted]))
+    assert {row.payload: (row.passenger_count, row.fare_amount) for row in parsed.collect()} == wanted

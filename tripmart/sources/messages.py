@@ -14,12 +14,14 @@ NOT_AN_OBJECT = "not_an_object"
 NO_TRIP_FIELD = "no_trip_field"
 BAD_VALUE = "bad_value"
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the trip fields of each `payload`, and a `reason` that is null if it can be loaded.
 
-    Payloads are read as variants, which remember each value's JSON type. `from_json` would turn the
-    number 1 into the vendor '1' and round a fare with three decimals.
+    Trip fields are read as variants, which remember each value's JSON type. Reading them in their own
+    types would turn the number 1 into the vendor '1' and round a fare with three decimals.
     """
     spelled = _with_members(messages).selectExpr(
         "*", *[f"nullif(to_json(members.{name}), 'null') AS {name}_json" for name in TRIP_FIELDS]
@@ -42,18 +44,26 @@ def _with_members(messages: DataFrame) -> DataFrame:
 
     Spark's parser ignores whatever follows the first value. The payload is therefore parsed in an
     array together with its own hash, which comes out second only if nothing trails the object.
+    A trip field that is given twice is ambiguous and spoils the object; other fields may repeat.
     """
-    end_mark = F.xxhash64("payload").cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), end_mark, F.lit("]")))
-    members = "struct<" + ",".join(f"{name}:variant" for name in TRIP_FIELDS) + ">"
-    is_whole = F.try_variant_get("parsed", "$[1]", "string") == end_mark
-    return messages.withColumn("parsed", parsed).withColumn(
-        "members", F.when(is_whole, F.try_variant_get("parsed", "$[0]", members))
+    mark = F.xxhash64("payload").cast("string")
+    members = ",".join(f"{name}:variant" for name in TRIP_FIELDS)
+    wrapped = F.concat(F.lit('{"items":['), "payload", F.lit(',{"end_mark":'), mark, F.lit("}]}"))
+    parsed = F.from_json(wrapped, f"items array<struct<{members},end_mark:string>>, damage string", _STRICT_JSON)
+    given = F.filter(F.json_object_keys("payload"), lambda name: name.isin(*TRIP_FIELDS))
+    is_whole = F.isnull("parsed.damage") & (F.get("parsed.items", 1)["end_mark"] == mark)
+    is_unambiguous = F.size("given") == F.size(F.array_distinct("given"))
+    return messages.withColumns({"parsed": parsed, "given": given}).withColumn(
+        "members", F.when(is_whole & is_unambiguous, F.get("parsed.items", 0))
     )
 
 
 def _typed_member(name: str) -> Column:
+    """A field's value if its type holds it exactly. Numbers are judged by value: 100, 100.0 and 1e2 are alike."""
     kind, spelling = TRIP_FIELDS[name], F.col(f"{name}_json")
     if kind in (TEXT, TIME):
         return F.when(spelling.startswith('"'), parse_strictly(F.col(f"members.{name}").cast("string"), kind))
-    return parse_strictly(spelling, kind)
+    # The decimal keeps digits that the double loses, and the double keeps magnitudes that the decimal loses.
+    precise = spelling.try_cast("decimal(38,27)")
+    value = precise.try_cast(kind)
+    return F.when((value == precise) & (value == spelling.try_cast("double")), value)
