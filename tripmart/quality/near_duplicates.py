@@ -1,13 +1,16 @@
 """Trips that a drifting meter clock resent some seconds apart.
 
 Two trips are linked if they agree in `SIGNATURE` and both of their times are close. Clusters are the
-connected components of these links. The links themselves can be quadratic in number and are never
-listed; each trip contributes at most five edges that connect the same trips.
+connected components of these links, which can be quadratic in number and are never listed. Instead
+trips are points on a grid of cells as wide as the tolerance. All trips of a cell are linked, so cells
+are reduced by aggregation before anything is sorted, and only links between cells are looked for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import all_of, any_of, holds
@@ -23,78 +26,100 @@ SIGNATURE = ("vendor_id", *ROUTE, "trip_distance", "fare_amount")
 # A trip is a point in the plane of these two times.
 _AXES = ("pickup", "dropoff")
 
-# From a cell to itself and to half of its neighbours; the other half look back at it.
-_DIRECTIONS = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
+# From a cell to half of its neighbours; the other half look back at it.
+_DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 _CELLS_PER_TILE = 120
 
+# In a join, the trips of one cell or cluster are dealt to up to this many tasks.
+_SALTS = 1024
+
 
 def near_duplicates(fact: DataFrame, tolerance: int = 10 * SECOND) -> DataFrame:
     """The trips in clusters of two or more, each with the cluster's size and its earliest trip, the survivor."""
-    points = fact.select("trip_id", *SIGNATURE, *[micros(f"{axis}_datetime").alias(axis) for axis in _AXES])
-    candidates = materialize(_candidate_runs(points, tolerance), "candidates")
+    times = {axis: micros(f"{axis}_datetime") for axis in _AXES}
+    cell = F.struct(*[floor_to(time, tolerance).alias(axis) for axis, time in times.items()], *SIGNATURE)
+    placed = fact.withColumns({**times, "cell": cell, "salt": F.pmod(F.hash("trip_id"), F.lit(_SALTS))})
+    points = materialize(placed.select("trip_id", *_AXES, "cell", "salt"), "points")
+    cells = materialize(_for_each_salt(_candidate_cells(points, tolerance)), "cells")
+    candidates = materialize(points.join(cells, ["cell", "salt"]), "candidates")
+
     labels = connected_components(_links_between_runs(candidates, tolerance)).toDF("run", "label")
-    members = candidates.join(labels, "run", "left").selectExpr("trip_id", "pickup", "coalesce(label, run) AS cluster")
-    members = materialize(members, "members")
-    clusters = (
-        members.groupBy("cluster")
-        .agg(F.min(F.struct("pickup", "trip_id"))["trip_id"].alias("survivor_id"), F.count("*").alias("cluster_size"))
-        .where(F.col("cluster_size") > 1)
-    )
-    # Spark can split a huge cluster's part of the join only if neither side comes straight from an aggregation.
-    return members.join(materialize(clusters, "clusters"), "cluster").select("trip_id", "survivor_id", "cluster_size")
+    runs = cells.select("run", "salt").distinct().join(labels, "run", "left")
+    members = candidates.join(runs, ["run", "salt"]).withColumn("cluster", F.coalesce("label", "run"))
+    members = materialize(members.select("trip_id", "pickup", "cluster", "salt"), "members")
+    survivor = F.min(F.struct("pickup", "trip_id"))["trip_id"].alias("survivor_id")
+    clusters = members.groupBy("cluster").agg(survivor, F.count("*").alias("cluster_size"), _salts())
+    clustered = members.join(_for_each_salt(clusters.where("cluster_size > 1")), ["cluster", "salt"])
+    return clustered.select("trip_id", "survivor_id", "cluster_size")
+
 
+def _salts() -> Column:
+    return F.collect_set("salt").alias("salt")
 
-def _candidate_runs(points: DataFrame, tolerance: int) -> DataFrame:
-    """The trips that may have a link, each with a `run` that names some of those it is connected to.
 
-    Trips are sorted within square tiles of the plane. One that is far from the tile's edge and from
-    the trips before and after it has no link, which rules out nearly all. Consecutive trips that are
-    linked share a run, so a drifting clock's chain is mostly joined up here already.
+def _for_each_salt(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("salt", F.explode("salt"))
+
+
+def _candidate_cells(points: DataFrame, tolerance: int) -> DataFrame:
+    """The cells whose trips may have a link, each with a `run` that names some of the cells it is connected to.
+
+    Cells are sorted within square tiles of the plane. A lone trip that is far from the tile's edge and
+    from the cells before and after it has no link, which rules out nearly all. Consecutive cells that
+    are plainly linked share a run, so a drifting clock's chain is mostly joined up here already.
     """
-    tile = _CELLS_PER_TILE * tolerance
-    in_tile = Window.partitionBy(*[floor_to(F.col(axis), tile) for axis in _AXES], *SIGNATURE).orderBy(*_AXES)
-    follows_closely = {axis: F.abs(F.col(axis) - F.lag(axis).over(in_tile)) <= tolerance for axis in _AXES}
-    precedes_closely = F.lead("pickup").over(in_tile) - F.col("pickup") <= tolerance
-    near_edge = any_of(F.pmod(F.col(axis) + tolerance, F.lit(tile)) < 2 * tolerance for axis in _AXES)
+    tile, corner = _CELLS_PER_TILE * tolerance, {axis: F.col("cell")[axis] for axis in _AXES}
+    own_tile = F.struct(*[floor_to(corner[axis], tile) for axis in _AXES], *[f"cell.{name}" for name in SIGNATURE])
+    in_tile = Window.partitionBy("tile").orderBy("cell")
+    point = F.struct(*_AXES, "trip_id")
+    first, previous = F.col("first"), F.col("previous")
+    is_candidate = any_of(
+        [
+            first != F.col("last"),
+            corner["pickup"] - floor_to(previous["pickup"], tolerance) <= tolerance,
+            F.col("following.pickup") - corner["pickup"] <= tolerance,
+            *[F.pmod(corner[axis] + tolerance, F.lit(tile)) < 2 * tolerance for axis in _AXES],
+        ]
+    )
+    continues_run = holds(all_of(F.abs(first[axis] - previous[axis]) <= tolerance for axis in _AXES))
     return (
-        points.withColumns(
-            {
-                "is_candidate": near_edge | follows_closely["pickup"] | precedes_closely,
-                "run": F.when(~holds(all_of(follows_closely.values())), F.col("trip_id")),
-            }
-        )
-        .where("is_candidate")
-        .withColumn("run", F.last("run", ignorenulls=True).over(in_tile))
-        .drop("is_candidate")
+        points.groupBy("cell")
+        .agg(F.min(point).alias("first"), F.max(point).alias("last"), _salts())
+        .withColumn("tile", own_tile)
+        .withColumns({"previous": F.lag("last").over(in_tile), "following": F.lead("cell").over(in_tile)})
+        .where(is_candidate)
+        .withColumn("run", F.last(F.when(~continues_run, first["trip_id"]), ignorenulls=True).over(in_tile))
+        .select("cell", "salt", "run")
     )
 
 
 def _links_between_runs(candidates: DataFrame, tolerance: int) -> DataFrame:
     """Edges between runs that connect exactly what the links between their trips connect.
 
-    On a grid of cells as wide as the tolerance, all trips of a cell are linked. A trip is linked to
-    one in an adjacent cell if that one lies no further into its cell along the way between them,
-    which a running minimum finds out. One such partner is enough to connect the two cells.
+    A trip is linked to one in an adjacent cell if that one lies no further into its cell along the way
+    between them, which a running minimum finds out. It runs once over the strips of a cell and once
+    within each strip, so no sort sees more rows than a few times the root of the tolerance.
     """
     directions = F.array(*[F.struct(*map(F.lit, direction)) for direction in _DIRECTIONS])
-    seeks = F.col("seeks")
-    sides = candidates.select("*", F.inline(directions).alias("pickup_step", "dropoff_step")).withColumn(
-        "seeks", F.explode(F.lit([False, True]))
-    )
+    seeks, is_fine, both = F.col("seeks"), F.col("is_fine"), F.explode(F.lit([False, True]))
+    sides = candidates.select("*", F.inline(directions).alias("pickup_step", "dropoff_step"))
+    sides = sides.withColumn("seeks", both).withColumn("is_fine", both)
+    offering_cell, depth = F.col("cell"), {}
     for axis in _AXES:
         step = F.col(f"{axis}_step")
-        sides = sides.withColumns(
-            {
-                f"{axis}_cell": floor_to(F.col(axis), tolerance) + seeks.cast("bigint") * step * tolerance,
-                f"{axis}_depth": step * F.pmod(axis, F.lit(tolerance)),
-            }
-        )
-    cell_pair = ["pickup_cell", "dropoff_cell", "pickup_step", "dropoff_step", *SIGNATURE]
-    partner = F.min(F.when(~seeks, F.struct("dropoff_depth", "run"))).over(running(cell_pair, "pickup_depth", seeks))
+        offering_cell = offering_cell.withField(axis, F.col("cell")[axis] + seeks.cast("bigint") * step * tolerance)
+        depth[axis] = step * F.pmod(axis, F.lit(tolerance))
+    strip = floor_to(depth["pickup"], math.isqrt(tolerance))
+    sweep = F.struct(offering_cell, "pickup_step", "dropoff_step", F.when(is_fine, strip)).alias("sweep")
+    # At one depth the offers come first. In one strip the order is unknown, so there they come last.
+    place = F.struct(F.when(is_fine, depth["pickup"]).otherwise(strip), seeks == is_fine).alias("place")
+    reach = F.when(seeks, F.max(depth["dropoff"])).otherwise(F.min(depth["dropoff"])).alias("reach")
     return (
-        sides.withColumn("partner", partner)
-        .where(seeks & (F.col("partner.dropoff_depth") <= F.col("dropoff_depth")))
+        sides.groupBy(sweep, place, "seeks", "run")
+        .agg(reach)
+        .withColumn("partner", F.min(F.when(~seeks, F.struct("reach", "run"))).over(running(["sweep"], "place")))
+        .where(seeks & (F.col("partner.reach") <= F.col("reach")))
         .selectExpr("run AS source", "partner.run AS target")
         .where(F.col("source") != F.col("target"))
     )

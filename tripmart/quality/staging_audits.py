@@ -94,22 +94,25 @@ def filing_delays(staged_trips: DataFrame) -> DataFrame:
 def match_reversals(raw_trips: DataFrame) -> DataFrame:
     """For each trip key and amount with a reversal: the charges that it cancels, and whether one still counts.
 
-    Reversals and charges are counted, not paired, and only the few trips with a reversal are staged. They
-    are picked out by a join of two plain tables, in which adaptive execution can split a hot trip key.
+    Reversals and charges are counted, not paired, and counted before any join, so a much-resent record
+    is one row by then. Where the reversed keys are few enough to broadcast, Spark filters by them first.
     """
     total = F.col("total_amount")
     reversed_keys = materialize(raw_trips.where(total < 0).select(*TRIP_KEY).distinct(), "reversed-keys")
-    involved = materialize(join_null_safe(raw_trips, reversed_keys, TRIP_KEY_BY_TIME, "left_semi"), "reversed-trips")
-    amounts = (
-        involved.groupBy(*TRIP_KEY, F.abs(total).alias("amount"))
-        .agg(F.count_if(total < 0).alias("reversal_rows"), F.count_if(total > 0).alias("charge_rows"))
-        .where(F.col("reversal_rows") > 0)
-        .withColumn("unmatched_reversals", F.greatest(F.col("reversal_rows") - F.col("charge_rows"), F.lit(0)))
+    amounts = raw_trips.groupBy(*TRIP_KEY_BY_TIME, F.abs(total).alias("amount")).agg(
+        F.count_if(total < 0).alias("reversal_rows"),
+        F.count_if(total > 0).alias("charge_rows"),
+        F.min(F.when(CURRENT_RULES.accepts(), F.struct(*WINNER_ORDER))).alias("best_record"),
     )
-    return (
-        join_null_safe(amounts, stage_trips(involved).select(*TRIP_KEY, total), TRIP_KEY_BY_TIME, "left")
-        .withColumn("still_counted", holds(hundredths(total) == hundredths("amount")))
-        .drop("total_amount")
+    amounts = materialize(join_null_safe(amounts, reversed_keys, TRIP_KEY_BY_TIME, "left_semi"), "reversed-trips")
+    staged = amounts.groupBy(*TRIP_KEY_BY_TIME).agg(F.min("best_record")["total_amount"].alias("staged_total"))
+    return join_null_safe(amounts.where("reversal_rows > 0"), staged, TRIP_KEY_BY_TIME).select(
+        *TRIP_KEY,
+        "amount",
+        "reversal_rows",
+        "charge_rows",
+        F.greatest(F.col("reversal_rows") - F.col("charge_rows"), F.lit(0)).alias("unmatched_reversals"),
+        holds(F.col("staged_total") == F.col("amount")).alias("still_counted"),
     )
 
 
