@@ -42,6 +42,12 @@ def data_files(folder: str) -> set[Path]:
     return files
 
 
+def small_tasks(size: str) -> dict[str, str]:
+    """Settings under which a little data is dealt out like a lot."""
+    names = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    return {f"spark.sql.adaptive.{name}": size for name in names}
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

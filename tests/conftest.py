@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.made_up import awkward_tables, write_upstream
+from tests.comparing import physical_plan, rows
+from tests.made_up import CLEAN_ZONES, awkward_tables, write_upstream
 from tripmart.session import LOCAL_DISK_SETTINGS, build_session
 from tripmart.sources.tables import Warehouse
 
@@ -48,3 +50,27 @@ def folder(request) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that a test writes as Parquet, to a table or to scratch."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Run a query on some records and other upstream rows, and return the named columns, or all, as sorted rows."""
+
+    def run(query, columns: str, records=(), **tables) -> list[tuple]:
+        folder = write_upstream(tmp_path, **{"trip_records": records, "zone_lookup": CLEAN_ZONES, **tables})
+        return rows(query(spark, folder), *columns.split())
+
+    return run

@@ -11,8 +11,8 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @on_folders("awkward", "sf0.001")
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_sql(spark, name, folder):
+def test_query_matches_its_sql(spark, name, folder, written_plans):
     result = QUERIES[name](spark, folder)
     assert_same_rows(result, run_sql(definition(name), folder))
-    plan = physical_plan(result)
+    plan = "\n".join([*written_plans, physical_plan(result)])
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
