@@ -76,7 +76,7 @@ def test_enrichment_filters_at_the_scan_and_shuffles_trips_once(spark, folder):
     assert "airport_fee" not in plan and "zone_geom" not in plan
 
 
-def test_a_slice_of_the_stored_fact_skips_days_and_row_groups(spark, awkward):
+def test_a_slice_of_the_stored_fact_pushes_its_filters_to_the_scan(spark, awkward):
     plan = physical_plan(fact_slice_report(spark, awkward))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2023-07-01[^]]*< 2023-10-01", plan)
     assert "EqualTo(pickup_borough,Queens)" in plan and "EqualTo(payment_type_name,Credit card)" in plan

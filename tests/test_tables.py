@@ -1,5 +1,7 @@
 """Reading upstream, and what each kind of write does and leaves alone."""
 
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -9,13 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import data_files, rows
+from tests.comparing import data_files, rows, small_tasks
 from tests.made_up import frame, record
 from tripmart.plans.compaction import compact
 from tripmart.session import session_settings
 from tripmart.sources.schemas import DATE, INT, TEXT, as_struct
 from tripmart.sources.scratch import materialize, shared_folder
-from tripmart.sources.tables import IncompleteTableError, TableSpec
+from tripmart.sources.tables import IncompleteTableError, Table, TableSpec
 from tripmart.sources.upstream import MissingColumnsError, Upstream
 
 MONDAY, TUESDAY = date(2023, 1, 2), date(2023, 1, 3)
@@ -34,6 +36,19 @@ def table(warehouse, notes):
     return warehouse.table(SPEC)
 
 
+@contextmanager
+def failing_writes(monkeypatch):
+    """Make the tasks that write a table's files fail at their second row."""
+    save, is_first_of_task = Table._save, F.monotonically_increasing_id() % 2**33 == 0
+
+    def save_and_fail(table, contents, *arguments, **options):
+        save(table, contents.where(F.assert_true(is_first_of_task, "planted").isNull()), *arguments, **options)
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="planted"):
+        patched.setattr(Table, "_save", save_and_fail)
+        yield
+
+
 def test_rows_come_back_unchanged_and_a_replacement_drops_old_days(table, notes):
     assert rows(table.read()) == STORED
     table.replace(notes((4, MONDAY, "d")))
@@ -81,6 +96,41 @@ def test_a_failed_partition_write_leaves_the_old_rows(table):
     assert rows(table.read()) == STORED
 
 
+@pytest.mark.parametrize("spec", [SPEC, replace(SPEC, partition_by=(), cluster_by=())], ids=["by day", "plain"])
+def test_a_replacement_that_fails_while_writing_leaves_the_old_rows(warehouse, notes, monkeypatch, spec):
+    table = warehouse.table(spec)
+    for contents in (STORED[:1], STORED[1:], STORED):
+        table.replace(notes(*contents))
+        with failing_writes(monkeypatch):
+            table.replace(notes(*[(number, MONDAY, "lost") for number in range(50)]))
+        assert rows(warehouse.read(spec)) == contents
+
+
+def test_a_running_reader_keeps_its_files_through_a_replacement(table, notes):
+    opened = table.read()
+    table.replace(notes((4, MONDAY, "d")))
+    assert rows(opened) == STORED
+
+
+def test_compaction_keeps_to_its_allowance_and_can_be_stopped(table, notes, monkeypatch):
+    for number in range(4, 8):
+        table.append(notes((number, MONDAY, "d")))
+    before, size = rows(table.read()), sum(path.stat().st_size for path in data_files(f"{table.path}/day={MONDAY}"))
+    assert compact(table, size // 5).isEmpty()
+    with failing_writes(monkeypatch):
+        compact(table)
+    assert rows(compact(table, size // 2 + 1), "day", "files", "bytes") == [(MONDAY, 5, size)]
+    assert len(data_files(f"{table.path}/day={MONDAY}")) <= 2 and rows(table.read()) == before
+
+
+def test_slices_are_read_alone_and_null_is_one_of_them(warehouse, notes):
+    table = warehouse.table(replace(SPEC, cluster_by=(), slice_by="id"))
+    table.replace(notes((1, MONDAY, "a"), (2, MONDAY, "b"), (None, MONDAY, "c"), (1, TUESDAY, "d")))
+    assert rows(table.read_slices_of(notes((1, MONDAY, ""))), "text") == [("a",)]
+    assert rows(table.read_slices_of(notes((None, MONDAY, ""))), "text") == [("c",)]
+    assert table.read_slices_of(notes()).isEmpty()
+
+
 def test_an_uncommitted_table_is_never_read_or_added_to(table, notes):
     Path(table.path, "_SUCCESS").unlink()
     with pytest.raises(IncompleteTableError):
@@ -91,7 +141,7 @@ def test_an_uncommitted_table_is_never_read_or_added_to(table, notes):
 
 def test_a_hot_day_is_written_by_several_tasks_in_sorted_files(spark, warehouse):
     hot_day = spark.range(50_000, numPartitions=8).withColumns({"day": F.lit(MONDAY), "text": F.md5(F.hex("id"))})
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+    with session_settings(spark, small_tasks("256k")):
         warehouse.table(SPEC).replace(hot_day)
     texts = [pq.read_table(path)["text"].to_pylist() for path in data_files(warehouse.root)]
     assert len(texts) > 1 and all(part == sorted(part) for part in texts)

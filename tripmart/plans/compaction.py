@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.exact import int_div
+from tripmart.operators.ranking import running
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import Table
 
-SMALL_FILE_BYTES = 16 * 2**20
+TARGET_BYTES = 128 * 2**20
 
 
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """Rewrite the partitions with several files that are small on average, and return those partitions.
+def compact(table: Table, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Rewrite the partitions that have more files than their size needs at `target_bytes` a file.
 
-    The rows stay the same. Nothing else may write to the table meanwhile.
+    Those partitions are returned, with the `files` and `bytes` that they had. The rows stay the same,
+    and the old files stay until all new ones are written. Nothing else may write to the table meanwhile.
     """
-    partition = table.spec.partition_by
-    fragmented = (
+    partition, size = table.spec.partition_by, F.col("file_size")
+    whole = Window.partitionBy(*partition)
+    groups = (
         table.files()
-        .groupBy(*partition)
-        .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-        .where((F.col("files") > 1) & (F.col("bytes") < F.col("files") * small_file_bytes))
+        .withColumns({"files": F.count("*").over(whole), "bytes": F.sum(size).over(whole)})
+        .where(F.col("files") > F.ceil(F.col("bytes") / target_bytes))
+        .withColumn("file_group", int_div(F.sum(size).over(running(partition, "file_path")) - size, target_bytes))
     )
-    fragmented = materialize(fragmented, "fragmented")
-    table.replace_partitions(table.read_partitions_of(fragmented))
-    return fragmented
+    groups = materialize(groups, "file-groups")
+    table.merge_files(groups)
+    return groups.select(*partition, "files", "bytes").distinct()

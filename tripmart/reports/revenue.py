@@ -43,7 +43,7 @@ def borough_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def zone_slice(fact: DataFrame, start: date, end: date, borough: str, payment: str) -> DataFrame:
     """One borough's pickup zones for a payment type and date range.
 
-    On the stored fact the range skips folders, and borough and payment skip row groups within them.
+    On the stored fact the range skips folders, and borough and payment skip files and row groups within them.
     """
     return (
         fact.where(in_date_range(start, end))

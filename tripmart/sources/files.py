@@ -19,6 +19,12 @@ def any_path_matches(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that a glob pattern matches."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away when the application ends. An existing path is refused."""
     file_system, location = _resolve(spark, path)

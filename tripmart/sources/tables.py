@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_null_safe
 from tripmart.session import session_settings
 from tripmart.sources.files import any_path_matches, path_exists
 from tripmart.sources.schemas import Columns, as_struct
-from tripmart.sources.scratch import materialize, scratch_folder
+from tripmart.sources.scratch import scratch_folder
+from tripmart.sources.versions import Version
 
 # Spark's folder name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncompleteTableError(RuntimeError):
-    """A table was never written, or the write that should have replaced it did not finish."""
+    """No write of a table has ever finished."""
 
 
 @dataclass(frozen=True)
@@ -26,8 +28,10 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     `location` is relative to the warehouse. Each value of `partition_by` (dates or integers) has a
-    folder of its own. Files are sorted by `cluster_by`, so that Parquet statistics let filters on
-    those columns skip data. `key` identifies a row, and a row's key decides its partition.
+    folder of its own. Each file of one write holds a sorted range of `cluster_by`, so that Parquet
+    statistics let filters on those columns skip most files. `slice_by` is an integer column, such as
+    the hour, that divides a partition further without more folders; files are sorted by it too.
+    `key` identifies a row, and a row's key decides its partition and its slice.
     """
 
     location: str
@@ -35,6 +39,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    slice_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -42,12 +47,17 @@ class Table:
     """A stored table. Every change except `append` can be repeated without changing the outcome."""
 
     spark: SparkSession
-    path: str
+    root: str
     spec: TableSpec
 
+    @property
+    def path(self) -> str:
+        """The plain Parquet folder that holds the table now."""
+        return Version.current(self.spark, self.root).path
+
     def exists(self) -> bool:
         """Whether a write of the table has ever begun."""
-        return path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.root)
 
     def is_complete(self) -> bool:
         """Whether the write that created the table was committed."""
@@ -56,7 +66,7 @@ class Table:
     def required(self) -> Table:
         """The table itself, for jobs that must not take a missing or half-written one for empty."""
         if not self.is_complete():
-            raise IncompleteTableError(f"{self.path} holds no finished table")
+            raise IncompleteTableError(f"{self.root} holds no finished table")
         return self
 
     def read(self) -> DataFrame:
@@ -74,20 +84,48 @@ class Table:
         """
         if not (self.spec.partition_by and self.is_complete()):
             return self.read_or_empty()
-        folders = self._folders(rows.select(*self.spec.partition_by).distinct())
-        pattern = f"{self.path}/{{{','.join(folders)}}}"
-        if not (folders and any_path_matches(self.spark, pattern)):
-            return self._no_rows()
-        return self._conform(self._scan(pattern))
+        return self._read_folders(self._folders_of(rows))
+
+    def read_slices_of(self, rows: DataFrame) -> DataFrame:
+        """Like `read_partitions_of`, but only the slices that `rows` fall into. Parquet skips the others."""
+        column = self.spec.slice_by
+        if not (column and self.is_complete()):
+            return self.read_partitions_of(rows)
+        places = rows.select(*self.spec.partition_by, column).distinct().collect()
+        slices = {place[column] for place in places}
+        listed = ",".join(map(str, sorted(slices - {None}))) or "NULL"
+        is_wanted = F.expr(f"{column} IN ({listed})") | F.isnull(column) & F.lit(None in slices)
+        return self._read_folders(self._folders(places)).where(is_wanted)
+
+    def read_labelled(self, labels: DataFrame) -> DataFrame:
+        """All rows, with the further columns that `labels` has for their key, or nulls.
+
+        `labels` has the partition columns too, and only the partitions that it names are joined.
+        """
+        stored, partition = self.read(), self.spec.partition_by
+        parts = [f"concat('{name}=', coalesce(string({name}), '{NULL_PARTITION}'))" for name in partition]
+        is_named = F.concat_ws("/", *map(F.expr, parts)).isin(self._folders_of(labels))
+        labelled = stored.where(is_named).join(labels.drop(*partition), list(self.spec.key), "left")
+        return labelled.unionByName(stored.where(~is_named), allowMissingColumns=True)
 
     def files(self) -> DataFrame:
-        """The partition, `file_name` and `file_size` of each file that holds rows."""
+        """The partition, `file_path` and `file_size` of each file that holds rows."""
         stored = self._scan(self.required().path)
-        return stored.select(*self.spec.partition_by, "_metadata.file_name", "_metadata.file_size").distinct()
+        return stored.select(*self.spec.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+
+    def merge_files(self, groups: DataFrame) -> None:
+        """Rewrite some partitions. `groups` lists all their `files`, and those with one `file_group` become one."""
+        if folders := self._folders_of(groups):
+            stored = self._scan(self._pattern(folders)).select("*", "_metadata.file_path")
+            grouped = stored.join(groups.select("file_path", "file_group"), "file_path")
+            merged = self._conform(grouped.repartition(*self.spec.partition_by, "file_group"))
+            self._save(self._sorted(merged), self.path, "overwrite", partitions="dynamic")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table; partitions that they lack are gone afterwards."""
-        self._write(rows, "overwrite")
+        """Make `rows` the whole table. Until they are completely written, readers get the old ones."""
+        version = Version.current(self.spark, self.root).successor()
+        self._save(self._arrange(rows), version.path, "overwrite")
+        version.publish()
 
     def truncate(self) -> None:
         """Leave the table without rows."""
@@ -95,7 +133,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        self._write(rows, "append" if self.is_complete() else "overwrite")
+        if self.is_complete():
+            self._save(self._arrange(rows), self.path, "append")
+        else:
+            self.replace(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into and leave the files of all others alone.
@@ -103,12 +144,10 @@ class Table:
         Spark swaps the partitions in only after every task has succeeded, so `rows` may be derived
         from this table, and a task that is run again still finds the old files.
         """
-        if not self.is_complete():
-            self.replace(rows)
-        elif self.spec.partition_by:
-            self._write(rows, "overwrite", partitions="dynamic")
+        if self.spec.partition_by and self.is_complete():
+            self._save(self._arrange(rows), self.path, "overwrite", partitions="dynamic")
         else:
-            self.replace(materialize(rows, "replacement"))
+            self.replace(rows)
 
     def replace_where(self, scope: Column, rows: DataFrame) -> None:
         """Make `rows` the contents of the partitions in `scope`, emptying those that get no row.
@@ -121,11 +160,11 @@ class Table:
             self.replace(rows)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add or overwrite rows by key. They have one row per key and are cheap to read repeatedly."""
+        """Store `rows` in place of any with the same keys. They are cheap to read repeatedly."""
         self.replace_partitions(self._without(self.read_partitions_of(rows), rows).union(self._conform(rows)))
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. They meet the same conditions as for `upsert`.
+        """Append the rows whose key is not stored yet. They have one row per key and are read repeatedly.
 
         Stored keys below the lowest new one can't match. Where keys rise over time, as delivery
         numbers do, Parquet statistics therefore skip nearly all earlier files.
@@ -133,7 +172,7 @@ class Table:
         if self.is_complete():
             leading = F.col(self.spec.key[0])
             may_match = leading.isNull() | (leading >= rows.agg(F.min(leading)).scalar())
-            rows = self._without(rows, self.read_partitions_of(rows).where(may_match))
+            rows = self._without(rows, self.read_slices_of(rows).where(may_match))
         self.append(rows)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -147,7 +186,7 @@ class Table:
 
     def _replace_and_empty(self, rows: DataFrame, emptied: DataFrame) -> None:
         """Spark leaves a partition alone if it gets no row, so those are emptied one by one."""
-        folders = self._folders(emptied)
+        folders = self._folders_of(emptied)
         self.replace_partitions(rows)
         for folder in folders:
             self._no_rows().drop(*self.spec.partition_by).write.mode("overwrite").parquet(f"{self.path}/{folder}")
@@ -156,6 +195,15 @@ class Table:
         partition = self.spec.partition_by
         return rows.select(*partition).distinct().exceptAll(others.select(*partition).distinct())
 
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        pattern = self._pattern(folders)
+        if not (folders and any_path_matches(self.spark, pattern)):
+            return self._no_rows()
+        return self._conform(self._scan(pattern))
+
+    def _pattern(self, folders: list[str]) -> str:
+        return f"{self.path}/{{{','.join(folders)}}}"
+
     def _scan(self, pattern: str) -> DataFrame:
         reader = self.spark.read.schema(as_struct(self.spec.columns)).option("basePath", self.path)
         # By default Spark lists a table with one task per partition folder.
@@ -163,29 +211,38 @@ class Table:
         with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             return reader.parquet(pattern)
 
-    def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
-        spec = self.spec
-        rows = self._conform(rows)
-        if spec.partition_by:
-            # Unlike a repartition, a rebalance spreads a huge day over many tasks and packs small ones.
-            rows = rows.hint("rebalance", *spec.partition_by)
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows to the tasks that write them. Either way a huge day spreads out and small ones are packed."""
+        spec, rows = self.spec, self._conform(rows)
         if spec.cluster_by:
-            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
+            # The key lets a range end inside a hot value.
+            rows = rows.repartitionByRange(*dict.fromkeys([*spec.partition_by, *spec.cluster_by, *spec.key]))
+        elif spec.partition_by:
+            rows = rows.hint("rebalance", *spec.partition_by)
+        return self._sorted(rows)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        order = [name for name in (*self.spec.partition_by, *self.spec.cluster_by, self.spec.slice_by) if name]
+        return rows.sortWithinPartitions(*order) if order else rows
+
+    def _save(self, rows: DataFrame, path: str, mode: str, partitions: str = "static") -> None:
         (
             rows.write.mode(mode)
             .option("partitionOverwriteMode", partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*spec.partition_by)
-            .parquet(self.path)
+            .partitionBy(*self.spec.partition_by)
+            .parquet(path)
         )
 
-    @staticmethod
-    def _folders(partitions: DataFrame) -> list[str]:
-        """Fetch the folder of each partition. Their number is bounded by the calendar and not by the rows."""
-        return [
-            "/".join(f"{name}={NULL_PARTITION if value is None else value}" for name, value in row.asDict().items())
-            for row in partitions.collect()
-        ]
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """Fetch the folders that rows fall into. Their number is bounded by the calendar and not by the rows."""
+        return self._folders(rows.select(*self.spec.partition_by).distinct().collect())
+
+    def _folders(self, places: Iterable[Row]) -> list[str]:
+        def part(name: str, value: object) -> str:
+            return f"{name}={NULL_PARTITION if value is None else value}"
+
+        return sorted({"/".join(part(name, place[name]) for name in self.spec.partition_by) for place in places})
 
     def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         return join_null_safe(rows, keys.select(*self.spec.key), self.spec.key, "left_anti")
