@@ -1,18 +1,21 @@
 """Loads and builds: repeated, gated by checks, and stopped midway."""
 
 import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import data_files, expected, rows
+from tests.comparing import data_files, expected, physical_plan, rows
 from tests.made_up import record, sources, write_upstream, zone
 from tripmart.models.aggregates import DAILY_METRICS
 from tripmart.models.star import FACT
 from tripmart.plans import building, loading, queries
-from tripmart.plans.catalog import models_for
+from tripmart.plans.catalog import ZONE_RELATIONSHIPS, models_for
+from tripmart.plans.gating import build_order, build_with_gates
 from tripmart.plans.restarting import build_or_resume, finished_tables
+from tripmart.quality.checks import Relationship
 from tripmart.sources.raw import RAW_TRIPS
 from tripmart.sources.tables import Table
 from tripmart.sources.upstream import Upstream
@@ -37,18 +40,51 @@ def test_a_model_is_built_with_what_it_needs_and_offered_by_name(spark, warehous
 
 
 def test_a_failing_check_keeps_the_old_tables_downstream(spark, warehouse):
-    assert set(rows(building.build_with_gates(warehouse, sources(spark, [record()])), "status")) == {("pass",)}
+    assert set(rows(build_with_gates(warehouse, sources(spark, [record()])), "status")) == {("pass",)}
     daily_files = data_files(warehouse.table(DAILY_METRICS).path)
-    report = building.build_with_gates(warehouse, sources(spark, [record(), record(minutes=5, tip_amount=-1)]))
+    report = build_with_gates(warehouse, sources(spark, [record(), record(minutes=5, tip_amount=-1)]))
     assert rows(report.where("status <> 'pass'")) == [
-        ("agg_daily_trip_metrics", "skipped", None, None),
-        ("agg_zone_performance", "skipped", None, None),
-        ("fct_trips", "fail", 2, 1),
+        ("agg_daily_trip_metrics", "skipped", None, None, None),
+        ("agg_zone_performance", "skipped", None, None, None),
+        ("fct_trips", "fail", 2, 1, 0),
     ]
     assert warehouse.read(FACT).count() == 2
     assert data_files(warehouse.table(DAILY_METRICS).path) == daily_files
 
 
+def test_orphans_stop_the_models_downstream_and_can_be_listed(spark, warehouse):
+    records = [record(), record(pickup_location_id="01", dropoff_location_id="9")]
+    given = sources(spark, records, [zone("1", "A", "Queens"), zone("2", "B", "Queens"), zone(None, "C", "Queens")])
+    assert rows(build_with_gates(warehouse, given, ZONE_RELATIONSHIPS)) == [
+        ("agg_daily_trip_metrics", "skipped", None, None, None),
+        ("agg_zone_performance", "skipped", None, None, None),
+        ("dim_zones", "pass", 3, 0, 0),
+        ("fct_trips", "fail", 2, 2, 2),
+        ("stg_trips", "pass", 2, 0, 0),
+        ("stg_zones", "pass", 3, 0, 0),
+        ("trips_enriched", "pass", 2, 0, 0),
+    ]
+    frames = building.open_models(warehouse, given, models_for("dim_zones", "fct_trips"))
+    orphans = building.check_failures(frames, "fct_trips", "relationships", "pickup_location_id", ZONE_RELATIONSHIPS)
+    assert orphans.columns == list(FACT.columns) and rows(orphans, "pickup_location_id") == [("01",)]
+
+
+def test_a_relationship_to_a_later_model_is_checked_before_anything_builds_on_it(spark, warehouse):
+    suite = {"stg_trips": [Relationship("pickup_location_id", "dim_zones", "zone_id")]}
+    report = build_with_gates(warehouse, sources(spark, [record(pickup_location_id="9")]), suite)
+    built = rows(report.where("status <> 'skipped'"), "model_name", "status")
+    assert built == [("dim_zones", "pass"), ("stg_trips", "fail"), ("stg_zones", "pass")]
+    downstream = {"fct_trips": [Relationship("pickup_location_id", "agg_zone_performance", "zone_id")]}
+    assert [model.name for model in build_order(downstream)][-2:] == ["agg_zone_performance", "agg_daily_trip_metrics"]
+
+
+@pytest.mark.parametrize("build", [queries.check_all_models, queries.build_with_check_gates])
+def test_a_checked_build_deduplicates_the_trips_once(spark, tmp_path, written_plans, build):
+    build(spark, write_upstream(tmp_path, trip_records=[record()], zone_lookup=[zone("1", "A", "Queens")]))
+    plans = [*written_plans, *(physical_plan(spark.table(view)) for view in ("stg_trips", "trips_enriched"))]
+    assert len(re.findall(r"Exchange hashpartitioning\(pickup_datetime", "".join(plans))) == 1
+
+
 def test_the_values_behind_a_failure_can_be_listed(spark, warehouse):
     frames = building.build_models(warehouse, sources(spark, [], [zone("1", "A", "queens")]), models_for("dim_zones"))
     assert rows(building.check_failures(frames, "dim_zones", "accepted_values", "borough")) == [("queens", 1)]

@@ -10,7 +10,10 @@ from tripmart.cli import main
 from tripmart.definitions import definition
 from tripmart.models.aggregates import DAILY_METRICS, ZONE_PERFORMANCE, daily_metrics, zone_performance
 from tripmart.models.star import FACT
+from tripmart.plans.building import build_models, upstream_sources
+from tripmart.plans.corrections import corrected_fact
 from tripmart.sources.raw import RAW_FILE_TRIPS
+from tripmart.sources.upstream import Upstream
 from tripmart.streaming.ingest import MessageIngestion
 
 
@@ -40,6 +43,15 @@ def test_load_build_maintain_and_report(spark, tripmart, warehouse, awkward, tmp
     assert rows(warehouse.read(ZONE_PERFORMANCE)) == rows(zone_performance(warehouse.read(FACT)))
 
 
+def test_a_repeated_update_changes_nothing_and_leaves_current_aggregates(tripmart, warehouse, awkward):
+    build_models(warehouse, upstream_sources(Upstream(warehouse.spark, awkward)))
+    for _ in range(2):
+        tripmart("update", "--upstream", awkward, "--start", "2023-03-01", "--end", "2023-12-18")
+        assert_same_rows(corrected_fact(warehouse), run_sql(definition("update_all_marts"), awkward))
+    assert rows(warehouse.read(DAILY_METRICS)) == rows(daily_metrics(warehouse.read(FACT)))
+    assert rows(warehouse.read(ZONE_PERFORMANCE)) == rows(zone_performance(warehouse.read(FACT)))
+
+
 def test_files_and_streams_are_loaded_and_compacted(tripmart, warehouse, awkward, tmp_path):
     files, inbox = tmp_path / "files", tmp_path / "inbox"
     for folder in (files, inbox):
@@ -55,9 +67,11 @@ def test_files_and_streams_are_loaded_and_compacted(tripmart, warehouse, awkward
     assert_same_rows(MessageIngestion(warehouse).result(), run_sql(definition("stream_ingest_messages"), awkward))
 
 
-def test_the_exit_status_tells_a_scheduler_how_the_data_is(tripmart, tmp_path, capsys):
+def test_the_exit_status_tells_a_scheduler_how_the_data_is(tripmart, warehouse, tmp_path, capsys):
     tripmart("load", "--upstream", write_upstream(tmp_path / "clean", trip_records=[record()], zone_lookup=CLEAN_ZONES))
     assert tripmart("build") == 0
+    assert tripmart("check", "--suite", "relationships") == 0
+    assert tripmart("merge", "--source", f"{warehouse.root}/raw/trips") == 0
     assert tripmart("failures", "--of", "fct_trips", "unique", "trip_id") == 0
     assert tripmart("freshness", "--at", "2023-03-17 12:00") == 0
     assert "warn" in capsys.readouterr().out

@@ -11,7 +11,8 @@ from tripmart.models.star import FACT, ZONE_DIMENSION
 from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
 from tripmart.plans.corrections import UNUSED_CORRECTIONS, apply_corrections, corrected_fact
-from tripmart.plans.incremental import backfill, merge_trips, refresh_daily_metrics, refresh_zone_performance
+from tripmart.plans.incremental import backfill, merge_trips
+from tripmart.plans.refreshing import refresh_daily_metrics, refresh_zone_performance
 from tripmart.plans.zone_changes import relabel_fact, revise_zones
 from tripmart.sources.tables import IncompleteTableError
 
@@ -42,6 +43,21 @@ def refreshed_days(warehouse) -> list[int]:
     return [day.day for (day,) in days]
 
 
+def correct(warehouse, *corrections) -> None:
+    apply_corrections(warehouse, frame(warehouse.spark, "trip_corrections", corrections))
+
+
+def merge(warehouse, *records) -> list[tuple]:
+    batch = frame(warehouse.spark, "trip_records", records)
+    return rows(merge_trips(warehouse, batch, warehouse.read(ZONE_DIMENSION)), "merge_action")
+
+
+def later_trips(warehouse) -> list[tuple]:
+    """The fare, tip and correction of the trips after the first day."""
+    fact = corrected_fact(warehouse).where("pickup_date > '2023-03-01'")
+    return rows(fact, "fare_amount", "tip_amount", "correction_id")
+
+
 def test_a_repeated_merge_changes_nothing_and_its_days_are_still_refreshed(spark, built):
     resent = [FIRST | {"tip_amount": 0}, SECOND | {"fare_amount": 9}, THIRD | {"fare_amount": -1}]
     batch = frame(spark, "trip_records", [*resent, on_day(4), on_day(4)])
@@ -90,6 +106,40 @@ def test_voiding_a_days_last_trip_removes_the_day(spark, built):
     assert built.read(DAILY_METRICS).count() == 2
 
 
+def test_resends_neither_revive_a_voided_trip_nor_undo_an_amendment(built):
+    correct(built, correction(SECOND, 1, fare_cents=5000), correction(THIRD, 2, "void"))
+    assert merge(built, SECOND, THIRD, SECOND | {"fare_amount": 20}) == []
+    assert later_trips(built) == [(50, 2, 1)]
+
+    cheaper = [trip | {"fare_amount": 9, "tip_amount": 1} for trip in (SECOND, THIRD)]
+    assert merge(built, *cheaper) == [("updated",)] * 2 and merge(built, *cheaper) == []
+    assert later_trips(built) == [(50, 1, 1)]
+    correct(built, correction(SECOND, 3, hour=1, tip_cents=300), correction(THIRD, 4, hour=1))
+    assert later_trips(built) == [(9, 1, 4), (9, 3, 3)]
+
+
+def test_a_correction_waits_for_its_trip(built):
+    correct(built, correction(on_day(4), 1, fare_cents=500), correction(on_day(5), 2, "void"))
+    assert merge(built, on_day(4), on_day(5)) == [("inserted",)] * 2
+    assert later_trips(built) == [(5, 2, 1), (10, 2, None), (10, 2, None)]
+    assert built.read(UNUSED_CORRECTIONS).isEmpty()
+
+
+def test_a_backfill_keeps_corrections_and_merged_trips(spark, built):
+    def rebuild_from(records, merged=()):
+        first, second = (frame(spark, "trip_records", batch) for batch in (records, merged))
+        backfill(built, first, built.read(ZONE_DIMENSION), date(2023, 3, 2), date(2023, 3, 5), [second])
+
+    correct(built, correction(SECOND, 1, fare_cents=5000), correction(THIRD, 2, "void"))
+    rebuild_from([SECOND, THIRD], merged=[SECOND | {"tip_amount": 0}, on_day(4)])
+    assert later_trips(built) == [(10, 2, None), (50, 2, 1)]
+
+    rebuild_from([THIRD])
+    correct(built, correction(SECOND, 3, hour=1, fare_cents=700))
+    assert later_trips(built) == []
+    assert merge(built, SECOND) == [("inserted",)] and later_trips(built) == [(7, 2, 3)]
+
+
 def test_new_labels_are_stored_and_survive_a_later_correction(spark, built):
     apply_corrections(built, frame(spark, "trip_corrections", [correction(SECOND, 1, "void")]))
     revisions = frame(spark, "zone_revisions", [zone("2", "Old Field", None, revision_id=1, revised_at=NOON)])

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tripmart.models.staging import stage_zones
 from tripmart.models.star import ZONE_DIMENSION
 from tripmart.models.zone_history import ZONE_HISTORY, zone_history
-from tripmart.plans import building, compaction, incremental, loading, zone_changes
+from tripmart.plans import building, channels, compaction, gating, incremental, loading, refreshing, zone_changes
+from tripmart.plans.catalog import DEFAULT_CHECKS, ZONE_RELATIONSHIPS, models_for
 from tripmart.plans.corrections import apply_corrections
 from tripmart.plans.restarting import build_or_resume, finished_tables
+from tripmart.plans.updating import update_marts
 from tripmart.quality import freshness as source_freshness
 from tripmart.quality.checks import FAIL
 from tripmart.queries import QUERIES
@@ -27,10 +29,12 @@ from tripmart.sources.scratch import cached
 from tripmart.sources.tables import Warehouse
 from tripmart.sources.trip_files import read_lines
 from tripmart.sources.upstream import Upstream, read_declared
+from tripmart.sources.versions import Version
 from tripmart.streaming import runner
 from tripmart.streaming.jobs import APPENDED_TABLES, STREAM_JOBS, create_job
 
 _SHOWN_ROWS = 50
+_SUITES = {"default": DEFAULT_CHECKS, "relationships": ZONE_RELATIONSHIPS}
 
 
 def load(spark: SparkSession, warehouse: str, upstream: str, year: int, keep_other_years: bool) -> None:
@@ -50,22 +54,28 @@ def run(spark: SparkSession, warehouse: str, start_over: bool) -> DataFrame:
     return finished_tables(target)
 
 
-def check(spark: SparkSession, warehouse: str) -> DataFrame:
+def run_channels(spark: SparkSession, warehouse: str, upstream: str) -> None:
+    """Land records, files, feed and messages, and build the marts with each trip once."""
+    channels.land_and_build(Upstream(spark, upstream), Warehouse(spark, warehouse))
+
+
+def check(spark: SparkSession, warehouse: str, suite: str) -> DataFrame:
     """Run the declared checks on the built models."""
     target = Warehouse(spark, warehouse)
-    return building.check_models(target, building.open_models(target, building.landed_sources(target)))
+    return building.check_models(target, building.open_models(target, building.landed_sources(target)), _SUITES[suite])
 
 
-def failures(spark: SparkSession, warehouse: str, of: Sequence[str]) -> DataFrame:
+def failures(spark: SparkSession, warehouse: str, of: Sequence[str], suite: str) -> DataFrame:
     """List the rows or values that fail one check."""
-    target = Warehouse(spark, warehouse)
-    return building.check_failures(building.open_models(target, building.landed_sources(target)), *of)
+    target, checks = Warehouse(spark, warehouse), _SUITES[suite]
+    needed = models_for(of[0], *[name for declared in checks[of[0]] for name in declared.refers_to()])
+    return building.check_failures(building.open_models(target, building.landed_sources(target), needed), *of, checks)
 
 
-def build(spark: SparkSession, warehouse: str) -> DataFrame:
+def build(spark: SparkSession, warehouse: str, suite: str) -> DataFrame:
     """Build and check together, skipping every model downstream of a failing check."""
     target = Warehouse(spark, warehouse)
-    return building.build_with_gates(target, building.landed_sources(target))
+    return gating.build_with_gates(target, building.landed_sources(target), _SUITES[suite])
 
 
 def freshness(spark: SparkSession, warehouse: str, at: datetime | None) -> DataFrame:
@@ -73,18 +83,23 @@ def freshness(spark: SparkSession, warehouse: str, at: datetime | None) -> DataF
     return source_freshness.freshness(Warehouse(spark, warehouse).read(RAW_TRIPS), [at or datetime.now()])
 
 
-def backfill(spark: SparkSession, warehouse: str, start: date, end: date) -> None:
-    """Rebuild a range of days of the fact from the raw layer."""
-    target = Warehouse(spark, warehouse)
-    incremental.backfill(target, target.read(RAW_TRIPS), target.read(ZONE_DIMENSION), start, end)
+def backfill(spark: SparkSession, warehouse: str, start: date, end: date, merged: Sequence[str]) -> None:
+    """Rebuild a range of days of the fact from the raw layer and the batches that were merged."""
+    target, batches = Warehouse(spark, warehouse), [_trip_records(spark, path) for path in merged]
+    incremental.backfill(target, target.read(RAW_TRIPS), target.read(ZONE_DIMENSION), start, end, batches)
 
 
 def merge(spark: SparkSession, warehouse: str, source: str) -> DataFrame:
     """Merge a Parquet table of new, late and resent trip records into the fact."""
-    target, batch = Warehouse(spark, warehouse), read_declared(spark, source, schemas.RAW_TRIP_COLUMNS)
+    target, batch = Warehouse(spark, warehouse), _trip_records(spark, source)
     return incremental.merge_trips(target, batch, target.read(ZONE_DIMENSION)).groupBy("merge_action").count()
 
 
+def _trip_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a plain Parquet table, or of a table in a warehouse."""
+    return read_declared(spark, Version.current(spark, path).path, schemas.RAW_TRIP_COLUMNS)
+
+
 def correct(spark: SparkSession, warehouse: str, source: str) -> None:
     """Apply a Parquet table of amendments and voids to the fact."""
     apply_corrections(Warehouse(spark, warehouse), read_declared(spark, source, schemas.CORRECTION_COLUMNS))
@@ -102,8 +117,13 @@ def revise_zones(spark: SparkSession, warehouse: str, source: str) -> DataFrame:
 def refresh(spark: SparkSession, warehouse: str) -> DataFrame:
     """Bring both aggregate tables up to date after changes to the fact, and list the days that were recomputed."""
     target = Warehouse(spark, warehouse)
-    incremental.refresh_zone_performance(target)
-    return incremental.refresh_daily_metrics(target)
+    refreshing.refresh_zone_performance(target)
+    return refreshing.refresh_daily_metrics(target)
+
+
+def update(spark: SparkSession, warehouse: str, upstream: str, start: date, end: date) -> None:
+    """Take in corrections, the feed and zone revisions, backfill some days, and refresh the aggregates."""
+    update_marts(Upstream(spark, upstream), Warehouse(spark, warehouse), start, end)
 
 
 def stream(spark: SparkSession, job: str, warehouse: str, source: str, every: str | None) -> DataFrame:
@@ -125,8 +145,8 @@ def query(spark: SparkSession, name: str, source: str) -> DataFrame:
     return QUERIES[name](spark, source)
 
 
-_BUILD_COMMANDS = (load, load_files, run, check, failures, build, freshness)
-_UPKEEP_COMMANDS = (backfill, merge, correct, revise_zones, refresh, stream, compact)
+_BUILD_COMMANDS = (load, load_files, run, run_channels, check, failures, build, freshness)
+_UPKEEP_COMMANDS = (backfill, merge, correct, revise_zones, refresh, update, stream, compact)
 
 # How each parameter of a command is given on the command line.
 _ARGUMENTS = {
@@ -139,6 +159,8 @@ _ARGUMENTS = {
     "keep_other_years": ("--keep-other-years", {"action": "store_true", "help": "replace only this year's records"}),
     "start_over": ("--start-over", {"action": "store_true", "help": "ignore what a stopped build has finished"}),
     "of": ("--of", {"required": True, "nargs": 3, "metavar": ("MODEL", "CHECK", "COLUMN")}),
+    "suite": ("--suite", {"choices": _SUITES, "default": "default", "help": "which declared checks to use"}),
+    "merged": ("--merged", {"nargs": "+", "default": (), "metavar": "SOURCE", "help": "the merged batches, in order"}),
     "at": ("--at", {"type": datetime.fromisoformat, "help": "the time of checking; default: now"}),
     "start": ("--start", {"required": True, "type": date.fromisoformat, "help": "the first day"}),
     "end": ("--end", {"required": True, "type": date.fromisoformat, "help": "the day after the last"}),

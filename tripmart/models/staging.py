@@ -107,6 +107,17 @@ def stage_trips(raw_trips: DataFrame, rules: TripRules = CURRENT_RULES) -> DataF
     return conform_trips(keep_first(valid, TRIP_KEY_BY_TIME, WINNER_ORDER)).selectExpr(*STAGED_TRIP_COLUMNS)
 
 
+def stage_ranked_trips(records: DataFrame) -> DataFrame:
+    """Like `stage_trips` for records from several sources: on equal fares the lowest `rank` wins.
+
+    Each trip also gets that `rank` and its number of `valid_rows`.
+    """
+    fare, *ties = WINNER_ORDER
+    trips = records.where(CURRENT_RULES.accepts()).groupBy(*TRIP_KEY_BY_TIME)
+    winners = trips.agg(F.min(F.struct(fare, "rank", *ties)).alias("winner"), F.count("*").alias("valid_rows"))
+    return conform_trips(winners.select(*TRIP_KEY, "winner.*", "valid_rows"))
+
+
 def conform_trips(raw_trips: DataFrame) -> DataFrame:
     """Give raw records the staged names and types and their duration. Other columns pass through."""
     return raw_trips.withColumnsRenamed(STAGED_NAMES).withColumns(_conversions())

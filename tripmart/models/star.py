@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import ColumnOrName, as_column, holds
 from tripmart.functions.times import calendar_day
 from tripmart.models.codes import AIRPORT_ZONES
-from tripmart.models.enriched import TRIP_ENDS, enrich_trips
-from tripmart.models.staging import stage_trips
+from tripmart.models.enriched import TRIP_ENDS, enrich_trips, with_derived_columns, with_zone_labels
+from tripmart.models.staging import stage_ranked_trips, stage_trips
 from tripmart.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME, ZONE_COLUMNS
 from tripmart.sources.tables import TableSpec
 
@@ -68,6 +68,12 @@ def fact_rows(raw_trips: DataFrame, zones: DataFrame) -> DataFrame:
     return trip_fact(enrich_trips(stage_trips(raw_trips), zones))
 
 
+def ranked_fact_rows(records: DataFrame, zones: DataFrame) -> DataFrame:
+    """Like `fact_rows` for the records that `stage_ranked_trips` takes, with its two further columns."""
+    trips = with_derived_columns(with_zone_labels(stage_ranked_trips(records), zones))
+    return trips.selectExpr(*FACT.columns, "rank", "valid_rows")
+
+
 def zone_dimension(staged_zones: DataFrame) -> DataFrame:
     """The zones as they are now, with a flag for airports that is never null."""
     return staged_zones.select(*ZONE_COLUMNS, holds(F.col("zone_name").isin(*AIRPORT_ZONES)).alias("is_airport"))

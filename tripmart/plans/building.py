@@ -1,4 +1,4 @@
-"""Building the models, with or without their checks as gates."""
+"""Building the models and running their checks."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import union_all
-from tripmart.plans.catalog import MODELS, MODELS_BY_NAME, Model
+from tripmart.plans.catalog import DEFAULT_CHECKS, MODELS, Model, Suite
 from tripmart.plans.loading import DEFAULT_YEAR, load_raw
-from tripmart.quality.checks import FAIL, PASS, run_checks
+from tripmart.quality.checks import FAIL, run_checks
 from tripmart.sources.raw import RAW_TRIPS, RAW_ZONES
 from tripmart.sources.schemas import BIGINT, TEXT
+from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import TableSpec, Warehouse
 from tripmart.sources.upstream import Upstream
 
@@ -22,8 +23,6 @@ log = logging.getLogger(__name__)
 # Sources and finished models by name.
 Frames = dict[str, DataFrame]
 
-SKIPPED = "skipped"
-
 _CHECK_ID = {"model_name": TEXT, "check_name": TEXT, "column_name": TEXT}
 CHECK_REPORT = TableSpec("quality/check_report", _CHECK_ID | {"failures": BIGINT, "status": TEXT})
 FAILURES = TableSpec("quality/check_failures", _CHECK_ID | {"failure": TEXT})
@@ -39,7 +38,7 @@ def landed_sources(warehouse: Warehouse) -> Frames:
     return {"raw_trips": warehouse.read(RAW_TRIPS), "raw_zones": warehouse.read(RAW_ZONES)}
 
 
-def build_model(warehouse: Warehouse, model: Model, frames: Frames) -> DataFrame:
+def build_model(warehouse: Warehouse, model: Model, frames: Frames, share_views: bool = False) -> DataFrame:
     """Write the model if it is a table, replacing earlier contents, and open it."""
     if model.table:
         log.info("Writing %s", model.name)
@@ -47,28 +46,35 @@ def build_model(warehouse: Warehouse, model: Model, frames: Frames) -> DataFrame
         for outdated in map(warehouse.table, model.state):
             if outdated.exists():
                 outdated.truncate()
-    return open_model(warehouse, model, frames)
+    return open_model(warehouse, model, frames, share_views)
+
 
+def open_model(warehouse: Warehouse, model: Model, frames: Frames, share_views: bool = False) -> DataFrame:
+    """The model as it stands. From now on SQL in this session can read it under its name.
 
-def open_model(warehouse: Warehouse, model: Model, frames: Frames) -> DataFrame:
-    """The model as it stands. From now on SQL in this session can read it under its name."""
+    With `share_views`, a costly view is backed by a scratch table that all of its readers share.
+    """
     rows = warehouse.read(model.table) if model.table else model.derive(frames)
+    if share_views and model.is_costly:
+        rows = materialize(rows, model.name)
     rows.createOrReplaceTempView(model.name)
     return rows
 
 
-def build_models(warehouse: Warehouse, sources: Frames, models: Sequence[Model] = MODELS) -> Frames:
+def build_models(
+    warehouse: Warehouse, sources: Frames, models: Sequence[Model] = MODELS, share_views: bool = False
+) -> Frames:
     """Build the models in order. Those that need a table read it as stored. No check runs."""
     frames = dict(sources)
     for model in models:
-        frames[model.name] = build_model(warehouse, model, frames)
+        frames[model.name] = build_model(warehouse, model, frames, share_views)
     return frames
 
 
-def open_models(warehouse: Warehouse, sources: Frames) -> Frames:
-    """Open all models of a warehouse that was built earlier."""
+def open_models(warehouse: Warehouse, sources: Frames, models: Sequence[Model] = MODELS) -> Frames:
+    """Open the models of a warehouse that was built earlier."""
     frames = dict(sources)
-    for model in MODELS:
+    for model in models:
         frames[model.name] = open_model(warehouse, model, frames)
     return frames
 
@@ -92,18 +98,20 @@ def _describe(model: Model, rows: DataFrame) -> DataFrame:
     )
 
 
-def check_models(warehouse: Warehouse, frames: Frames) -> DataFrame:
-    """Run every check of every model, whatever fails, and store and return the report."""
+def check_models(warehouse: Warehouse, frames: Frames, suite: Suite = DEFAULT_CHECKS) -> DataFrame:
+    """Run every check of a suite, whatever fails, and store and return the report."""
     reports = (
-        run_checks(frames[model.name], model.checks).withColumn("model_name", F.lit(model.name)) for model in MODELS
+        run_checks(frames[name], checks, frames).withColumn("model_name", F.lit(name)) for name, checks in suite.items()
     )
     return warehouse.publish(CHECK_REPORT, union_all(reports))
 
 
-def check_failures(frames: Frames, model_name: str, check_name: str, column_name: str) -> DataFrame:
+def check_failures(
+    frames: Frames, model_name: str, check_name: str, column_name: str, suite: Suite = DEFAULT_CHECKS
+) -> DataFrame:
     """The rows or values behind one line of the check report."""
-    checks = {(check.name, check.column_name): check for check in MODELS_BY_NAME[model_name].checks}
-    return checks[check_name, column_name].failing(frames[model_name])
+    checks = {(check.name, check.column_name): check for check in suite[model_name]}
+    return checks[check_name, column_name].failing(frames[model_name], frames)
 
 
 def store_failures(warehouse: Warehouse, frames: Frames, report: DataFrame) -> DataFrame:
@@ -124,32 +132,10 @@ def failing_checks(report: DataFrame) -> list[Row]:
     return report.where(F.col("status") == FAIL).select(*_CHECK_ID).collect()
 
 
-def build_with_gates(warehouse: Warehouse, sources: Frames) -> DataFrame:
-    """Build and check each model in turn, and skip all that depend on one with a failing check.
-
-    A model that fails stays built, so that it can be inspected. A skipped one keeps its old table.
-    """
-    trusted = dict(sources)
-    outcomes = []
-    for model in MODELS:
-        if not trusted.keys() >= set(model.needs):
-            log.warning("Skipping %s", model.name)
-            outcomes.append((model.name, SKIPPED, None, None))
-            continue
-        rows = build_model(warehouse, model, trusted)
-        report = run_checks(rows, model.checks)
-        row_count, failed = report.agg(F.max("row_count"), F.count_if(F.col("status") == FAIL)).first()
-        outcomes.append((model.name, FAIL if failed else PASS, row_count, failed))
-        if not failed:
-            trusted[model.name] = rows
-    schema = "model_name string, status string, row_count bigint, failed_checks int"
-    return warehouse.spark.createDataFrame(outcomes, schema)
-
-
 def load_and_build(upstream: Upstream, warehouse: Warehouse, year: int = DEFAULT_YEAR) -> DataFrame:
     """Land a year, build every model from the landed tables and return the report of the checks."""
     load_raw(upstream, warehouse, year)
-    report = check_models(warehouse, build_models(warehouse, landed_sources(warehouse)))
+    report = check_models(warehouse, build_models(warehouse, landed_sources(warehouse), share_views=True))
     for check in failing_checks(report):
         log.warning("%s fails the check %s on %s", *check)
     return report

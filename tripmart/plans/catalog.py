@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,9 @@ from tripmart.models.codes import BOROUGHS
 from tripmart.models.enriched import enrich_trips
 from tripmart.models.staging import stage_trips, stage_zones
 from tripmart.models.star import FACT, ZONE_DIMENSION, trip_fact, zone_dimension
-from tripmart.plans.corrections import CORRECTED_TRIPS
-from tripmart.plans.incremental import ZONE_DAYS
-from tripmart.quality.checks import AcceptedValues, Check, NonNegative, not_null, primary_key
+from tripmart.plans.corrections import CORRECTED_TRIPS, UNUSED_CORRECTIONS
+from tripmart.plans.refreshing import ZONE_DAYS
+from tripmart.quality.checks import AcceptedValues, Check, NonNegative, Relationship, not_null, primary_key
 from tripmart.sources.schemas import ROUTE
 from tripmart.sources.tables import TableSpec
 
@@ -24,6 +24,7 @@ class Model:
     """`transform` takes the frames that `needs` names. A model without a `table` is a view.
 
     `state` lists the tables that describe one build of the model, and that a rebuild empties.
+    A view that `is_costly` is computed only once by a build that reads it several times.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Model:
     checks: tuple[Check, ...]
     table: TableSpec | None = None
     state: tuple[TableSpec, ...] = ()
+    is_costly: bool = False
 
     def derive(self, frames: Mapping[str, DataFrame]) -> DataFrame:
         """The model's rows, not yet stored."""
@@ -47,6 +49,7 @@ MODELS = (
         needs=("raw_trips",),
         transform=stage_trips,
         checks=not_null("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "total_amount", *ROUTE),
+        is_costly=True,
     ),
     Model(
         "stg_zones",
@@ -84,7 +87,7 @@ MODELS = (
             NonNegative("amounts", ("total_amount", "fare_amount", "tip_amount")),
         ),
         table=FACT,
-        state=(CORRECTED_TRIPS, ZONE_DAYS),
+        state=(CORRECTED_TRIPS, UNUSED_CORRECTIONS, ZONE_DAYS),
     ),
     Model(
         "agg_daily_trip_metrics",
@@ -106,6 +109,18 @@ MODELS = (
 
 MODELS_BY_NAME = {model.name: model for model in MODELS}
 
+# The checks of some models, by the models' names.
+Suite = Mapping[str, Sequence[Check]]
+
+DEFAULT_CHECKS: Suite = {model.name: model.checks for model in MODELS}
+
+# Trips do use unlisted zones, so these would stop every build and are not among the default checks.
+ZONE_RELATIONSHIPS: Suite = {
+    "dim_zones": [Relationship("zone_id", "stg_zones", "zone_id")],
+    "fct_trips": [Relationship(column, "dim_zones", "zone_id") for column in ROUTE],
+    "agg_zone_performance": [Relationship("zone_id", "dim_zones", "zone_id")],
+}
+
 
 def models_for(*names: str) -> tuple[Model, ...]:
     """The named models and all that they need, in build order."""

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import first_label, holds
 from tripmart.functions.exact import cents_to_dollars
 from tripmart.functions.times import day_of
-from tripmart.models.enriched import tip_pct
+from tripmart.models.enriched import tip_pct, trip_id
 from tripmart.models.star import FACT
 from tripmart.operators.dedup import keep_last
 from tripmart.operators.joins import join_null_safe
-from tripmart.plans.incremental import mark_stale
+from tripmart.plans.refreshing import mark_stale
 from tripmart.sources.schemas import CORRECTION_COLUMNS, DATE, TEXT, TRIP_KEY_BY_TIME, as_struct
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import TableSpec, Warehouse
@@ -20,13 +20,17 @@ from tripmart.sources.tables import TableSpec, Warehouse
 AMEND = "amend"
 VOID = "void"
 
+# Why a correction is set aside. One without a trip waits for it.
+UNKNOWN_TYPE = "unknown_type"
+NO_TRIP = "no_trip"
+
 # The fact columns that an amendment can set, and the correction's column for each.
 AMENDED_BY = {"fare_amount": "fare_cents", "tip_amount": "tip_cents", "total_amount": "total_cents"}
 
 # As a struct with these fields, a later correction is greater than an earlier one.
 _CORRECTION_FIELDS = ("issued_at", "correction_id", "correction_type", *AMENDED_BY.values())
 
-# Each corrected trip as it was filed, with the correction that decides it.
+# Each corrected trip as it was filed, with the correction that decides it. A withdrawn trip has no fare.
 CORRECTED_TRIPS = TableSpec(
     "state/corrected_trips",
     FACT.columns | {"correction": as_struct({name: CORRECTION_COLUMNS[name] for name in _CORRECTION_FIELDS})},
@@ -54,15 +58,51 @@ def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     warehouse.table(CORRECTED_TRIPS).upsert(decided)
     _set_aside(warehouse, corrections, decided)
     mark_stale(warehouse, decided)
-    amounts = {name: F.coalesce(cents_to_dollars(f"correction.{cents}"), name) for name, cents in AMENDED_BY.items()}
-    amended = decided.where(F.col("correction.correction_type") == AMEND).withColumns(amounts)
-    fact.replace_keys(decided, amended.withColumn("tip_pct", tip_pct()))
+    fact.replace_keys(decided, as_corrected(decided))
 
 
 def corrected_fact(warehouse: Warehouse) -> DataFrame:
     """The stored fact with the `correction_id` of the amendment that each trip has had, if any."""
-    applied = warehouse.table(CORRECTED_TRIPS).read_or_empty().select("trip_id", "correction.correction_id")
-    return warehouse.read(FACT).join(applied, "trip_id", "left")
+    applied = warehouse.table(CORRECTED_TRIPS).read_or_empty()
+    return warehouse.table(FACT).read_labelled(applied.select("trip_id", "pickup_date", "correction.correction_id"))
+
+
+def as_corrected(trips: DataFrame) -> DataFrame:
+    """The fact rows for trips as filed, each with its `correction` or null."""
+    amounts = {name: F.coalesce(cents_to_dollars(f"correction.{cents}"), name) for name, cents in AMENDED_BY.items()}
+    remaining = trips.where(~holds(F.col("correction.correction_type") == VOID))
+    return remaining.withColumns(amounts).withColumn("tip_pct", tip_pct())
+
+
+def with_standing_corrections(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+    """Add each trip's latest `correction`, applied or waiting, and the `filed_fare` that it was applied to."""
+    applied = warehouse.table(CORRECTED_TRIPS).read_partitions_of(trips).select("trip_id", "correction", "fare_amount")
+    waiting = _waiting(warehouse).select("trip_id", F.struct(*_CORRECTION_FIELDS), F.lit(None))
+    latest = F.max("correction").alias("correction"), F.max("fare_amount").alias("filed_fare")
+    return trips.join(applied.union(waiting).groupBy("trip_id").agg(*latest), "trip_id", "left")
+
+
+def record_as_filed(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Keep these stored rows, each with its `correction`, as what later corrections apply to."""
+    if trips.isEmpty():
+        return
+    warehouse.table(CORRECTED_TRIPS).upsert(trips)
+    used = materialize(_waiting(warehouse).join(trips, "trip_id", "left_semi"), "used-corrections")
+    if not used.isEmpty():
+        warehouse.table(UNUSED_CORRECTIONS).replace_keys(used, used.limit(0))
+
+
+def withdraw_missing(warehouse: Warehouse, scope: Column, trips: DataFrame) -> None:
+    """Note which corrected trips in `scope` are no longer among `trips`, so that no amendment brings them back."""
+    corrected = warehouse.table(CORRECTED_TRIPS)
+    missing = corrected.read_or_empty().where(scope & F.isnotnull("fare_amount")).join(trips, "trip_id", "left_anti")
+    if not missing.isEmpty():
+        corrected.upsert(materialize(missing.withColumn("fare_amount", F.lit(None).cast("double")), "withdrawn"))
+
+
+def _waiting(warehouse: Warehouse) -> DataFrame:
+    unused = warehouse.table(UNUSED_CORRECTIONS).read_or_empty()
+    return unused.where(F.col("reason") == NO_TRIP).withColumn("trip_id", trip_id())
 
 
 def _decide(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
@@ -73,6 +113,7 @@ def _decide(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     day = day_of("pickup_datetime")
     dates = newest.withColumns({"pickup_date": day, "pickup_year": F.year(day), "pickup_month": F.month(day)})
     current, filed = (warehouse.table(spec).read_partitions_of(dates) for spec in (FACT, CORRECTED_TRIPS))
+    filed = filed.where(F.isnotnull("fare_amount"))
     named = join_null_safe(current.unionByName(filed, allowMissingColumns=True), newest, TRIP_KEY_BY_TIME)
     # A trip that was corrected before comes twice. The row with a correction has the filed amounts.
     as_filed = keep_last(named, FACT.key, ["correction"])
@@ -80,9 +121,8 @@ def _decide(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
 
 
 def _set_aside(warehouse: Warehouse, corrections: DataFrame, decided: DataFrame) -> None:
-    reason = first_label(
-        {"unknown_type": ~holds(F.col("correction_type").isin(AMEND, VOID)), "no_trip": F.isnull("trip_id")}
-    )
+    is_usable = holds(F.col("correction_type").isin(AMEND, VOID))
+    reason = first_label({UNKNOWN_TYPE: ~is_usable, NO_TRIP: F.isnull("trip_id")})
     received = corrections.withColumn("issued_month", F.trunc(day_of("issued_at"), "month"))
     matched = join_null_safe(received, decided.select(*TRIP_KEY_BY_TIME, "trip_id"), TRIP_KEY_BY_TIME, "left")
     unused = matched.withColumn("reason", reason).where(F.isnotnull("reason"))

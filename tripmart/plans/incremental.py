@@ -1,8 +1,8 @@
-"""Changing some days of the stored fact, and bringing the aggregates up to date afterwards."""
+"""Changing some days of the stored fact from raw records, without undoing its corrections."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,99 +10,71 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import first_label
 from tripmart.functions.times import calendar_day
-from tripmart.models.aggregates import (
-    DAILY_METRICS,
-    TOTALS,
-    ZONE_PERFORMANCE,
-    daily_metrics,
-    zone_performance_from_totals,
-    zone_totals,
-)
-from tripmart.models.star import FACT, fact_rows, in_date_range
-from tripmart.sources.schemas import DATE, INT, TEXT, ZONE_COLUMNS
+from tripmart.models.star import FACT, fact_rows, in_date_range, ranked_fact_rows
+from tripmart.operators.joins import union_all
+from tripmart.plans.corrections import as_corrected, record_as_filed, with_standing_corrections, withdraw_missing
+from tripmart.plans.refreshing import mark_stale
+from tripmart.sources.schemas import RAW_TRIP_COLUMNS
 from tripmart.sources.scratch import materialize
-from tripmart.sources.tables import TableSpec, Warehouse
+from tripmart.sources.tables import Warehouse
 
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 
-# The zone mart covers all time. These totals let it be refreshed from the changed days alone.
-ZONE_DAYS = TableSpec(
-    "state/zone_days",
-    {"pickup_date": DATE, "pickup_year": INT, **ZONE_COLUMNS, "dropoff_borough": TEXT, **TOTALS},
-    key=("pickup_date",),
-    partition_by=("pickup_year",),
-)
 
-# The days whose trips have changed since the daily table, or the zones' totals, were last refreshed.
-STALE_DAYS = TableSpec("state/stale_days", {"pickup_date": DATE})
-STALE_ZONE_DAYS = TableSpec("state/stale_zone_days", STALE_DAYS.columns)
+def backfill(
+    warehouse: Warehouse,
+    raw_trips: DataFrame,
+    zones: DataFrame,
+    start: date,
+    end: date,
+    merged: Sequence[DataFrame] = (),
+) -> None:
+    """Rebuild the fact's days from `start` up to but not including `end`, and correct them again.
 
-
-def mark_stale(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Note the days of these trips. Jobs do so before they touch the fact, so a stop can't lose a day."""
-    days = trips.select("pickup_date").distinct()
-    warehouse.table(STALE_DAYS).append(days)
-    if warehouse.table(ZONE_DAYS).is_complete():
-        warehouse.table(STALE_ZONE_DAYS).append(days)
-
-
-def backfill(warehouse: Warehouse, raw_trips: DataFrame, zones: DataFrame, start: date, end: date) -> None:
-    """Rebuild the fact's days from `start` up to but not including `end`.
-
-    All records of a trip share their pickup time, so only the raw records of these days are staged.
+    `merged` are the batches that were merged since the build, in that order; they count as they did
+    then. All records of a trip share their pickup time, so only the records of these days are staged.
     """
     fact = warehouse.table(FACT).required()
     offsets = warehouse.spark.range((end - start).days)
     mark_stale(warehouse, offsets.select(F.date_add(calendar_day(start), F.col("id").cast("int")).alias("pickup_date")))
-    # The raw layer is pruned by its day folders, an upstream table by its statistics on the pickup time.
-    raw_day = "pickup_day" if "pickup_day" in raw_trips.columns else "pickup_datetime"
-    fact.replace_where(in_date_range(start, end), fact_rows(raw_trips.where(in_date_range(start, end, raw_day)), zones))
+
+    def in_range(precedence: int, records: DataFrame) -> DataFrame:
+        # The raw layer is pruned by its day folders, an upstream table by its statistics on the pickup time.
+        day = "pickup_day" if "pickup_day" in records.columns else "pickup_datetime"
+        return records.where(in_date_range(start, end, day)).select(*RAW_TRIP_COLUMNS, F.lit(precedence).alias("rank"))
+
+    records = union_all(in_range(*source) for source in enumerate([raw_trips, *merged]))
+    filed = materialize(ranked_fact_rows(records, zones).select(*FACT.columns), "backfill")
+    trips = with_standing_corrections(warehouse, filed)
+    fact.replace_where(in_date_range(start, end), as_corrected(trips))
+    record_as_filed(warehouse, materialize(trips.where(F.isnotnull("correction")), "corrected-trips"))
+    withdraw_missing(warehouse, in_date_range(start, end), filed)
 
 
 def merge_trips(warehouse: Warehouse, raw_batch: DataFrame, zones: DataFrame) -> DataFrame:
-    """Merge raw records into the fact and return the rows that changed, with their `merge_action`.
+    """Merge raw records into the fact and return those that count from now on, with their `merge_action`.
 
-    A new trip is inserted, and a stored one is replaced only by a strictly lower fare. Only the days
-    of the batch are read, and only those with a change are rewritten.
+    A new trip is inserted, and a stored one is replaced only by a fare strictly below the one that it
+    was filed with. Either way its latest correction applies, also one that came before the trip did.
+    Only the days of the batch are read, and only those with a change are rewritten.
     """
     fact = warehouse.table(FACT).required()
     batch = materialize(fact_rows(raw_batch, zones), "batch")
     stored = fact.read_partitions_of(batch).select("trip_id", F.col("fare_amount").alias("stored_fare"))
-    action = first_label({INSERTED: F.isnull("stored_fare"), UPDATED: F.col("fare_amount") < F.col("stored_fare")})
-    changes = batch.join(stored, "trip_id", "left").withColumn("merge_action", action).drop("stored_fare")
-    changes = materialize(changes.where(F.isnotnull("merge_action")), "changes")
-    if not changes.isEmpty():
+    known_fare = F.when(F.isnull("correction"), F.col("stored_fare")).otherwise(F.col("filed_fare"))
+    action = first_label({INSERTED: known_fare.isNull(), UPDATED: F.col("fare_amount") < known_fare})
+    compared = with_standing_corrections(warehouse, batch).join(stored, "trip_id", "left")
+    changes = compared.withColumn("merge_action", action).where(F.isnotnull("merge_action"))
+    changes = materialize(changes.drop("stored_fare", "filed_fare"), "changes")
+    changed, corrected = changes.agg(F.count("*"), F.count("correction")).first()
+    if changed:
         mark_stale(warehouse, changes)
+    if corrected:
+        # The filed fares are recorded last, so a merge that stops in between finds the same changes again.
+        fact.replace_keys(changes, as_corrected(changes))
+        record_as_filed(warehouse, changes.where(F.isnotnull("correction")))
+    elif changed:
         fact.upsert(changes)
-    return changes
-
-
-def refresh_daily_metrics(warehouse: Warehouse) -> DataFrame:
-    """Recompute the stale days of the daily table and return those days. One left without trips is removed."""
-    return _refresh_days(warehouse, DAILY_METRICS, STALE_DAYS, daily_metrics)
-
-
-def refresh_zone_performance(warehouse: Warehouse) -> None:
-    """Rewrite the zone mart. Only the first call after a build reads the whole fact; later ones read the stale days."""
-    totals = warehouse.table(ZONE_DAYS)
-    if totals.read_or_empty().isEmpty():
-        totals.replace(_zone_days(warehouse.read(FACT)))
-    else:
-        _refresh_days(warehouse, ZONE_DAYS, STALE_ZONE_DAYS, _zone_days)
-    warehouse.table(ZONE_PERFORMANCE).replace(zone_performance_from_totals(totals.read()))
-
-
-def _zone_days(fact: DataFrame) -> DataFrame:
-    return zone_totals(fact, "pickup_date", "pickup_year")
-
-
-def _refresh_days(
-    warehouse: Warehouse, summary: TableSpec, stale: TableSpec, summarise: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    days = materialize(warehouse.table(stale).read_or_empty().distinct(), "days")
-    rows = materialize(summarise(warehouse.table(FACT).required().read_partitions_of(days)), "summary")
-    warehouse.table(summary).required().replace_keys(days.withColumn("pickup_year", F.year("pickup_date")), rows)
-    warehouse.table(stale).truncate()
-    return days
+    return changes.drop("correction")

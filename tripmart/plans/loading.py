@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import day_of
 from tripmart.operators.joins import union_all
-from tripmart.sources.raw import RAW_FILE_TRIPS, RAW_TRIPS, RAW_ZONES, REJECTED_LINES
+from tripmart.sources.messages import parse_messages
+from tripmart.sources.raw import RAW_FILE_TRIPS, RAW_TRIPS, RAW_ZONES, REJECTED_LINES, REJECTED_MESSAGES
 from tripmart.sources.schemas import DATE
 from tripmart.sources.scratch import materialize
-from tripmart.sources.tables import Warehouse
+from tripmart.sources.tables import Table, Warehouse
 from tripmart.sources.trip_files import file_headers, parse_lines
 from tripmart.sources.upstream import Upstream
 
@@ -35,7 +36,7 @@ def load_trips(
     """Land the records of one year's files. They replace the whole table, or only that year's records."""
     log.info("Loading the trips filed in %d into %s", year, warehouse.root)
     in_year = F.col("data_file_year") == year
-    records = _with_pickup_day(upstream.trips().where(in_year))
+    records = with_pickup_day(upstream.trips().where(in_year))
     if keep_other_years:
         warehouse.table(RAW_TRIPS).replace_where(in_year, records)
     else:
@@ -53,11 +54,25 @@ def load_trip_files(lines: DataFrame, warehouse: Warehouse) -> None:
 
     Lines that are stored already are skipped, so a load may be repeated or overlap an earlier one.
     """
+    warehouse.table(RAW_FILE_TRIPS).insert_missing(with_pickup_day(screen_lines(lines, warehouse)))
+
+
+def screen_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Quarantine the lines of trip files that can't be read, and return the records of the others."""
+    return _screen(parse_lines(lines, file_headers(lines)), "line", warehouse.table(REJECTED_LINES))
+
+
+def screen_messages(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Quarantine the JSON messages that can't be read, and return the records of the others, once each."""
+    parsed = parse_messages(messages.distinct()).withColumn("received_date", day_of("received_at"))
+    return _screen(parsed, "payload", warehouse.table(REJECTED_MESSAGES))
+
+
+def _screen(parsed: DataFrame, original: str, quarantine: Table) -> DataFrame:
     is_rejected = F.col("reason").isNotNull()
-    parsed = parse_lines(lines, file_headers(lines)).withColumn("line", F.when(is_rejected, F.col("line")))
-    parsed = materialize(parsed, "parsed-lines")
-    warehouse.table(RAW_FILE_TRIPS).insert_missing(_with_pickup_day(parsed.where(~is_rejected)))
-    warehouse.table(REJECTED_LINES).insert_missing(parsed.where(is_rejected))
+    parsed = materialize(parsed.withColumn(original, F.when(is_rejected, F.col(original))), "parsed")
+    quarantine.insert_missing(parsed.where(is_rejected))
+    return parsed.where(~is_rejected)
 
 
 def raw_inventory(warehouse: Warehouse) -> DataFrame:
@@ -68,5 +83,6 @@ def raw_inventory(warehouse: Warehouse) -> DataFrame:
     return union_all([trips, warehouse.read(RAW_ZONES).agg(F.lit("zones").alias("table_name"), no_day, rows)])
 
 
-def _with_pickup_day(records: DataFrame) -> DataFrame:
+def with_pickup_day(records: DataFrame) -> DataFrame:
+    """Add the column by which the raw layer is partitioned."""
     return records.withColumn("pickup_day", day_of("pickup_datetime"))

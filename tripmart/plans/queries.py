@@ -7,6 +7,7 @@ tried on real data without touching a real warehouse.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,25 @@ from tripmart.models.aggregates import DAILY_METRICS, ZONE_PERFORMANCE
 from tripmart.models.staging import stage_zones
 from tripmart.models.star import FACT, ZONE_DIMENSION
 from tripmart.models.zone_history import ZONE_HISTORY, zone_history
-from tripmart.plans import building, corrections, incremental, loading, zone_changes
-from tripmart.plans.catalog import MODELS, models_for
+from tripmart.plans import building, channels, corrections, incremental, loading, refreshing, zone_changes
+from tripmart.plans.catalog import MODELS, ZONE_RELATIONSHIPS, models_for
 from tripmart.plans.documenting import data_dictionary
+from tripmart.plans.gating import build_with_gates
+from tripmart.plans.updating import update_marts
 from tripmart.sources.raw import RAW_FILE_TRIPS, RAW_TRIPS, RAW_ZONES
-from tripmart.sources.tables import Warehouse
+from tripmart.sources.tables import Table, Warehouse
 from tripmart.sources.upstream import Upstream
 
 
 def _trial_build(spark: SparkSession, folder: str, *names: str) -> tuple[Warehouse, building.Frames]:
-    """Build the named models, or all, and what they need from upstream into a temporary warehouse."""
+    """Build the named models, or all, and what they need from upstream into a temporary warehouse.
+
+    The jobs that build all models go on to read the views too, so those share one staging of the trips.
+    """
     warehouse = Warehouse.temporary(spark)
     sources = building.upstream_sources(Upstream(spark, folder))
-    return warehouse, building.build_models(warehouse, sources, models_for(*names) if names else MODELS)
+    models = models_for(*names) if names else MODELS
+    return warehouse, building.build_models(warehouse, sources, models, share_views=not names)
 
 
 def _model(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,8 +43,9 @@ def _model(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return frames[name]
 
 
-def _with_merge_action(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    return stored.join(changes.select(key, "merge_action"), key, "left").fillna({"merge_action": incremental.UNCHANGED})
+def _with_merge_action(table: Table, changes: DataFrame) -> DataFrame:
+    labelled = table.read_labelled(changes.select(*table.spec.key, *table.spec.partition_by, "merge_action"))
+    return labelled.fillna({"merge_action": incremental.UNCHANGED})
 
 
 def ingest_trips_year(spark: SparkSession, folder: str, year: int = loading.DEFAULT_YEAR) -> DataFrame:
@@ -142,7 +150,19 @@ def check_non_negative_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_with_check_gates(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check together, skipping every model downstream of a failing check."""
-    return building.build_with_gates(Warehouse.temporary(spark), building.upstream_sources(Upstream(spark, folder)))
+    sources = building.upstream_sources(Upstream(spark, folder))
+    return build_with_gates(Warehouse.temporary(spark), sources).drop("orphan_rows")
+
+
+def build_with_declared_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Build with the rule that zone ids must exist, so that orphans stop the models downstream."""
+    sources = building.upstream_sources(Upstream(spark, folder))
+    return build_with_gates(Warehouse.temporary(spark), sources, ZONE_RELATIONSHIPS)
+
+
+def build_from_all_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Land records, files, feed and messages, build the marts with each trip once, and return the fact."""
+    return channels.land_and_build(Upstream(spark, folder), Warehouse.temporary(spark))["fct_trips"]
 
 
 def load_and_build_year(spark: SparkSession, folder: str, year: int = loading.DEFAULT_YEAR) -> DataFrame:
@@ -162,14 +182,14 @@ def fct_merge_late_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed into the stored fact and return the fact with what happened to each trip."""
     warehouse, frames = _trial_build(spark, folder, "fct_trips")
     changes = incremental.merge_trips(warehouse, Upstream(spark, folder).feed(), frames["stg_zones"])
-    return _with_merge_action(warehouse.read(FACT), changes, "trip_id")
+    return _with_merge_action(warehouse.table(FACT), changes)
 
 
 def daily_metrics_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed, recompute only the days that changed, and return the daily table with those marked."""
     warehouse, frames = _trial_build(spark, folder, "agg_daily_trip_metrics")
     incremental.merge_trips(warehouse, Upstream(spark, folder).feed(), frames["stg_zones"])
-    days = incremental.refresh_daily_metrics(warehouse).withColumn("refreshed", F.lit(True))
+    days = refreshing.refresh_daily_metrics(warehouse).withColumn("refreshed", F.lit(True))
     daily = warehouse.read(DAILY_METRICS).join(days, "pickup_date", "left")
     return daily.fillna({"refreshed": False}).orderBy("pickup_date")
 
@@ -177,9 +197,9 @@ def daily_metrics_incremental_refresh(spark: SparkSession, folder: str) -> DataF
 def zone_performance_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the feed and bring the all-time zone table up to date, reading only the days that changed."""
     warehouse, frames = _trial_build(spark, folder, "fct_trips")
-    incremental.refresh_zone_performance(warehouse)
+    refreshing.refresh_zone_performance(warehouse)
     incremental.merge_trips(warehouse, Upstream(spark, folder).feed(), frames["stg_zones"])
-    incremental.refresh_zone_performance(warehouse)
+    refreshing.refresh_zone_performance(warehouse)
     return warehouse.read(ZONE_PERFORMANCE).orderBy(F.desc("total_revenue"), "zone_id")
 
 
@@ -192,6 +212,15 @@ def fct_apply_corrections(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def update_all_marts(
+    spark: SparkSession, folder: str, start: date = date(2023, 12, 1), end: date = date(2023, 12, 18)
+) -> DataFrame:
+    """Take corrections, late trips, zone revisions and a backfill into the marts, and return the fact."""
+    warehouse, _ = _trial_build(spark, folder, *[model.name for model in MODELS if model.table])
+    update_marts(Upstream(spark, folder), warehouse, start, end)
+    return corrections.corrected_fact(warehouse)
+
+
 def corrections_cents_to_dollars(spark: SparkSession, folder: str) -> DataFrame:
     """The amounts of each correction in dollars, and its total in whole dollars too."""
     return Upstream(spark, folder).corrections().select(
@@ -205,7 +234,7 @@ def dim_zones_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the latest revisions to the stored dimension and return it with what happened to each zone."""
     warehouse, _ = _trial_build(spark, folder, "dim_zones")
     changes = zone_changes.revise_zones(warehouse, Upstream(spark, folder).zone_revisions())
-    return _with_merge_action(warehouse.read(ZONE_DIMENSION), changes, "zone_id")
+    return _with_merge_action(warehouse.table(ZONE_DIMENSION), changes)
 
 
 def fct_relabel_zones(spark: SparkSession, folder: str) -> DataFrame:

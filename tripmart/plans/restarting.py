@@ -53,15 +53,15 @@ def build_or_resume(warehouse: Warehouse, sources: Frames, start_over: bool = Fa
 def finished_tables(warehouse: Warehouse) -> DataFrame:
     """For each table of the finished build: the attempt that wrote it, its rows and its revenue."""
     attempts = _latest_build(warehouse).groupBy("model_name").agg(F.max("attempt").alias("built_in_attempt"))
-    return attempts.join(union_all(_totals(warehouse, model) for model in STORED_MODELS), "model_name")
+    totals = (table_totals(warehouse, m.table).withColumn("model_name", F.lit(m.name)) for m in STORED_MODELS)
+    return attempts.join(union_all(totals), "model_name")
 
 
-def _totals(warehouse: Warehouse, model: Model) -> DataFrame:
-    amounts = model.table.columns.keys() & {"total_amount", "total_revenue"}
+def table_totals(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """A stored table's `row_count` and its `revenue`, which is null if it has no amounts."""
+    amounts = spec.columns.keys() & {"total_amount", "total_revenue"}
     cents = F.coalesce(F.sum(hundredths(amounts.pop())), F.lit(0)) if amounts else F.lit(None)
-    return warehouse.read(model.table).agg(
-        F.lit(model.name).alias("model_name"), F.count("*").alias("row_count"), money_total(cents).alias("revenue")
-    )
+    return warehouse.read(spec).agg(F.count("*").alias("row_count"), money_total(cents).alias("revenue"))
 
 
 def _latest_build(warehouse: Warehouse) -> DataFrame:

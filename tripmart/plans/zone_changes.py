@@ -10,7 +10,8 @@ from tripmart.models.enriched import ZONE_LABELS, with_zone_labels
 from tripmart.models.star import FACT, ZONE_DIMENSION, zone_dimension
 from tripmart.models.zone_history import latest_revisions
 from tripmart.plans.corrections import CORRECTED_TRIPS
-from tripmart.plans.incremental import INSERTED, UPDATED, mark_stale
+from tripmart.plans.incremental import INSERTED, UPDATED
+from tripmart.plans.refreshing import mark_stale
 from tripmart.sources.scratch import materialize
 from tripmart.sources.tables import Warehouse
 

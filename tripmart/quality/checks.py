@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import any_of
+from tripmart.operators.joins import look_up
 
 PASS = "pass"
 FAIL = "fail"
@@ -27,6 +28,14 @@ class Check(ABC):
         """The columns that the rule is about."""
         return (self.column_name,)
 
+    def refers_to(self) -> tuple[str, ...]:
+        """The other models that the rule reads."""
+        return ()
+
+    def prepare(self, rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+        """The rows with whatever `is_suspect` needs to know of those models."""
+        return rows
+
     @abstractmethod
     def is_suspect(self) -> Column:
         """True for the rows that may break the rule."""
@@ -39,9 +48,9 @@ class Check(ABC):
         """How many failures it makes if this many suspect rows share their evidence."""
         return suspects
 
-    def failing(self, rows: DataFrame) -> DataFrame:
+    def failing(self, rows: DataFrame, models: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """One row per failure."""
-        return rows.where(self.is_suspect())
+        return self.prepare(rows, models or {}).where(self.is_suspect()).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -68,6 +77,29 @@ class NonNegative(Check):
         return any_of(F.col(name) < 0 for name in self.amounts)
 
 
+@dataclass(frozen=True)
+class Relationship(Check):
+    """Every value occurs in the column `key` of another `model`. Nulls pass; each orphan row is a failure."""
+
+    name = "relationships"
+    model: str
+    key: str
+
+    def refers_to(self) -> tuple[str, ...]:
+        return (self.model,)
+
+    def prepare(self, rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+        keys = models[self.model].select(self.key).distinct()
+        return look_up(rows, self.column_name, keys, self.key, {self.key: self._match})
+
+    def is_suspect(self) -> Column:
+        return F.isnotnull(self.column_name) & F.isnull(self._match)
+
+    @property
+    def _match(self) -> str:
+        return f"_{self.column_name}_in_{self.model}_{self.key}"
+
+
 @dataclass(frozen=True)
 class ValueCheck(Check):
     """A rule that fails once for each value that more than `rows_allowed` suspect rows have."""
@@ -80,8 +112,8 @@ class ValueCheck(Check):
     def failures(self, suspects: Column) -> Column:
         return (suspects > self.rows_allowed).cast("bigint")
 
-    def failing(self, rows: DataFrame) -> DataFrame:
-        counts = super().failing(rows).groupBy(self.column_name).agg(F.count("*").alias("row_count"))
+    def failing(self, rows: DataFrame, models: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        counts = super().failing(rows, models).groupBy(self.column_name).agg(F.count("*").alias("row_count"))
         return counts.where(F.col("row_count") > self.rows_allowed)
 
 
@@ -132,8 +164,10 @@ def count_suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     )
 
 
-def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def run_checks(rows: DataFrame, checks: Sequence[Check], models: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row per check with its number of failures and its status, and the table's `row_count`."""
+    for check in checks:
+        rows = check.prepare(rows, models or {})
 
     def total(position: int, amount: Column) -> Column:
         return F.coalesce(F.sum(F.when(F.col("check") == position, amount)), F.lit(0))

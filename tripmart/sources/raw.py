@@ -1,6 +1,14 @@
 """The raw layer: upstream data as it was landed."""
 
-from tripmart.sources.schemas import BIGINT, DATE, FILE_LINE_COLUMNS, RAW_TRIP_COLUMNS, TEXT, ZONE_COLUMNS
+from tripmart.sources.schemas import (
+    BIGINT,
+    DATE,
+    FILE_LINE_COLUMNS,
+    MESSAGE_COLUMNS,
+    RAW_TRIP_COLUMNS,
+    TEXT,
+    ZONE_COLUMNS,
+)
 from tripmart.sources.tables import TableSpec
 
 # Late records put two file years into one pickup day. With a folder for each, either can be replaced alone.
@@ -18,3 +26,10 @@ RAW_FILE_TRIPS = TableSpec(
 )
 
 REJECTED_LINES = TableSpec("quarantine/file_lines", FILE_LINE_COLUMNS | {"reason": TEXT}, key=("file_name", "line_no"))
+
+REJECTED_MESSAGES = TableSpec(
+    "quarantine/messages",
+    MESSAGE_COLUMNS | {"reason": TEXT, "received_date": DATE},
+    key=("message_id",),
+    partition_by=("received_date",),
+)
