@@ -1,18 +1,22 @@
 """Streaming results depend neither on the order of deliveries nor on stops."""
 
 import random
+import re
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, data_files, rows, run_sql
+from tests.made_up import NOON, frame, record
 from tripmart.definitions import definition
 from tripmart.models.layers import Layers
 from tripmart.models.star import ZONE_DIMENSION
 from tripmart.session import session_settings
 from tripmart.sources.upstream import Upstream
+from tripmart.streaming.ingest import LIVE_TRIPS
 from tripmart.streaming.jobs import STREAM_JOBS, create_job
 from tripmart.streaming.runner import replay, start
 
@@ -61,3 +65,35 @@ def test_small_state_does_not_get_a_store_per_shuffle_partition(spark, warehouse
         replay(create_job("silences", warehouse), Upstream(spark, awkward).feed(), batches=1)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
     assert len(list(Path(warehouse.root, "checkpoints/silences/state/0").glob("[0-9]*"))) == 4
+
+
+def deliver(job, trips: dict[int, dict]) -> None:
+    deliveries = [trip | {"feed_id": number, "received_at": trip["dropoff_datetime"]} for number, trip in trips.items()]
+    job.store(job.transform(frame(job.warehouse.spark, "trip_feed", deliveries)))
+
+
+def test_trip_files_are_rewritten_only_where_a_stored_trip_loses(warehouse):
+    job, table = create_job("trips", warehouse), warehouse.table(LIVE_TRIPS)
+    first, second = record(), record(NOON + timedelta(days=1))
+    deliver(job, {1: first, 2: second})
+    files = data_files(table.path)
+    deliver(job, {1: first, 3: second | {"fare_amount": 11}})
+    assert data_files(table.path) == files
+    deliver(job, {4: record(minutes=5)})
+    assert data_files(table.path) > files
+    files = data_files(table.path)
+    deliver(job, {5: record(minutes=6), 6: second | {"fare_amount": 9}})
+    assert {path.parent.name for path in files - data_files(table.path)} == {"pickup_date=2023-03-16"}
+    assert rows(job.result(), "fare_amount") == [(9,), (10,), (10,), (10,)]
+
+
+@pytest.mark.parametrize("name", ["daily-metrics", "demand", "spells", "quality", "reversals"])
+def test_a_batch_reads_stored_rows_only_for_its_own_hours(spark, warehouse, awkward, written_plans, name):
+    warehouse.table(ZONE_DIMENSION).replace(Layers(spark, awkward).zones())
+    job = create_job(name, warehouse)
+    deliver(job, {hour: record(NOON.replace(hour=hour)) for hour in range(20)})
+    written_plans.clear()
+    deliver(job, {50: record(minutes=5), 51: record(total_amount=-12)})
+    row_tables = "stg_trips|_pickups|judged_deliveries|payments"
+    scans = re.findall(rf"FileScan .*(?:{row_tables})/.*PushedFilters: \[(.*?)\], Read", "\n".join(written_plans))
+    assert scans and all("EqualTo(hour,466356)" in filters for filters in scans)

@@ -58,6 +58,11 @@ def period_start(moment: ColumnOrName, length: int) -> Column:
     return from_micros(floor_to(micros(moment), length))
 
 
+def hour_number(moment: ColumnOrName) -> Column:
+    """A running number for the clock hour that holds a time."""
+    return int_div(floor_to(micros(moment), HOUR), HOUR)
+
+
 def day_of(moment: ColumnOrName) -> Column:
     """The calendar day of a time."""
     return as_column(moment).cast("date")

@@ -70,6 +70,12 @@ TOTALS: Columns = {
     "rated_trips": BIGINT,
 }
 
+DAILY_TOTALS: Columns = TOTALS | dict.fromkeys(
+    ("total_passengers", "tip_cents", "credit_card_trips", "cash_trips"), BIGINT
+)
+
+PICKUP_DAY: Columns = {"pickup_date": DATE, "pickup_year": INT, "pickup_month": INT}
+
 # A speed like 10/3 has no finite decimal form, so its fraction is kept to twelve places and rounded up.
 # A mean that lies exactly on a half then still goes up, as it has to.
 _SPEED_STEPS = 10**12
@@ -80,22 +86,31 @@ def daily_metrics(fact: DataFrame) -> DataFrame:
 
     `avg_fare_per_trip` is what a passenger paid in all, so it is the mean of `total_amount`.
     """
+    return _daily_measures(daily_totals(fact))
+
+
+def daily_totals(fact: DataFrame, *other_keys: str) -> DataFrame:
+    """The `DAILY_TOTALS` of each pickup day, or of the parts into which `other_keys` divide it."""
     payment = F.col("payment_type_name")
-    return (
-        fact.groupBy("pickup_date", "pickup_year", "pickup_month")
-        .agg(
-            *_totals_of_trips(),
-            F.sum("passenger_count").alias("total_passengers"),
-            (F.sum(hundredths("tip_amount")) / 100).alias("total_tips"),
-            F.count_if(payment == PAYMENT_TYPES[CARD]).alias("credit_card_trips"),
-            F.count_if(payment == PAYMENT_TYPES[CASH]).alias("cash_trips"),
-        )
-        .withColumns(_measures())
-        .withColumnRenamed("avg_revenue_per_trip", "avg_fare_per_trip")
-        .selectExpr(*DAILY_METRICS.columns)
+    return fact.groupBy(*PICKUP_DAY, *other_keys).agg(
+        *_totals_of_trips(),
+        F.sum("passenger_count").alias("total_passengers"),
+        F.sum(hundredths("tip_amount")).alias("tip_cents"),
+        F.count_if(payment == PAYMENT_TYPES[CARD]).alias("credit_card_trips"),
+        F.count_if(payment == PAYMENT_TYPES[CASH]).alias("cash_trips"),
     )
 
 
+def daily_metrics_from_totals(totals: DataFrame) -> DataFrame:
+    """The daily mart from the `daily_totals` of all parts of some days."""
+    return _daily_measures(totals.groupBy(*PICKUP_DAY).agg(*[F.sum(name).alias(name) for name in DAILY_TOTALS]))
+
+
+def _daily_measures(totals: DataFrame) -> DataFrame:
+    measured = totals.withColumns({**_measures(), "total_tips": F.col("tip_cents") / 100})
+    return measured.withColumnRenamed("avg_revenue_per_trip", "avg_fare_per_trip").selectExpr(*DAILY_METRICS.columns)
+
+
 def zone_performance(fact: DataFrame) -> DataFrame:
     """Revenue, efficiency, tips and the most frequent destination borough of each pickup zone."""
     return zone_performance_from_totals(zone_totals(fact))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.exact import floor_to
-from tripmart.functions.times import DAY, MINUTE, day_of, elapsed, from_micros, micros
+from tripmart.functions.times import DAY, MINUTE, day_of, elapsed, from_micros, hour_number, micros
 from tripmart.models.staging import CURRENT_RULES
 from tripmart.operators.timeline import merge_spans
 from tripmart.sources.schemas import BIGINT, DATE, TEXT, TIME, TRIP_FIELDS, TRIP_KEY_BY_TIME
+from tripmart.sources.scratch import cached
 from tripmart.sources.tables import TableSpec
 from tripmart.streaming.runner import StreamJob
 
@@ -23,50 +25,61 @@ MAX_DELAY = DAY
 
 SPELL_GAP = 10 * MINUTE
 
-_PICKUP_COLUMNS = {name: TRIP_FIELDS[name] for name in TRIP_KEY_BY_TIME} | {"pickup_date": DATE}
+_HOUR = {"hour": BIGINT, "pickup_date": DATE}
+
+_PICKUPS = TableSpec(
+    "state/demand_pickups",
+    {name: TRIP_FIELDS[name] for name in TRIP_KEY_BY_TIME} | _HOUR,
+    key=TRIP_KEY_BY_TIME,
+    partition_by=("pickup_date",),
+    slice_by="hour",
+)
 
 
 class _PickupSummary(StreamJob):
-    """Remembers the keys of timely trips, so resends count once, and summarises each day that a batch touches."""
+    """Remembers the keys of timely trips, so resends count once, and summarises each hour that a batch touches."""
 
     pickups: ClassVar[TableSpec]
     summary: ClassVar[TableSpec]
 
     @abstractmethod
     def summarise(self, pickups: DataFrame) -> DataFrame:
-        """The rows of `summary` for whole days of distinct trips."""
+        """The rows of `summary` for whole hours of distinct trips. They replace all rows of those hours."""
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         is_timely = elapsed("pickup_datetime", "received_at").between(0, MAX_DELAY)
         timely = deliveries.where(CURRENT_RULES.accepts() & is_timely)
-        return timely.withColumn("pickup_date", day_of("pickup_datetime")).select(*_PICKUP_COLUMNS)
+        placed = timely.withColumns({"hour": hour_number("pickup_datetime"), "pickup_date": day_of("pickup_datetime")})
+        return placed.select(*self.pickups.columns)
 
     def store(self, batch: DataFrame) -> None:
         pickups = self.warehouse.table(self.pickups)
         pickups.insert_missing(batch.distinct())
-        self.warehouse.table(self.summary).replace_partitions(self.summarise(pickups.read_partitions_of(batch)))
+        with cached(self.summarise(pickups.read_slices_of(batch))) as hours:
+            self.warehouse.table(self.summary).upsert(hours)
 
 
 class DemandWindows(_PickupSummary):
     """Counts each zone's pickups over the last hour, every fifteen minutes."""
 
     name = "demand"
-    pickups = TableSpec("state/demand_pickups", _PICKUP_COLUMNS, TRIP_KEY_BY_TIME, partition_by=("pickup_date",))
+    pickups = _PICKUPS
     summary = TableSpec(
         "live/zone_demand",
-        {ZONE: TEXT, "window_start": TIME, "window_end": TIME, "trips": BIGINT, "pickup_date": DATE},
+        {ZONE: TEXT, "window_start": TIME, "window_end": TIME, "trips": BIGINT, **_HOUR},
+        key=("hour",),
         partition_by=("pickup_date",),
     )
 
     def summarise(self, pickups: DataFrame) -> DataFrame:
         return (
-            pickups.groupBy(ZONE, "pickup_date", F.window("pickup_datetime", "60 minutes", "15 minutes"))
+            pickups.groupBy(ZONE, *_HOUR, F.window("pickup_datetime", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("trips"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
 
     def result(self) -> DataFrame:
-        """The windows, with the two parts of those that span midnight added up."""
+        """The windows, with the parts of those that span two hours added up."""
         parts = self.warehouse.table(self.summary).read_or_empty()
         return parts.groupBy(ZONE, "window_start", "window_end").agg(F.sum("trips").alias("trips"))
 
@@ -75,23 +88,24 @@ class BusySpells(_PickupSummary):
     """Finds runs of pickups in one zone with at most ten minutes between them. A late trip may unite two."""
 
     name = "spells"
-    pickups = TableSpec("state/spell_pickups", _PICKUP_COLUMNS, TRIP_KEY_BY_TIME, partition_by=("pickup_date",))
+    pickups = replace(_PICKUPS, location="state/spell_pickups")
     summary = TableSpec(
         "live/busy_spells",
-        {ZONE: TEXT, "first": BIGINT, "last": BIGINT, "events": BIGINT, "pickup_date": DATE},
+        {ZONE: TEXT, "first": BIGINT, "last": BIGINT, "events": BIGINT, **_HOUR},
+        key=("hour",),
         partition_by=("pickup_date",),
     )
 
     def summarise(self, pickups: DataFrame) -> DataFrame:
-        # A slot as long as the gap can't hold a break, so even the busiest zone has only 144 rows a day to sort.
+        # A slot as long as the gap can't hold a break, so even the busiest zone has only six rows an hour to sort.
         moment = micros("pickup_datetime")
-        slots = pickups.groupBy("pickup_date", ZONE, floor_to(moment, SPELL_GAP).alias("slot")).agg(
+        slots = pickups.groupBy(*_HOUR, ZONE, floor_to(moment, SPELL_GAP).alias("slot")).agg(
             F.min(moment).alias("first"), F.max(moment).alias("last"), F.count("*").alias("events")
         )
-        return merge_spans(slots, ["pickup_date", ZONE], SPELL_GAP)
+        return merge_spans(slots, [*_HOUR, ZONE], SPELL_GAP)
 
     def result(self) -> DataFrame:
-        """The spells, including those still open, joined up across midnight."""
+        """The spells, including those still open, joined up across hours."""
         spells = merge_spans(self.warehouse.table(self.summary).read_or_empty(), [ZONE], SPELL_GAP)
         return spells.select(
             ZONE,

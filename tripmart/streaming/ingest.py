@@ -7,15 +7,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import day_of
-from tripmart.models.aggregates import DAILY_METRICS, daily_metrics
+from tripmart.functions.times import day_of, hour_number
+from tripmart.models.aggregates import DAILY_METRICS, DAILY_TOTALS, PICKUP_DAY, daily_metrics_from_totals, daily_totals
 from tripmart.models.enriched import with_derived_columns, with_zone_labels
 from tripmart.models.staging import CURRENT_RULES, STAGED_TRIP_COLUMNS, STAGED_WINNER_ORDER, conform_trips
 from tripmart.models.star import FACT
 from tripmart.operators.dedup import keep_first
+from tripmart.operators.joins import join_null_safe
 from tripmart.sources.messages import parse_messages
+from tripmart.sources.raw import REJECTED_MESSAGES
 from tripmart.sources.schemas import BIGINT, DATE, MESSAGE_COLUMNS, TEXT, TIME, TRIP_FIELDS, TRIP_KEY_BY_TIME
-from tripmart.sources.scratch import cached
+from tripmart.sources.scratch import cached, materialize
 from tripmart.sources.tables import TableSpec
 from tripmart.streaming.runner import StreamJob
 
@@ -26,10 +28,6 @@ LOADED_MESSAGES = TableSpec(
     partition_by=("received_date",),
 )
 
-REJECTED_MESSAGES = replace(
-    LOADED_MESSAGES, location="quarantine/messages", columns=MESSAGE_COLUMNS | {"reason": TEXT, "received_date": DATE}
-)
-
 _LABELLED_COLUMNS = (
     "trip_id",
     "pickup_datetime",
@@ -54,7 +52,15 @@ LABELLED_DELIVERIES = TableSpec(
 )
 
 LIVE_TRIPS = TableSpec(
-    "live/stg_trips", STAGED_TRIP_COLUMNS | {"pickup_date": DATE}, key=TRIP_KEY_BY_TIME, partition_by=("pickup_date",)
+    "live/stg_trips",
+    STAGED_TRIP_COLUMNS | {"hour": BIGINT, "pickup_date": DATE},
+    key=TRIP_KEY_BY_TIME,
+    partition_by=("pickup_date",),
+    slice_by="hour",
+)
+
+HOURLY_TOTALS = TableSpec(
+    "state/hourly_totals", {"hour": BIGINT, **PICKUP_DAY, **DAILY_TOTALS}, key=("hour",), partition_by=("pickup_year",)
 )
 
 LIVE_DAILY_METRICS = replace(DAILY_METRICS, location="live/agg_daily_trip_metrics")
@@ -108,29 +114,44 @@ class TripStaging(StreamJob):
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         valid = conform_trips(deliveries.where(CURRENT_RULES.accepts()))
-        return valid.withColumn("pickup_date", day_of("pickup_datetime")).selectExpr(*LIVE_TRIPS.columns)
+        placed = valid.withColumns({"hour": hour_number("pickup_datetime"), "pickup_date": day_of("pickup_datetime")})
+        return placed.selectExpr(*LIVE_TRIPS.columns)
 
     def store(self, batch: DataFrame) -> None:
-        trips = self.warehouse.table(LIVE_TRIPS)
-        contenders = trips.read_partitions_of(batch).union(batch)
-        trips.replace_partitions(keep_first(contenders, LIVE_TRIPS.key, STAGED_WINNER_ORDER))
+        """Compare with the stored trips of the batch's hours. Only a day on which one of them loses is rewritten."""
+        trips, record = self.warehouse.table(LIVE_TRIPS), F.struct(*STAGED_WINNER_ORDER)
+        best = keep_first(batch, LIVE_TRIPS.key, STAGED_WINNER_ORDER)
+        if not trips.is_complete():
+            trips.replace(best)
+            return
+        stored = trips.read_slices_of(batch).select(*LIVE_TRIPS.key, record.alias("stored"))
+        compared = join_null_safe(best, stored, LIVE_TRIPS.key, "left").withColumn("displaces", F.isnotnull("stored"))
+        changes = materialize(compared.where(~F.col("displaces") | (record < F.col("stored"))).drop("stored"), "trips")
+        days = changes.groupBy("pickup_date").agg(F.bool_or("displaces")).collect()
+        for displacing, write in ((True, trips.upsert), (False, trips.append)):
+            if chosen := ",".join(f"DATE '{day}'" for day, displaces in days if displaces == displacing):
+                write(changes.where(f"pickup_date IN ({chosen})"))
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(LIVE_TRIPS).read_or_empty().drop("pickup_date")
+        return self.warehouse.table(LIVE_TRIPS).read_or_empty().selectExpr(*STAGED_TRIP_COLUMNS)
 
 
 class DailyMetrics(TripStaging):
-    """Stages trips and then recomputes the days of the batch, so a cheaper copy takes back what a dearer one added.
+    """Stages trips, totals the hours of the batch anew, and adds up their days from the stored hours.
 
-    It writes the table of `TripStaging` too, so a warehouse runs only one of the two jobs.
+    So a cheaper copy takes back what a dearer one added. The job writes the table of `TripStaging`
+    too, so a warehouse runs only one of the two.
     """
 
     name = "daily-metrics"
 
     def store(self, batch: DataFrame) -> None:
         super().store(batch)
-        trips = self.warehouse.table(LIVE_TRIPS).read_partitions_of(batch)
-        with cached(daily_metrics(with_derived_columns(trips))) as days:
+        trips, totals = self.warehouse.table(LIVE_TRIPS).read_slices_of(batch), self.warehouse.table(HOURLY_TOTALS)
+        hours = materialize(daily_totals(with_derived_columns(trips), "hour"), "hours")
+        totals.upsert(hours)
+        of_their_days = totals.read_partitions_of(hours).join(hours, "pickup_date", "left_semi")
+        with cached(daily_metrics_from_totals(of_their_days)) as days:
             self.warehouse.table(LIVE_DAILY_METRICS).upsert(days)
 
     def result(self) -> DataFrame:

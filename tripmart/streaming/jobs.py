@@ -28,6 +28,7 @@ APPENDED_TABLES = (
     ingest.LOADED_MESSAGES,
     ingest.REJECTED_MESSAGES,
     ingest.LABELLED_DELIVERIES,
+    ingest.LIVE_TRIPS,
     demand.DemandWindows.pickups,
     demand.BusySpells.pickups,
     monitors.JUDGED_DELIVERIES,

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import any_of, holds
-from tripmart.functions.times import DAY, HOUR, day_of, elapsed, period_start
+from tripmart.functions.times import DAY, HOUR, day_of, elapsed, hour_number, period_start
 from tripmart.models.staging import CURRENT_RULES
-from tripmart.operators.joins import join_null_safe, look_up
+from tripmart.operators.joins import look_up
 from tripmart.quality.checks import PASS
 from tripmart.quality.freshness import freshness_status
 from tripmart.sources.schemas import BIGINT, BOOLEAN, DATE, DECIMAL, ROUTE, TEXT, TIME, TRIP_FIELDS, TRIP_KEY_BY_TIME
@@ -24,12 +24,14 @@ REVERSAL_REACH_DAYS = 2
 
 _FLAWS = ("invalid", "late", "future", "unknown_zone")
 _BY_ARRIVAL = ("received_date",)
+_PLACE = {"hour": BIGINT, "received_date": DATE}
 
 JUDGED_DELIVERIES = TableSpec(
     "state/judged_deliveries",
-    {"feed_id": BIGINT, "vendor_id": TEXT, "hour_start": TIME, **dict.fromkeys(_FLAWS, BOOLEAN), "received_date": DATE},
+    {"feed_id": BIGINT, "vendor_id": TEXT, "hour_start": TIME, **dict.fromkeys(_FLAWS, BOOLEAN), **_PLACE},
     key=("feed_id",),
     partition_by=_BY_ARRIVAL,
+    slice_by="hour",
 )
 
 HOURLY_QUALITY = TableSpec(
@@ -37,6 +39,7 @@ HOURLY_QUALITY = TableSpec(
     {"vendor_id": TEXT, "hour_start": TIME, "deliveries": BIGINT}
     | {f"{flaw}_rows": BIGINT for flaw in _FLAWS}
     | {"alert": BOOLEAN, "received_date": DATE},
+    key=("vendor_id", "hour_start"),
     partition_by=_BY_ARRIVAL,
 )
 
@@ -47,13 +50,14 @@ VENDOR_ACTIVITY = TableSpec(
     partition_by=_BY_ARRIVAL,
 )
 
+# Here the hour is that of the pickup, which a reversal shares with its charges.
 PAYMENTS = TableSpec(
     "state/payments",
-    {"feed_id": BIGINT, "received_at": TIME, "total_amount": DECIMAL, "received_date": DATE}
+    {"feed_id": BIGINT, "received_at": TIME, "total_amount": DECIMAL, **_PLACE}
     | {name: TRIP_FIELDS[name] for name in TRIP_KEY_BY_TIME},
     key=("feed_id",),
     partition_by=_BY_ARRIVAL,
-    cluster_by=("total_amount",),
+    slice_by="hour",
 )
 
 REVERSAL_PAIRS = TableSpec(
@@ -78,6 +82,7 @@ class QualityMonitor(StreamJob):
         return deliveries.withColumns(
             {
                 "hour_start": period_start("received_at", HOUR),
+                "hour": hour_number("received_at"),
                 "received_date": day_of("received_at"),
                 "invalid": CURRENT_RULES.rejects(),
                 "late": holds(delay > LATE_AFTER),
@@ -90,12 +95,13 @@ class QualityMonitor(StreamJob):
         judged = self.warehouse.table(JUDGED_DELIVERIES)
         judged.insert_missing(batch.distinct())
         hours = (
-            judged.read_partitions_of(batch)
+            judged.read_slices_of(batch)
             .groupBy("received_date", "vendor_id", "hour_start")
             .agg(F.count("*").alias("deliveries"), *[F.count_if(flaw).alias(f"{flaw}_rows") for flaw in _FLAWS])
             .withColumn("alert", F.col("invalid_rows") * ALERT_ABOVE_ONE_IN > F.col("deliveries"))
         )
-        self.warehouse.table(HOURLY_QUALITY).replace_partitions(hours)
+        with cached(hours):
+            self.warehouse.table(HOURLY_QUALITY).upsert(hours)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(HOURLY_QUALITY).read_or_empty().drop("received_date")
@@ -142,13 +148,19 @@ class ReversalMonitor(StreamJob):
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         payments = deliveries.where(F.col("total_amount") != 0)
-        return payments.withColumn("received_date", day_of("received_at")).select(*PAYMENTS.columns)
+        placed = payments.withColumns({"hour": hour_number("pickup_datetime"), "received_date": day_of("received_at")})
+        return placed.select(*PAYMENTS.columns)
 
     def store(self, batch: DataFrame) -> None:
         payments, batch = self.warehouse.table(PAYMENTS), batch.distinct()
         payments.insert_missing(batch)
-        nearby = payments.read_partitions_of(_on_nearby_days(batch.select("received_date").distinct()))
-        with cached(_pairs(batch, nearby).union(_pairs(nearby, batch)).distinct()) as pairs:
+
+        def stored_near(side: Column) -> DataFrame:
+            return payments.read_slices_of(_on_nearby_days(batch.where(side).select(*_PLACE).distinct()))
+
+        is_reversal = F.col("total_amount") < 0
+        found = reversal_pairs(batch, stored_near(is_reversal)).union(reversal_pairs(stored_near(~is_reversal), batch))
+        with cached(found.distinct()) as pairs:
             self.warehouse.table(REVERSAL_PAIRS).insert_missing(pairs)
 
     def result(self) -> DataFrame:
@@ -180,12 +192,26 @@ def _side(payments: DataFrame, side: str, amount: Column) -> DataFrame:
     )
 
 
-def _pairs(with_reversals: DataFrame, with_charges: DataFrame) -> DataFrame:
-    """The day of arrival is part of the join key, so a much repeated trip meets only its neighbours in time."""
-    charges = _side(with_charges, "charge", F.col("total_amount"))
-    reversals = _on_nearby_days(_reversals(with_reversals))
+def reversal_pairs(with_reversals: DataFrame, with_charges: DataFrame) -> DataFrame:
+    """Pair the reversals among some payments with the charges among others.
+
+    The day of arrival is part of the join key, so a much repeated trip meets only its neighbours in time.
+    Only charges that have a reversal go on. They are salted by their id and each reversal visits the salts
+    in use, so the pairs of one hot trip are made by all tasks, even if its rows are too few to look skewed.
+    """
+    tasks = int(with_charges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    match = F.struct(*TRIP_KEY_BY_TIME, "amount", "received_date").alias("match")
+    reversals = _on_nearby_days(_reversals(with_reversals)).select(match, "reversal_id", "reversal_received_at")
+    charges = (
+        _side(with_charges, "charge", F.col("total_amount"))
+        .select(match, "charge_id", "charge_received_at", "received_date")
+        .join(reversals.select("match").distinct(), "match", "left_semi")
+        .withColumn("salt", F.pmod(F.hash("charge_id"), F.lit(tasks)))
+    )
+    visits = reversals.join(charges.select("match", "salt").distinct(), "match")
     return (
-        join_null_safe(charges, reversals, [*TRIP_KEY_BY_TIME, "amount", "received_date"])
+        charges.repartition(tasks, "match", "salt")
+        .join(visits.repartition(tasks, "match", "salt"), ["match", "salt"])
         .where(F.abs(elapsed("reversal_received_at", "charge_received_at")) <= REVERSAL_REACH_DAYS * DAY)
         .select(*REVERSAL_PAIRS.columns)
     )
