@@ -40,14 +40,13 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats 50 bytes of an earlier one, where, and a digest of what is left."""
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of what is left."""
     return remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        "removed",
     )
 
 
