@@ -72,8 +72,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     It is the one with the lowest `doc_id`. Null ids come last, and hashes of the rows settle ties.
     """
     _, groups = _group(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("identity") == F.col("minimum")).select("identity")
-    candidates = docs.select(_identity(), F.struct("*").alias("row")).join(keepers, "identity", "left_semi")
+    # As a struct the key would be cast for the join, and the window would then shuffle the texts once more.
+    keepers = groups.where(F.col("identity") == F.col("minimum")).select(F.col("identity").cast("string"))
+    keyed = docs.select(_identity().cast("string"), F.struct("*").alias("row"))
+    candidates = keyed.join(keepers, "identity", "left_semi")
     turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string"))))
     return candidates.withColumn("turn", turn).where("turn = 1").select("row.*")
 
