@@ -48,6 +48,7 @@ def test_encoding_by_word_equals_encoding_whole_texts(vocabulary):
 def test_words_that_share_a_slot_or_were_forgotten_keep_their_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "_SLOT_BITS", 3)
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 5000)
+    monkeypatch.setattr(tokenizing, "_WORDS_PER_LOOKUP", 100)
     encoder, wanted = TextEncoder(tokenizer_file(BYTE_VOCABULARY)), library_ids(tokenizer_file(BYTE_VOCABULARY))
     for _, text in odd_documents():
         assert encoded(encoder, [text]) == [wanted(text)]

@@ -24,7 +24,8 @@ ID_TYPE = np.dtype("<u4")
 MEMORY_BYTES = 80 << 20
 
 _SLOT_BITS = 23
-_WORDS_AT_ONCE = 256
+_WORDS_PER_LOOKUP = 400_000
+_WORDS_PER_CALL = 256
 
 # A word ends before a space or line feed that follows a visible character, and before these marks after a letter.
 _BLANKS = " \n"
@@ -94,11 +95,15 @@ class TextEncoder:
         is_cut[1:-1] = _word_ends(content)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        if self._memory is None or self._memory.is_full():
-            self._memory = _WordMemory(self._encode_words)
-        encoded, word_offsets = flat_bytes(self._memory.ids_of(content, cuts))
+        stretches = (cuts[first : first + _WORDS_PER_LOOKUP + 1] for first in range(0, len(cuts), _WORDS_PER_LOOKUP))
+        encoded, word_offsets = flat_bytes(pa.concat_arrays([self._look_up(content, some) for some in stretches]))
         return encoded.view(ID_TYPE), word_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
+    def _look_up(self, content: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        if self._memory is None or self._memory.is_full():
+            self._memory = _WordMemory()
+        return self._memory.ids_of(content[cuts[0] : cuts[-1]], cuts - cuts[0], self._encode_words)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """The library is much faster on one long text than on many short ones, so a token keeps the words apart."""
         joined = b"".join([word + _SEPARATOR.encode() for word in words.to_numpy(zero_copy_only=False)])
@@ -111,22 +116,21 @@ class TextEncoder:
 class _WordMemory:
     """The ids of words seen before. A hash leads to one remembered word, which counts only if it is equal."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
-        self._encode = encode
+    def __init__(self) -> None:
         self._entry_at = np.zeros(1 << _SLOT_BITS, np.int32)
         self._words = self._ids = pa.array([b""], pa.large_binary())
 
     def is_full(self) -> bool:
         return self._words.nbytes + self._ids.nbytes > MEMORY_BYTES
 
-    def ids_of(self, content: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    def ids_of(self, content: np.ndarray, cuts: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         words, slots = as_binary(content, cuts), _slots(content, cuts)
         entries = self._entry_at[slots]
         missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
         new = words.take(missed).dictionary_encode()
         self._entry_at[slots[missed]] = entries[missed] = len(self._words) + new.indices.to_numpy()
-        some = (new.dictionary.slice(first, _WORDS_AT_ONCE) for first in range(0, len(new.dictionary), _WORDS_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode, some)])
+        some = (new.dictionary.slice(first, _WORDS_PER_CALL) for first in range(0, len(new.dictionary), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(encode, some)])
         self._words = pa.concat_arrays([self._words, new.dictionary])
         return self._ids.take(entries)
 

@@ -65,7 +65,7 @@ def add_columns(rows: DataFrame, compute: Callable[..., Arrays], schema: str, *i
 def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Arrays], schema: str) -> DataFrame:
     """Replace the rows of each value of `key` by what `compute` makes of them. The caller bounds the groups."""
     fields, layout = _prepare(rows, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: pa.table(dict(compute(group)), schema=layout), fields)
+    return rows.groupBy(key).applyInArrow(lambda group: _finish(compute(group), layout), fields)
 
 
 def map_group_pairs(
@@ -78,7 +78,7 @@ def map_group_pairs(
     """Like `map_groups` for two frames. A side that lacks a key is passed as an empty table."""
     fields, layout = _prepare(left, schema)
     pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys))
-    return pairs.applyInArrow(lambda first, second: pa.table(dict(compute(first, second)), schema=layout), fields)
+    return pairs.applyInArrow(lambda first, second: _finish(compute(first, second), layout), fields)
 
 
 def count_blocks(docs: DataFrame, block_bytes: int) -> int:
@@ -97,6 +97,12 @@ def in_document_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def _finish(result: Arrays, layout: pa.Schema) -> pa.Table:
+    # Arrow would keep a group's working memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    return pa.table(dict(result), schema=layout)
+
+
 def _prepare(rows: DataFrame, schema: StructType | str) -> tuple[StructType, pa.Schema]:
     prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
