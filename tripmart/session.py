@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
 LOCAL_DISK_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK",
+    # Listing a local folder takes less time than starting a task for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 
 

@@ -104,7 +104,8 @@ class Table:
         """
         stored, partition = self.read(), self.spec.partition_by
         parts = [f"concat('{name}=', coalesce(string({name}), '{NULL_PARTITION}'))" for name in partition]
-        is_named = F.concat_ws("/", *map(F.expr, parts)).isin(self._folders_of(labels))
+        folders = ", ".join(map(repr, self._folders_of(labels)))
+        is_named = F.expr(f"concat_ws('/', array({', '.join(parts)})) IN ({folders})" if folders else "false")
         labelled = stored.where(is_named).join(labels.drop(*partition), list(self.spec.key), "left")
         return labelled.unionByName(stored.where(~is_named), allowMissingColumns=True)
 
