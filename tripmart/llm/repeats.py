@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 <<
 
     A null text has no bytes and stays null. Texts of any length are searched whole. Repeats within a
     document, or between rows with one id, stay. A null id counts as the highest. An empty table gives
-    no rows. A task needs about 40 times `block_bytes`, or 40 times the longest text, of memory.
+    no rows. A task's memory follows `block_bytes` and the longest text.
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
@@ -151,7 +151,7 @@ class _Search:
         route = pd.Index(flat_values(routes["seeds"])[0]).get_indexer(seeds)
         routed = route >= 0
         starts, windows, shards = starts[routed], windows[routed], flat_values(routes["shards"])[0][route[routed]]
-        heads = np.flatnonzero(changes(shards) | (starts != np.roll(starts + windows, 1)))
+        heads = np.flatnonzero(changes(shards) | (starts != np.roll(starts + windows, 1)) | np.isin(starts, offsets))
         first, later = _split_off_copies(excerpts(starts[heads], np.add.reduceat(windows, heads), shards[heads]))
 
         is_hot = first["shard"].to_numpy() == _BY_WINDOW
