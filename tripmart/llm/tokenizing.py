@@ -129,8 +129,9 @@ class _WordMemory:
         missed = np.flatnonzero(pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False))
         new = words.take(missed).dictionary_encode()
         self._entry_at[slots[missed]] = entries[missed] = len(self._words) + new.indices.to_numpy()
-        some = (new.dictionary.slice(first, _WORDS_PER_CALL) for first in range(0, len(new.dictionary), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(encode, some)])
+        firsts = range(0, len(new.dictionary), _WORDS_PER_CALL)
+        encoded = [encode(new.dictionary.slice(first, _WORDS_PER_CALL)) for first in firsts]
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         self._words = pa.concat_arrays([self._words, new.dictionary])
         return self._ids.take(entries)
 
