@@ -16,7 +16,7 @@ from tripmart.operators.dedup import keep_first
 from tripmart.operators.joins import join_null_safe
 from tripmart.sources.messages import parse_messages
 from tripmart.sources.raw import REJECTED_MESSAGES
-from tripmart.sources.schemas import BIGINT, DATE, MESSAGE_COLUMNS, TEXT, TIME, TRIP_FIELDS, TRIP_KEY_BY_TIME
+from tripmart.sources.schemas import BIGINT, DATE, MESSAGE_COLUMNS, TIME, TRIP_FIELDS, TRIP_KEY_BY_TIME
 from tripmart.sources.scratch import cached, materialize
 from tripmart.sources.tables import TableSpec
 from tripmart.streaming.runner import StreamJob
