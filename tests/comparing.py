@@ -36,8 +36,8 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def data_files(folder: str) -> set[Path]:
-    """The Parquet files under a folder. Spark never reuses a name, so equal sets mean that nothing was written."""
-    files = set(Path(folder).rglob("part-*.parquet"))
+    """The Parquet files that readers of a folder see. No name is reused, so equal sets mean nothing was written."""
+    files = {path for path in Path(folder).rglob("part-*.parquet") if "_standby" not in path.parts}
     assert files
     return files
 

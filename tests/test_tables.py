@@ -117,11 +117,35 @@ def test_compaction_keeps_to_its_allowance_and_can_be_stopped(table, notes, monk
         table.append(notes((number, MONDAY, "d")))
     before, size = rows(table.read()), sum(path.stat().st_size for path in data_files(f"{table.path}/day={MONDAY}"))
     assert compact(table, size // 5).isEmpty()
-    with failing_writes(monkeypatch):
-        compact(table)
     assert rows(compact(table, size // 2 + 1), "day", "files", "bytes") == [(MONDAY, 5, size)]
     assert len(data_files(f"{table.path}/day={MONDAY}")) <= 2 and rows(table.read()) == before
 
+    table.append(notes((8, MONDAY, "d")))
+    before = rows(table.read())
+    with failing_writes(monkeypatch):
+        compact(table)
+    assert rows(table.read()) == before and compact(table).isEmpty()
+    assert len(data_files(f"{table.path}/day={MONDAY}")) == 1 and rows(table.read()) == before
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.upsert])
+def test_a_compaction_that_dies_while_days_are_swapped_loses_and_doubles_no_row(table, notes, monkeypatch, write):
+    def empty_a_day_and_die(*_, **__):
+        notes().drop("day").write.mode("overwrite").parquet(f"{table.path}/day={MONDAY}")
+        raise OSError("planted")
+
+    table.append(notes((4, MONDAY, "d"), (5, None, "e")))
+    before = rows(table.read())
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="planted"):
+        patched.setattr(Table, "_save", empty_a_day_and_die)
+        compact(table)
+    assert rows(table.read()) == before
+    assert rows(table.read_partitions_of(notes(STORED[0])), "id") == [(1,), (4,)]
+
+    write(table, notes((6, MONDAY, "f")))
+    as_plain_parquet = table.spark.read.schema(as_struct(SPEC.columns)).parquet(table.path)
+    assert rows(table.read()) == rows(as_plain_parquet, *SPEC.columns) == [*before, (6, MONDAY, "f")]
+
 
 def test_slices_are_read_alone_and_null_is_one_of_them(warehouse, notes):
     table = warehouse.table(replace(SPEC, cluster_by=(), slice_by="id"))

@@ -17,8 +17,9 @@ def compact(table: Table, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Rewrite the partitions that have more files than their size needs at `target_bytes` a file.
 
     Those partitions are returned, with the `files` and `bytes` that they had. The rows stay the same,
-    and the old files stay until all new ones are written. Nothing else may write to the table meanwhile.
+    also if the job is stopped; the next write then completes it. Nothing else may write to the table meanwhile.
     """
+    table.finish_file_merge()
     partition, size = table.spec.partition_by, F.col("file_size")
     whole = Window.partitionBy(*partition)
     groups = (

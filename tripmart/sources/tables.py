@@ -13,6 +13,7 @@ from tripmart.session import session_settings
 from tripmart.sources.files import any_path_matches, path_exists
 from tripmart.sources.schemas import Columns, as_struct
 from tripmart.sources.scratch import scratch_folder
+from tripmart.sources.standby import Standby
 from tripmart.sources.versions import Version
 
 # Spark's folder name for the partition of null values.
@@ -71,7 +72,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows. A half-written table is an error, never a short result."""
-        return self._conform(self._scan(self.required().path))
+        standby = self.required()._standby()
+        stored = self._conform(self._scan(standby.path))
+        if not standby.is_active():
+            return stored
+        copied = self._conform(standby.rows())
+        return stored.where(~self._in_folders(self._folders_of(copied))).union(copied)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none before the first write."""
@@ -102,11 +108,8 @@ class Table:
 
         `labels` has the partition columns too, and only the partitions that it names are joined.
         """
-        stored, partition = self.read(), self.spec.partition_by
-        parts = [f"concat('{name}=', coalesce(string({name}), '{NULL_PARTITION}'))" for name in partition]
-        folders = ", ".join(map(repr, self._folders_of(labels)))
-        is_named = F.expr(f"concat_ws('/', array({', '.join(parts)})) IN ({folders})" if folders else "false")
-        labelled = stored.where(is_named).join(labels.drop(*partition), list(self.spec.key), "left")
+        stored, is_named = self.read(), self._in_folders(self._folders_of(labels))
+        labelled = stored.where(is_named).join(labels.drop(*self.spec.partition_by), list(self.spec.key), "left")
         return labelled.unionByName(stored.where(~is_named), allowMissingColumns=True)
 
     def files(self) -> DataFrame:
@@ -115,12 +118,24 @@ class Table:
         return stored.select(*self.spec.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
 
     def merge_files(self, groups: DataFrame) -> None:
-        """Rewrite some partitions. `groups` lists all their `files`, and those with one `file_group` become one."""
+        """Rewrite some partitions. `groups` lists all their `files`, and those with one `file_group` become one.
+
+        Readers get these rows from a standby copy meanwhile, so a stop at any moment loses and doubles
+        none. Call `finish_file_merge` before listing the files.
+        """
         if folders := self._folders_of(groups):
             stored = self._scan(self._pattern(folders)).select("*", "_metadata.file_path")
-            grouped = stored.join(groups.select("file_path", "file_group"), "file_path")
-            merged = self._conform(grouped.repartition(*self.spec.partition_by, "file_group"))
-            self._save(self._sorted(merged), self.path, "overwrite", partitions="dynamic")
+            standby = self._standby()
+            standby.activate(stored.join(groups.select("file_path", "file_group"), "file_path").drop("file_path"))
+            self.finish_file_merge()
+            standby.clear()
+
+    def finish_file_merge(self) -> None:
+        """Complete a merge of files that has begun, if there is one. Every write in place does this first."""
+        if (standby := self._standby()).is_active():
+            merged = self._conform(standby.rows().repartition(*self.spec.partition_by, "file_group"))
+            self._save(self._sorted(merged), standby.path, "overwrite", partitions="dynamic")
+            standby.retire()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Until they are completely written, readers get the old ones."""
@@ -135,6 +150,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
         if self.is_complete():
+            self.finish_file_merge()
             self._save(self._arrange(rows), self.path, "append")
         else:
             self.replace(rows)
@@ -146,6 +162,7 @@ class Table:
         from this table, and a task that is run again still finds the old files.
         """
         if self.spec.partition_by and self.is_complete():
+            self.finish_file_merge()
             self._save(self._arrange(rows), self.path, "overwrite", partitions="dynamic")
         else:
             self.replace(rows)
@@ -196,7 +213,18 @@ class Table:
         partition = self.spec.partition_by
         return rows.select(*partition).distinct().exceptAll(others.select(*partition).distinct())
 
+    def _standby(self) -> Standby:
+        return Standby(self.spark, self.path)
+
+    def _in_folders(self, folders: list[str]) -> Column:
+        """A condition on the partition columns alone, so that Spark opens no file of another folder."""
+        parts = [f"concat('{name}=', coalesce(string({name}), '{NULL_PARTITION}'))" for name in self.spec.partition_by]
+        listed = ", ".join(map(repr, folders))
+        return F.expr(f"concat_ws('/', array({', '.join(parts)})) IN ({listed})" if folders else "false")
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
+        if self._standby().is_active():
+            return self.read().where(self._in_folders(folders))
         pattern = self._pattern(folders)
         if not (folders and any_path_matches(self.spark, pattern)):
             return self._no_rows()
