@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.comparing import on_folders, rows
 from tests.llm.made_up import ODD_TEXTS, frame, odd_documents, prose, stored, with_clashes
-from tripmart.llm import merge_dropout
+from tripmart.llm import merge_dropout, sentence_pieces
 from tripmart.llm.arrays import GOLDEN, as_lists, mix
 from tripmart.llm.queries import PIECE_MODEL, dropout_segmentations
 from tripmart.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
@@ -59,6 +59,14 @@ def test_the_matrix_and_the_heap_follow_a_plain_agenda(codec, library, monkeypat
     assert encoded(codec, texts, dropout, 7).to_pylist() == wanted
 
 
+@pytest.mark.parametrize("stretch", [1, 50])
+def test_the_ids_do_not_depend_on_where_stretches_end(codec, monkeypatch, stretch):
+    texts = [*ODD_TEXTS[1:-1], "=" * 9000, "", prose(2, 80)]
+    at_once = encoded(codec, texts, 0.1, 7)
+    monkeypatch.setattr(sentence_pieces, "_STRETCH", stretch)
+    assert encoded(codec, texts, 0.1, 7).equals(at_once)
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(texts=st.lists(st.text() | st.text("the ▁\n"), max_size=4), dropout=st.floats(0, 1))
 def test_any_text_comes_back(codec, texts, dropout):

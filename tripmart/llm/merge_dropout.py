@@ -22,6 +22,7 @@ ABSORBED = -2
 # Runs of up to these lengths work off their agendas side by side, as the rows of a matrix.
 _WIDTHS = (1, 3, 5, 8, 12, 20, 64)
 _NEVER = np.iinfo(np.int32).max
+_PAIRS_PER_PROBE = 4096
 
 
 class MergeTable:
@@ -45,6 +46,14 @@ class MergeTable:
         """The piece that one pair makes."""
         return self._by_key.get(int(left) << 32 | int(right), NO_PIECE)
 
+    def next_break(self, symbols: np.ndarray, start: int) -> int:
+        """The first place from `start` (at least 1) on that no piece can reach across, or else the end."""
+        for first in range(start, len(symbols), _PAIRS_PER_PROBE):
+            probed = symbols[first - 1 : first + _PAIRS_PER_PROBE]
+            if not (joinable := self.look_up(probed[:-1], probed[1:])[1]).all():
+                return first + int(joinable.argmin())
+        return len(symbols)
+
 
 class Agenda:
     """Merges a sequence of character `symbols` in place. `keys` has a 64-bit key for each place."""
@@ -95,18 +104,27 @@ class Agenda:
                 cells[first + to_cell[inner]] = self._table.ranks[offers]
 
     def _work_off_alone(self, start: int, end: int) -> None:
-        """A heap keeps a very long run from costing the square of its length."""
+        """A heap keeps a very long run from costing the square of its length.
+
+        Skips are drawn only when one is needed, and then for all the offers made since, in one call.
+        """
         ranks, offers, symbols = self._table.ranks, self._offers, self._symbols
         first_offers = offers[start : end - 1]
         agenda = sorted(zip(ranks[first_offers].tolist(), range(start, end), first_offers.tolist()))
-        while agenda:
+        undrawn, skipped = set(range(start, end - 1)), np.zeros(end - start, bool)
+        while agenda and agenda[0][0] < _NEVER:
             _, left, piece = heapq.heappop(agenda)
-            is_current = piece != NO_PIECE and symbols[left] != ABSORBED and offers[left] == piece
-            if is_current and not self._is_skipped(np.array([left]))[0]:
+            if offers[left] != piece or symbols[left] == ABSORBED:
+                continue
+            if left in undrawn:
+                places, undrawn = np.fromiter(undrawn, np.int64), set()
+                skipped[places - start] = self._is_skipped(places)
+            if not skipped[left - start]:
                 for first, second in self._merge(left):
                     if first >= 0 and second >= 0:
                         offers[first] = piece = self._table.piece_of(symbols[first], symbols[second])
                         heapq.heappush(agenda, (int(ranks[piece]), int(first), piece))
+                        undrawn.add(int(first))
 
     def _is_skipped(self, left: np.ndarray) -> np.ndarray:
         return mix(self._keys[left] + self._offers[left].astype(np.uint64)) >> 32 < self._skip_below

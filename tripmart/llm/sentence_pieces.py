@@ -21,6 +21,9 @@ SPACE_MARK = "▁"
 # A model that normalises text, or doesn't merge by score, encodes this differently than the agenda does.
 _PROBE = " Unbelievably,  the ﬁrst 12 naïve\ttokenizers\nreinterpreted it… "
 
+# About this many characters are on the agenda at a time.
+_STRETCH = 1 << 19
+
 
 def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """Add or replace `ids`, a segmentation of the whole `text` by a BPE model with byte fallback.
@@ -82,9 +85,12 @@ class PieceCodec:
         """The ids of all texts and their offsets. As in SentencePiece, a text gets a leading space."""
         characters, offsets = code_points([f" {text}" if text else "" for text in texts])
         first_keys = text_keys.astype(np.uint64) - offsets[:-1].astype(np.uint64)
-        keys = (np.repeat(first_keys, np.diff(offsets)) + np.arange(len(characters), dtype=np.uint64)) * GOLDEN
-        symbols = self._character_ids[characters]
-        Agenda(self._merges, symbols, keys, dropout).work_off(offsets)
+        symbols, end = self._character_ids[characters], 0
+        while (start := end) < len(symbols):
+            end = self._merges.next_break(symbols, start + _STRETCH)
+            inside = offsets.clip(start, end)
+            keys = (np.repeat(first_keys, np.diff(inside)) + np.arange(start, end, dtype=np.uint64)) * GOLDEN
+            Agenda(self._merges, symbols[start:end], keys, dropout).work_off(inside - start)
 
         places = np.flatnonzero(symbols != ABSORBED)
         symbols = symbols[places]
