@@ -8,7 +8,8 @@ import pytest
 
 from tests.comparing import on_folders
 from tests.llm.made_up import ODD_TEXTS, frame, prose, stored, with_clashes
-from tripmart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, Ngrams
+from tripmart.llm import kneser_ney
+from tripmart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, Ngrams, cross_entropies
 from tripmart.llm.languages import learn_languages
 from tripmart.llm.queries import language_predictions
 
@@ -47,15 +48,17 @@ def textbook_entropy(training, text, order):
 
 
 @pytest.mark.parametrize("order", [1, 3, 5])
-def test_cross_entropy_is_that_of_the_textbook_formula(order):
+@pytest.mark.parametrize("stretch", [1, 3, 8, 1000])
+def test_cross_entropy_is_that_of_the_textbook_formula(monkeypatch, order, stretch):
+    monkeypatch.setattr(kneser_ney, "_STRETCH", stretch)
     training, texts = ["the cat sat on the mat", "that hat is the cats", "a"], ["the hat", "zebra ж", "a", ""]
-    entropies = CharacterModel.fit(Ngrams.of(training, order)).cross_entropy(Ngrams.of(texts, order))
+    entropies = cross_entropies(texts, [CharacterModel.fit(Ngrams.of(training, order))], order).ravel()
     assert entropies == pytest.approx([textbook_entropy(training, text, order) for text in texts], rel=1e-5)
 
 
 def test_case_digits_and_punctuation_make_no_difference():
     model = CharacterModel.fit(Ngrams.of([prose(1, 200)], 5))
-    assert len(set(model.cross_entropy(Ngrams.of(["aner thin", " ANER, 42\nThin!!"], 5)))) == 1
+    assert len(set(cross_entropies(["aner thin", " ANER, 42\nThin!!"], [model], 5).ravel())) == 1
 
 
 def test_odd_texts_are_judged_and_unknown_languages_rejected(spark):

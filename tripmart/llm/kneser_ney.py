@@ -19,6 +19,9 @@ ALPHABET_SIZE = 4096
 
 _SPACE = ord(" ")
 
+# Texts are scored this many characters at a time.
+_STRETCH = 1 << 21
+
 
 class Level(NamedTuple):
     """The distinct n-grams of one length, as sorted hashes.
@@ -42,14 +45,16 @@ class Ngrams:
     """
 
     levels: list[Level]
-    offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: Sequence[str], order: int) -> Ngrams:
-        characters, offsets = _fold(texts)
+        return cls.of_folded(*_fold(texts), order)
+
+    @classmethod
+    def of_folded(cls, characters: np.ndarray, offsets: np.ndarray, order: int) -> Ngrams:
         # Spaces before each text give its first characters a context.
         padded = np.insert(characters, np.repeat(offsets[:-1], order - 1), _SPACE)
-        starts = np.arange(len(characters)) + np.repeat(np.arange(len(texts)) * (order - 1), np.diff(offsets))
+        starts = np.arange(len(characters)) + np.repeat(np.arange(len(offsets) - 1) * (order - 1), np.diff(offsets))
         levels = []
         for length in range(order, 0, -1):
             context = np.full(len(starts), length, np.uint64)
@@ -62,7 +67,7 @@ class Ngrams:
             context_of, contexts = pd.factorize(context[example], sort=True)
             levels.insert(0, Level(grams, gram_of, contexts, context_of))
             starts = starts[example]
-        return cls(levels, offsets)
+        return cls(levels)
 
 
 class CharacterModel(NamedTuple):
@@ -101,10 +106,24 @@ class CharacterModel(NamedTuple):
                 shorter = probability[level.gram_of]
         return probability
 
-    def cross_entropy(self, ngrams: Ngrams) -> np.ndarray:
-        """Each text's bits per character."""
-        bits = -np.log2(self.probabilities(ngrams))
-        return np.add.reduceat(bits[ngrams.levels[-1].gram_of], ngrams.offsets[:-1]) / np.diff(ngrams.offsets)
+    def bits(self, ngrams: Ngrams) -> np.ndarray:
+        """The surprise at each character."""
+        return (-np.log2(self.probabilities(ngrams)))[ngrams.levels[-1].gram_of]
+
+
+def cross_entropies(texts: Sequence[str], models: Sequence[CharacterModel], order: int) -> np.ndarray:
+    """Each whole text's bits per character under each model. The n-grams of only one stretch are held at a time."""
+    characters, offsets = _fold(texts)
+    totals = np.zeros((len(texts), len(models)))
+    for first in range(0, len(characters), _STRETCH):
+        # The characters before `first` only give it its context.
+        start, end = max(0, first - order + 1), min(first + _STRETCH, len(characters))
+        ngrams = Ngrams.of_folded(characters[start:end], np.unique(offsets.clip(start, end)) - start, order)
+        counted = offsets.clip(first, end)
+        present = np.flatnonzero(np.diff(counted))
+        for column, model in enumerate(models):
+            totals[present, column] += np.add.reduceat(model.bits(ngrams), counted[present] - start)
+    return totals / np.diff(offsets)[:, None]
 
 
 def _sorted_table(keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import as_lists, offsets_of, python_texts
 from tripmart.llm.expressions import array_literal
-from tripmart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, Ngrams
+from tripmart.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, Ngrams, cross_entropies
 from tripmart.llm.workers import Arrays, add_columns, map_groups
 from tripmart.operators.parallelism import spread
 
@@ -61,7 +61,7 @@ class LanguageIdentifier:
             judged = np.array([len(names) > 1 and any(map(str.isalpha, text)) for text in texts], bool)
             best, bits, score = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
             if judged.any():
-                entropies = _cross_entropies(texts, models.value, order)[judged]
+                entropies = cross_entropies(texts, models.value, order)[judged]
                 best[judged], bits[judged] = entropies.argmin(axis=1), entropies.min(axis=1)
                 allowance = NOISE_BITS / np.sqrt([len(text) + 1 for text in texts])
                 headroom = (limit[best] + allowance - bits) / (limit[best] + allowance - typical[best])
@@ -131,7 +131,7 @@ def _calibrate(
     count = len(models.value)
 
     def measure(texts: pa.Array) -> Arrays:
-        entropies = _cross_entropies(python_texts(texts), models.value, order)
+        entropies = cross_entropies(python_texts(texts), models.value, order)
         return {"entropies": as_lists(entropies.ravel(), np.arange(len(texts) + 1) * count)}
 
     quantiles = (
@@ -150,8 +150,3 @@ def _calibrate(
         halfway_to_noise = (typical[model] + math.log2(ALPHABET_SIZE)) / 2
         limit[model] = max(min(foreign_low, halfway_to_noise), own_high + 0.01)
     return typical, limit
-
-
-def _cross_entropies(texts: list[str], models: list[CharacterModel], order: int) -> np.ndarray:
-    ngrams = Ngrams.of(texts, order)
-    return np.column_stack([model.cross_entropy(ngrams) for model in models])
