@@ -1,14 +1,21 @@
 """Quotes lead to the right parents and chats. All messages here are made up for the test."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from tests.comparing import rows
-from tests.llm.made_up import frame, prose, with_clashes
+from tests.comparing import physical_plan, rows
+from tests.llm.made_up import PYTHON_OPERATORS, frame, prose, with_clashes
 from tripmart.llm.quotations import build_conversations, link_replies, quote_blocks
 from tripmart.session import session_settings
 
 MESSAGES = "message_id long, sent long, role string, text string"
 
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 THREAD = [
     (50, 1, "user", "Which train goes north? I have a very\nheavy bag."),
     (40, 2, "assistant", "Ann wrote:\r\n> i have a\r\n> very heavy BAG\r\n\r\nTake the lift."),
@@ -60,6 +67,27 @@ def test_a_passage_in_every_message_links_each_to_the_latest_writer_across_tasks
     assert rows(result, "conversation_id", "part", "turns.message_id") == wanted
 
 
+def test_the_parts_of_one_long_conversation_stay_in_many_tasks(spark):
+    messages = frame(spark, [(number, 7, "user", "> Me too.\nMe too.") for number in range(30)], MESSAGES)
+    with session_settings(spark, LIKE_A_CLUSTER):
+        result = build_conversations(messages, turns_per_row=2).withColumn("task", F.spark_partition_id())
+        found = rows(result, "conversation_id", "part", "turns.message_id", "task")
+    assert [row[:3] for row in found] == [(0, part, [2 * part, 2 * part + 1]) for part in range(15)]
+    assert len({task for *_, task in found}) >= 4
+
+
+def test_a_much_copied_and_much_quoted_message_crowds_no_task(spark, written_plans):
+    notice = [(0, 0, "user", "The list is moving.")] * 200
+    replies = [(number, number, "user", f"> The list is moving.\nNoted by {number}.") for number in range(1, 201)]
+    with session_settings(spark, LIKE_A_CLUSTER):
+        linked = link_replies(frame(spark, notice + replies, MESSAGES))
+        assert rows(linked, "message_id", "parent_id") == [(0, None), *((number, 0) for number in range(1, 201))]
+        plan = physical_plan(linked)
+    assert "HashAggregate" in written_plans[0].rpartition("Exchange")[2]
+    assert re.search(r"SortMergeJoin \[parent#\w+, _salt#\w+\]", plan)
+    assert not [name for name in PYTHON_OPERATORS for some in (plan, *written_plans) if name in some]
+
+
 def test_messages_link_only_within_their_scope(spark):
     lists = [(1, 1, "a", "Hello.", "x"), (2, 2, "a", "Hello.", None), (3, 3, "b", "> Hello.", "x")]
     lists += [(4, 4, "b", "> Hello.", None), (5, 5, "b", "> Hello.", "y")]

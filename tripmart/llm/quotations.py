@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.expressions import bind, split_array
+from tripmart.llm.partitioning import join_salted
 from tripmart.sources.scratch import materialize
 
 # One turn in the ChatML format, from its role and its text.
@@ -78,19 +79,18 @@ def build_conversations(
     rows, numbered by `part`. A null role becomes 'unknown'.
     """
     parsed = _parse(messages, scope)
-    links = materialize(_links(parsed), "replies")
-    first_replies = links.groupBy(F.col("parent").alias("head")).agg(F.min("position").alias("position"))
+    links = _links(parsed)
+    chains = _follow_chains(links.groupBy(F.col("parent").alias("head")).agg(F.min("position").alias("position")))
     turn = F.coalesce("turn", F.lit(0))
     content = F.struct("message_id", F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"), "text").alias("content")
     in_order = F.sort_array(F.collect_list(F.struct(turn.alias("turn"), content)))["content"]
     parts = (
-        parsed.join(_follow_chains(first_replies), "position", "left")
+        parsed.join(chains, "position", "left")
         .groupBy(F.coalesce("head", "position").alias("position"), F.floor(turn / turns_per_row).alias("part"))
         .agg(in_order.alias("turns"))
     )
-    heads = parsed.join(_with_parent_ids(links, parsed), "position", "left")
     chat = F.transform("turns", lambda said: F.format_string(turn_format, said["role"], said["text"]))
-    return parts.join(heads, "position").select(
+    return parts.join(_headings(parsed, links, chains, turns_per_row), ["position", "part"]).select(
         "scope",
         F.col("message_id").alias("conversation_id"),
         F.col("parent_id").alias("branches_from"),
@@ -105,10 +105,12 @@ def _parse(messages: DataFrame, scope: str | None) -> DataFrame:
     within = F.col(scope) if scope else F.lit(None).cast("string")
     messages = messages.select(within.alias("scope"), "message_id", "sent", "role", "text")
     order = ["sent", "message_id", "content_hash"]
+    # Copies are merged first, since they would all fall into one range. Parsing comes last, since finding
+    # the ranges computes the rows a second time.
     numbered = (
-        messages.withColumn("content_hash", F.xxhash64(F.to_json(F.struct("scope", "role")), "text"))
+        messages.distinct()
+        .withColumn("content_hash", F.xxhash64(F.to_json(F.struct("scope", "role")), "text"))
         .repartitionByRange(*order)
-        .dropDuplicates(order)
         .sortWithinPartitions(*order)
         .withColumns({"position": F.monotonically_increasing_id(), "blocks": quote_blocks(F.col("text"))})
     )
@@ -156,11 +158,27 @@ def _links(parsed: DataFrame) -> DataFrame:
     )
     best = F.max(F.struct((-F.col("level")).alias("nearness"), "quoted_chars", "parent")).alias("best")
     level = (-F.col("best.nearness")).alias("quote_level")
-    return quoted.groupBy("position").agg(best).select("position", "best.parent", level, "best.quoted_chars")
+    links = quoted.groupBy("position").agg(best).select("position", "best.parent", level, "best.quoted_chars")
+    return materialize(links, "replies")
 
 
 def _with_parent_ids(links: DataFrame, parsed: DataFrame) -> DataFrame:
-    return links.join(parsed.selectExpr("position AS parent", "message_id AS parent_id"), "parent")
+    """The replies to one much-quoted message are dealt over many tasks."""
+    names = parsed.selectExpr("position AS parent", "message_id AS parent_id")
+    return join_salted(links, names, "parent", spread_by="position")
+
+
+def _headings(parsed: DataFrame, links: DataFrame, chains: DataFrame, turns_per_row: int) -> DataFrame:
+    """What names a conversation, once for each `part`, so that its parts can stay in the tasks that made them."""
+    lengths = chains.groupBy(F.col("head").alias("position")).agg(F.max("turn").alias("last_turn"))
+    branches = _with_parent_ids(links.join(chains, "position", "left_anti"), parsed)
+    parts = F.sequence(F.lit(0), F.floor(F.coalesce("last_turn", F.lit(0)) / turns_per_row))
+    return (
+        parsed.join(chains, "position", "left_anti")
+        .join(lengths, "position", "left")
+        .join(branches, "position", "left")
+        .select("position", "scope", "message_id", "parent_id", F.explode(parts).alias("part"))
+    )
 
 
 def _follow_chains(predecessors: DataFrame) -> DataFrame:
