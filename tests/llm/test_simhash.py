@@ -9,7 +9,8 @@ import pytest
 import xxhash
 
 from tests.comparing import on_folders, rows
-from tests.llm.made_up import frame, odd_documents, prose, stored, with_clashes
+from tests.llm.made_up import ODD_TEXTS, frame, odd_documents, prose, stored, with_clashes
+from tripmart.llm import simhash
 from tripmart.llm.components import component_minimum
 from tripmart.llm.queries import simhash_groups
 from tripmart.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
@@ -48,6 +49,13 @@ def documents_with_copies():
     return [*odd_documents(), *edited, *copies, (None, prose(6, 57))]
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 200])
+def test_fingerprints_do_not_depend_on_where_stretches_end(monkeypatch, stretch):
+    monkeypatch.setattr(simhash, "_STRETCH", stretch)
+    for text in [*ODD_TEXTS[1:-1], "a\vb\fC\r", "one two three four   \n", "a b c d e", prose(3, 300)]:
+        assert simhash.simhash(text.encode(), 4) % 2**64 == plain_simhash(text)
+
+
 def test_groups_of_odd_documents_match_all_pairs(spark):
     docs = documents_with_copies()
     found = near_duplicate_groups(with_clashes(frame(spark, docs))).collect()

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ HASH_SEED = 42
 # From this many distinct fingerprints on, chance matches in 21-bit segments cost more than probing 32-bit ones.
 WIDE_SEGMENTS_FROM = 1 << 27
 
+# A long text is split into words this many bytes at a time.
+_STRETCH = 1 << 20
+_BLANK_OR_END = re.compile(rb"\s|\Z")
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The fingerprint of UTF-8 text as a signed integer: the bits that over half of its shingles' hashes have.
@@ -32,11 +37,12 @@ def simhash(text: bytes, shingle_words: int) -> int:
     A-Z are lower-cased, and words are split at ASCII white space. Shingles are joined by spaces and
     hashed with XXH64, repeats included. Too few words make one shingle, and none make fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[first:] for first in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(HASH_SEED)), ">u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "big", signed=True)
+    votes, voters = np.zeros(BITS, np.uint32), 0
+    for shingles in _shingle_stretches(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), itertools.repeat(HASH_SEED)), ">u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        voters += len(hashes)
+    return int.from_bytes(np.packbits(votes > voters // 2).tobytes(), "big", signed=True)
 
 
 def with_simhash(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -95,8 +101,9 @@ def hamming_links(
         raise ValueError("the distance can't be negative, and there are 2 to 64 segments")
     entries, balls = zip(*_segment_tables(segments, max_distance))
     indexed = fingerprints.select("node", F.posexplode(F.array(*entries)).alias("segment", "entry"))
-    sizes = materialize(indexed.groupBy("entry").agg(F.ceil(F.count("*") / cell_rows).alias("cells")), "entries")
-    crowded, cells = sizes.where("cells > 1"), F.coalesce("cells", F.lit(1))
+    sizes = indexed.groupBy("entry").agg(F.ceil(F.count("*") / cell_rows).alias("cells"))
+    # Stored alone, the crowded entries have a known size, and Spark joins them without a shuffle if that is small.
+    crowded, cells = materialize(sizes.where("cells > 1"), "crowded-entries"), F.coalesce("cells", F.lit(1))
     table = (
         indexed.join(crowded, "entry", "left")
         .groupBy("entry", F.pmod(F.xxhash64("node"), cells).alias("cell"))
@@ -117,6 +124,18 @@ def hamming_links(
     return matches.mapInArrow(_thin_out, "source long, target long")
 
 
+def _shingle_stretches(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a bounded number at a time. Each stretch takes over the last words before it."""
+    words, start, has_enough = [], 0, False
+    while start < len(text):
+        end = _BLANK_OR_END.search(text, start + _STRETCH).start()
+        words, start = words[max(0, len(words) - shingle_words + 1) :] + text[start:end].lower().split(), end
+        has_enough |= len(words) >= shingle_words
+        yield zip(*(words[first:] for first in range(shingle_words)))
+    if words and not has_enough:
+        yield [words]
+
+
 def _identity() -> Column:
     """What tells documents apart, in the order in which they are preferred."""
     doc_id = F.col("doc_id").cast("long")
