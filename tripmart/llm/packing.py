@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.llm.blocks import Blocks, in_document_order
 from tripmart.llm.tokenizing import TextEncoder
-from tripmart.llm.workers import Arrays, block_of, count_blocks, in_document_order, map_groups
+from tripmart.llm.workers import Arrays, map_groups
 
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -50,7 +51,8 @@ def pack_documents(
     those `ids` (binary, see `ID_TYPE`), and its `offset` in `sequence_id` of `tier` and `step_id`.
     Sequence and step ids are unique but not consecutive.
 
-    The only shuffle deals documents into random blocks of about `block_bytes`, each packed by itself.
+    Documents are dealt into random blocks of about `block_bytes`, each packed by itself. That is the
+    only shuffle of the texts, unless one id overfills a block and its rows must be told apart first.
     All sequences and steps are exactly full, except for one of each per block.
 
     A null or empty text is just the end id. Rows with a null or repeated `doc_id` are packed like any
@@ -80,7 +82,9 @@ def pack_documents(
         }
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_groups(docs.withColumn("block", block_of(count_blocks(docs, block_bytes))), "block", pack_block, _PIECES)
+    blocks = Blocks.measure(docs, block_bytes)
+    docs = blocks.tell_apart(docs)
+    return map_groups(docs.select("doc_id", "text", blocks.of(*docs.columns)), "block", pack_block, _PIECES)
 
 
 def fill_tiers(doc_tokens: Sequence[int], tiers: Sequence[int], step_tokens: int) -> dict[int, list[Window]]:

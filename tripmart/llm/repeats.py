@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.llm.arrays import as_binary, as_lists, changes, expand_ranges, flat_bytes, flat_values, mix, offsets_of
+from tripmart.llm.blocks import Blocks, in_document_order, number_copies
 from tripmart.llm.burrows_wheeler import lowest_among_equal
 from tripmart.llm.minimizers import seed_runs, seeds_per_window
-from tripmart.llm.workers import Arrays, block_of, count_blocks, in_document_order, map_group_pairs, map_groups
+from tripmart.llm.partitioning import join_salted
+from tripmart.llm.workers import Arrays, map_group_pairs, map_groups
+from tripmart.sources.scratch import materialize
 
 SHARDS_PER_BLOCK = 4
 BLOCKS_PER_BUCKET = 3
@@ -58,23 +61,40 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 <<
 
     A null text has no bytes and stays null. Texts of any length are searched whole. Repeats within a
     document, or between rows with one id, stay. A null id counts as the highest. An empty table gives
-    no rows. A task's memory follows `block_bytes` and the longest text.
+    no rows. A task's memory follows `block_bytes` and the longest text, however often a row is repeated.
     """
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    findings = StructType.fromDDL(_FINDINGS)
-    docs = docs.drop(*findings.names[1:])
-    search = _Search(min_bytes, count_blocks(docs, block_bytes), block_bytes // SHARDS_PER_BLOCK)
-    others = F.struct("*").dropFields("text").alias("others")
+    added = StructType.fromDDL(_FINDINGS).names[1:]
+    docs = docs.drop(*added)
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.struct("*").dropFields("text").alias("others"))
+    blocks = Blocks.measure(rows, block_bytes)
+    cut = (_cut_distinct if blocks.has_hot_id else _cut_all)(rows, blocks, min_bytes, block_bytes)
+    own = [F.col(name) if name.lower() == "text" else F.col("others")[name].alias(name) for name in docs.columns]
+    return cut.select(*own, *added)
+
+
+def _cut_all(rows: DataFrame, blocks: Blocks, min_bytes: int, block_bytes: int) -> DataFrame:
+    """The `others` and the findings of every row."""
+    search = _Search(min_bytes, blocks.count, block_bytes // SHARDS_PER_BLOCK)
     # All three passes over the blocks read the same shuffle.
-    blocks = docs.select(block_of(search.blocks).alias("block"), F.col("doc_id").cast("long"), "text", others)
-    seeds = map_groups(blocks, "block", search.count_seeds, _SEEDS)
+    dealt = rows.select(blocks.of("doc_id", "text"), "*")
+    seeds = map_groups(dealt, "block", search.count_seeds, _SEEDS)
     routes = map_groups(seeds, "bucket", search.route_seeds, _ROUTES)
-    excerpts = map_group_pairs(blocks, routes, ["block"], search.cut_excerpts, _EXCERPTS)
+    excerpts = map_group_pairs(dealt, routes, ["block"], search.cut_excerpts, _EXCERPTS)
     spans = map_groups(excerpts, "shard", search.find_spans, _SPANS)
-    cut = map_group_pairs(blocks, spans, ["block"], _cut_out, StructType([blocks.schema["others"], *findings]))
-    own = [F.col(name) if name.lower() == "text" else F.col("others")[name].alias(name) for name in docs.columns]
-    return cut.select(*own, *findings.names[1:])
+    schema = StructType([dealt.schema["others"], *StructType.fromDDL(_FINDINGS)])
+    return map_group_pairs(dealt, spans, ["block"], _cut_out, schema)
+
+
+def _cut_distinct(rows: DataFrame, blocks: Blocks, min_bytes: int, block_bytes: int) -> DataFrame:
+    """The same as `_cut_all`, but rows with equal id and text are searched once and share their findings."""
+    key = F.to_json(F.struct("doc_id", F.sha2("text", 256)))
+    distinct = materialize(rows.select("doc_id", "text").distinct().withColumn("others", key), "distinct-texts")
+    found = _cut_all(distinct, blocks, min_bytes, block_bytes).withColumnRenamed("others", "key")
+    copies = number_copies(rows.select(key.alias("key"), "others"))
+    copies = copies.withColumn("copy", F.xxhash64("copy", F.col("others").cast("string")))
+    return join_salted(copies, found, "key", spread_by="copy")
 
 
 @dataclass(frozen=True)

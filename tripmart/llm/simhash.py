@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import flat_values
@@ -76,14 +76,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """Keep exactly one row, with all its columns, of each of the `near_duplicate_groups`.
 
     It is the one with the lowest `doc_id`. Null ids come last, and hashes of the rows settle ties.
+    If rows repeat with equal id and text, each task reduces them to one before any is shuffled.
     """
-    _, groups = _group(docs, shingle_words, max_distance)
-    # As a struct the key would be cast for the join, and the window would then shuffle the texts once more.
+    signed, groups = _group(docs, shingle_words, max_distance)
+    # As a struct the key would be cast for the join, which would then shuffle the reduced texts once more.
     keepers = groups.where(F.col("identity") == F.col("minimum")).select(F.col("identity").cast("string"))
     keyed = docs.select(_identity().cast("string"), F.struct("*").alias("row"))
-    candidates = keyed.join(keepers, "identity", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return candidates.withColumn("turn", turn).where("turn = 1").select("row.*")
+    if not signed.groupBy("identity").count().where("count > 1").isEmpty():
+        keyed = keyed.groupBy("identity").agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
+    return keyed.join(keepers, "identity", "left_semi").select("row.*")
 
 
 def hamming_links(

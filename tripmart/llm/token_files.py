@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import as_binary, changes, offsets_of
+from tripmart.llm.blocks import Blocks
 from tripmart.llm.elias_fano import EliasFano
 from tripmart.llm.tokenizing import ID_TYPE, TextEncoder
-from tripmart.llm.workers import count_blocks, prepare_workers
+from tripmart.llm.workers import prepare_workers
 from tripmart.sources.files import full_uri
 
 MAGIC = b"TOKEF001"
@@ -47,8 +48,8 @@ def write_token_files(
     tokenizer. `folder` is shared storage that Arrow can write to, and holds no token files yet.
 
     A null or empty text is just the end id, and a long one is never cut. Null ids come first. Rows
-    with one id are all written, ordered by a hash of their text. Other columns are ignored. An
-    empty table gives an empty manifest.
+    with one id are all written, ordered by a hash of their text, and may span many files. Other
+    columns are ignored. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     prepare_workers(spark)
@@ -66,9 +67,11 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, **sizes}])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-    ordered = docs.repartitionByRange(count_blocks(docs, shard_bytes), "doc_id", "tie")
-    manifest = ordered.sortWithinPartitions("doc_id", "tie").mapInArrow(write_shard, _MANIFEST)
-    manifest.write.parquet(f"{folder}/manifest")
+    shards = Blocks.measure(docs, shard_bytes)
+    docs = shards.tell_apart(docs)
+    order = docs.drop("text").columns
+    ordered = docs.repartitionByRange(shards.count, *order).sortWithinPartitions(*order)
+    ordered.mapInArrow(write_shard, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

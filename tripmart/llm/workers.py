@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import math
 import zipfile
 from collections.abc import Callable, Mapping
 from pathlib import Path
@@ -25,9 +24,6 @@ Arrays = Mapping[str, Any]
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
 
-# What a row counts for besides its text, so that a group of empty texts is bounded too.
-ROW_BYTES = 64
-
 _prepared_applications: set[str] = set()
 
 
@@ -81,22 +77,6 @@ def map_group_pairs(
     return pairs.applyInArrow(lambda first, second: _finish(compute(first, second), layout), fields)
 
 
-def count_blocks(docs: DataFrame, block_bytes: int) -> int:
-    """Into how many blocks the texts must be dealt for each to hold about `block_bytes`."""
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES)).first()[0]
-    return math.ceil((total or 1) / block_bytes)
-
-
-def block_of(blocks: int) -> Column:
-    """The block of a document. Copies of one text, and the documents of one source, spread over all blocks."""
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
-
-
-def in_document_order(block: pa.Table) -> pa.Table:
-    """A block's rows in an order that doesn't depend on how the shuffle delivered them."""
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
 def _finish(result: Arrays, layout: pa.Schema) -> pa.Table:
     # Arrow would keep a group's working memory for as long as the worker lives.
     pa.default_memory_pool().release_unused()
