@@ -35,6 +35,17 @@ def test_durations_have_under_half_the_error_of_the_median(spark, folder):
     assert abs(scored.actual_minutes - scored.predicted_minutes).mean() <= 0.5 * naive_error
 
 
+def test_faulty_distances_are_learned_apart_from_true_ones(spark, tmp_path):
+    records = [
+        record(pickup, minutes, trip_distance=miles)
+        for pickup in [*hourly(48), LATER]
+        for miles, minutes in ((3, 10), (6, 20), (5000, 40))
+    ]
+    upstream = write_upstream(tmp_path, trip_records=records, zone_lookup=CLEAN_ZONES)
+    predicted = dict(rows(queries.trip_duration_model(spark, upstream), "actual_minutes", "predicted_minutes"))
+    assert predicted == pytest.approx({10: 10, 20: 20, 40: 40}, rel=0.05)
+
+
 @on_folders("sf0.001", "sf0.01")
 def test_tip_probabilities_rank_well_and_are_calibrated(spark, folder):
     cards = expected("fct_trips", folder).query("payment_type_id == '1'").dropna(subset="tip_amount")

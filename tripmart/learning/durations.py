@@ -4,27 +4,26 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.learning.features import MAX_PLAUSIBLE_MILES, band, category, hasher
+from tripmart.learning.features import MAX_PLAUSIBLE_MILES, band, category, encoder
 from tripmart.models.staging import CURRENT_RULES
 from tripmart.reports.travel import is_workday
 from tripmart.sources.scratch import materialize
 
-# What stands in for a faulty distance, and what is predicted if there was nothing to learn from.
+# What is assumed where there was nothing to learn from: the length behind a faulty distance, and a duration.
 TYPICAL_MILES = 3.0
 TYPICAL_MINUTES = 12.0
 
-_FEATURE_SLOTS = 1024
-
 
 @dataclass(frozen=True)
 class DurationModel:
     """A ridge regression on the logarithm of the minutes, so that traffic slows trips by a factor."""
 
-    regression: LinearRegressionModel | None
+    regression: PipelineModel | None
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
@@ -36,23 +35,23 @@ class DurationModel:
         if cells.isEmpty():
             return cls(None)
         regression = LinearRegression(weightCol="weight", regParam=1e-3, solver="normal")
-        return cls(regression.fit(hasher(features, _FEATURE_SLOTS).transform(cells)))
+        return cls(Pipeline(stages=[encoder(features, numeric=["length"]), regression]).fit(cells))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `predicted_minutes`, which lies within the durations that a valid trip can have."""
         if self.regression is None:
             return trips.withColumn("predicted_minutes", F.lit(TYPICAL_MINUTES))
-        features = _features()
-        scored = self.regression.transform(hasher(features, _FEATURE_SLOTS).transform(trips.withColumns(features)))
+        scored = self.regression.transform(trips.withColumns(_features()))
         minutes = F.least(F.greatest(F.exp("prediction"), F.lit(1)), F.lit(CURRENT_RULES.max_minutes))
         return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def _features() -> dict[str, Column]:
+    """Faulty distances are a length class of their own, so they distort no true length's duration."""
     distance = F.col("trip_distance")
-    miles = F.when(distance <= MAX_PLAUSIBLE_MILES, distance).otherwise(TYPICAL_MILES)
+    miles = F.when((distance > 0) & (distance <= MAX_PLAUSIBLE_MILES), distance)
     return {
-        "length": band(miles, per_doubling=16),
+        "length": band(F.coalesce(miles, F.lit(TYPICAL_MILES)), per_doubling=16),
         "length_class": category(band(miles)),
         "traffic": category(is_workday(), "pickup_hour"),
         "boroughs": category("pickup_borough", "dropoff_borough"),

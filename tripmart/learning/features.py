@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +25,22 @@ def band(value: ColumnOrName, per_doubling: int = 1) -> Column:
     return F.floor(F.log2(value) * per_doubling)
 
 
+def encoder(features: Mapping[str, Column], numeric: Sequence[str]) -> Pipeline:
+    """Turns the named columns into a vector in which no two levels share a place. An unseen level has none.
+
+    All but the `numeric` ones are categories with few levels, which are gathered in one pass.
+    """
+    names = [name for name in features if name not in numeric]
+    levels, flags = ([f"_{name}_{step}" for name in names] for step in ("level", "flags"))
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=names, outputCols=levels, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=levels, outputCols=flags),
+            VectorAssembler(inputCols=[*numeric, *flags], outputCol="features"),
+        ]
+    )
+
+
 def hasher(features: Mapping[str, Column], size: int) -> FeatureHasher:
     """Turns the named columns into a vector. Hashing needs no pass over the data and accepts unseen levels."""
     return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=size)
