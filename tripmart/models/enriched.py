@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -77,9 +78,12 @@ def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return trips
 
 
-def with_derived_columns(staged_trips: DataFrame) -> DataFrame:
-    """Add all that follows from a staged row alone: id, code labels, speed, tip rate and date parts."""
-    return staged_trips.withColumns(_derived_columns())
+def with_derived_columns(staged_trips: DataFrame, keep: Collection[str] = ()) -> DataFrame:
+    """Add all that follows from a staged row alone: id, code labels, speed, tip rate and date parts.
+
+    The columns in `keep` are there already and stay as they are.
+    """
+    return staged_trips.withColumns({name: value for name, value in _derived_columns().items() if name not in keep})
 
 
 @cache

@@ -11,10 +11,17 @@ from tripmart.functions.columns import ColumnOrName, as_column, holds
 from tripmart.functions.times import calendar_day
 from tripmart.models.codes import AIRPORT_ZONES
 from tripmart.models.enriched import TRIP_ENDS, enrich_trips, with_derived_columns, with_zone_labels
-from tripmart.models.staging import stage_ranked_trips, stage_trips
-from tripmart.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME, ZONE_COLUMNS
+from tripmart.models.staging import duration_minutes, stage_ranked_trips, stage_trips
+from tripmart.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, ROUTE, TEXT, TIME, ZONE_COLUMNS
 from tripmart.sources.tables import TableSpec
 
+
+def _with_generated_columns(trips: DataFrame) -> DataFrame:
+    """Set all that follows from a fact row alone, except the two columns that the rows are already sorted by."""
+    timed = trips.withColumn("trip_duration_minutes", duration_minutes())
+    return with_derived_columns(timed, keep=("pickup_date", "payment_type_name"))
+
+
 FACT = TableSpec(
     "marts/fct_trips",
     {
@@ -53,6 +60,9 @@ FACT = TableSpec(
     key=("trip_id",),
     partition_by=("pickup_date",),
     cluster_by=("pickup_borough", "payment_type_name"),
+    generate=_with_generated_columns,
+    # With the route first, neighbouring rows share their zone labels, which then compress well.
+    generated_from=(*ROUTE, "pickup_datetime", "dropoff_datetime", "vendor_id"),
 )
 
 ZONE_DIMENSION = TableSpec("marts/dim_zones", ZONE_COLUMNS | {"is_airport": BOOLEAN}, key=("zone_id",))

@@ -14,6 +14,9 @@ from tripmart.sources.files import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Hex ids are most of a stored trip. Snappy, Spark's default, can't shorten them; this codec halves them.
+COMPRESSION = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -42,7 +45,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").option("compression", COMPRESSION).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

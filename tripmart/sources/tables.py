@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,7 +12,7 @@ from tripmart.operators.joins import join_null_safe
 from tripmart.session import session_settings
 from tripmart.sources.files import any_path_matches, path_exists
 from tripmart.sources.schemas import Columns, as_struct
-from tripmart.sources.scratch import scratch_folder
+from tripmart.sources.scratch import COMPRESSION, scratch_folder
 from tripmart.sources.standby import Standby
 from tripmart.sources.versions import Version
 
@@ -33,6 +33,10 @@ class TableSpec:
     statistics let filters on those columns skip most files. `slice_by` is an integer column, such as
     the hour, that divides a partition further without more folders; files are sorted by it too.
     `key` identifies a row, and a row's key decides its partition and its slice.
+
+    `generate` sets the columns that follow from the rest of their row. It runs after the rows are dealt
+    out and sorted, so those columns never enter the shuffle. If the key is one of them, `generated_from`
+    names the columns that it follows from.
     """
 
     location: str
@@ -41,6 +45,8 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     slice_by: str | None = None
+    generate: Callable[[DataFrame], DataFrame] | None = None
+    generated_from: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -245,18 +251,22 @@ class Table:
         spec, rows = self.spec, self._conform(rows)
         if spec.cluster_by:
             # The key lets a range end inside a hot value.
-            rows = rows.repartitionByRange(*dict.fromkeys([*spec.partition_by, *spec.cluster_by, *spec.key]))
+            key = spec.generated_from or spec.key
+            rows = rows.repartitionByRange(*dict.fromkeys([*spec.partition_by, *spec.cluster_by, *key]))
         elif spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
         return self._sorted(rows)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
-        order = [name for name in (*self.spec.partition_by, *self.spec.cluster_by, self.spec.slice_by) if name]
-        return rows.sortWithinPartitions(*order) if order else rows
+        spec = self.spec
+        order = [name for name in (*spec.partition_by, *spec.cluster_by, spec.slice_by, *spec.generated_from) if name]
+        rows = rows.sortWithinPartitions(*order) if order else rows
+        return spec.generate(rows).selectExpr(*spec.columns) if spec.generate else rows
 
     def _save(self, rows: DataFrame, path: str, mode: str, partitions: str = "static") -> None:
         (
             rows.write.mode(mode)
+            .option("compression", COMPRESSION)
             .option("partitionOverwriteMode", partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(*self.spec.partition_by)
