@@ -5,12 +5,17 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.comparing import data_files, rows
-from tests.made_up import NOON, record, sources
+from tests.comparing import assert_same_rows, data_files, rows, run_sql
+from tests.made_up import NOON, correction, frame, record, sources
+from tripmart.definitions import definition
 from tripmart.models.star import FACT
+from tripmart.operators import sieves
+from tripmart.plans import queries
 from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
+from tripmart.plans.corrections import apply_corrections, corrected_fact
 
 TRIPS = [record(NOON + timedelta(seconds=50 * number), fare_amount=10 + number / 100) for number in range(3000)]
 
@@ -34,9 +39,49 @@ def dealt_columns(monkeypatch) -> set[str]:
     return names
 
 
+@pytest.fixture
+def always_sieving(monkeypatch) -> None:
+    """Treat the few rows of a test like many."""
+    monkeypatch.setattr(sieves, "SIEVED_BYTES", 0)
+
+
+@pytest.fixture
+def joined_trips(spark, monkeypatch, always_sieving) -> list[int]:
+    """The number of rows of each side of a join that comes from the stored fact."""
+    counts, kind = [], type(spark.range(0))
+    join = kind.join
+
+    def count_and_join(left, right, *arguments):
+        counts.extend(side.count() for side in (left, right) if any("fct_trips" in path for path in side.inputFiles()))
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(kind, "join", count_and_join)
+    return counts
+
+
 def test_the_fact_is_dealt_out_without_its_generated_columns_and_stored_compactly(spark, warehouse, dealt_columns):
     frames = build_models(warehouse, sources(spark, TRIPS[:50]), models_for("fct_trips"))
     assert "fare_amount" in dealt_columns and not dealt_columns & {"trip_id", "avg_speed_mph", "tip_pct"}
     assert rows(frames["fct_trips"]) == rows(frames["trips_enriched"], *FACT.columns)
     files = data_files(warehouse.table(FACT).path)
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {"ZSTD"}
+
+
+@pytest.mark.parametrize(("held", "expected", "most_others"), [(5000, 5000, 500), (2, 10**5, 0), (20_000, 0, 30_000)])
+def test_a_sieve_passes_all_of_its_hashes_however_full_it_is(spark, held, expected, most_others):
+    passes = sieves.sieve(spark.range(held).select(F.xxhash64("id").alias("hash")), expected)
+    passed = {number for (number,) in spark.range(50_000).where(passes(F.xxhash64("id"))).collect()}
+    assert passed >= set(range(held)) and len(passed) <= held + most_others
+
+
+def test_corrections_join_only_the_trips_that_they_may_name(spark, warehouse, joined_trips):
+    build_models(warehouse, sources(spark, TRIPS), models_for("fct_trips"))
+    corrections = [correction(TRIPS[0], 1, fare_cents=1), correction(TRIPS[-1], 2, "void")]
+    apply_corrections(warehouse, frame(spark, "trip_corrections", corrections))
+    fact = rows(corrected_fact(warehouse), "fare_amount", "correction_id")
+    assert len(fact) == len(TRIPS) - 1 and fact[:2] == [(0.01, 1), (10.01, None)]
+    assert max(joined_trips) < 30
+
+
+def test_a_sieved_update_matches_its_sql(spark, awkward, always_sieving):
+    assert_same_rows(queries.update_all_marts(spark, awkward), run_sql(definition("update_all_marts"), awkward))

@@ -1,9 +1,11 @@
-"""Keeping all cores busy when the input is small but the work per row is large."""
+"""Fitting the work to its input where Spark's own sizes are a poor guide."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal freshly read rows out over all cores, unless they have that many partitions anyway.
@@ -13,3 +15,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores / 2 else rows
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a frame reads, found without a job. One of unknown size counts as empty."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(str(tables.apply(at).computeStats().sizeInBytes())) for at in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)

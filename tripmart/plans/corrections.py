@@ -12,6 +12,7 @@ from tripmart.models.enriched import tip_pct, trip_id
 from tripmart.models.star import FACT
 from tripmart.operators.dedup import keep_last
 from tripmart.operators.joins import join_null_safe
+from tripmart.operators.sieves import may_match
 from tripmart.plans.refreshing import mark_stale
 from tripmart.sources.schemas import CORRECTION_COLUMNS, DATE, TEXT, TRIP_KEY_BY_TIME, as_struct
 from tripmart.sources.scratch import materialize
@@ -113,6 +114,7 @@ def _decide(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
     day = day_of("pickup_datetime")
     dates = newest.withColumns({"pickup_date": day, "pickup_year": F.year(day), "pickup_month": F.month(day)})
     current, filed = (warehouse.table(spec).read_partitions_of(dates) for spec in (FACT, CORRECTED_TRIPS))
+    current = current.where(may_match(current, newest, TRIP_KEY_BY_TIME))
     filed = filed.where(F.isnotnull("fare_amount"))
     named = join_null_safe(current.unionByName(filed, allowMissingColumns=True), newest, TRIP_KEY_BY_TIME)
     # A trip that was corrected before comes twice. The row with a correction has the filed amounts.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_null_safe
+from tripmart.operators.sieves import is_worth_sieving, may_match
 from tripmart.session import session_settings
 from tripmart.sources.files import any_path_matches, path_exists
 from tripmart.sources.schemas import Columns, as_struct
@@ -112,11 +113,12 @@ class Table:
     def read_labelled(self, labels: DataFrame) -> DataFrame:
         """All rows, with the further columns that `labels` has for their key, or nulls.
 
-        `labels` has the partition columns too, and only the partitions that it names are joined.
+        `labels` has the partition columns too, and only rows of those partitions that may have a label are joined.
         """
         stored, is_named = self.read(), self._in_folders(self._folders_of(labels))
-        labelled = stored.where(is_named).join(labels.drop(*self.spec.partition_by), list(self.spec.key), "left")
-        return labelled.unionByName(stored.where(~is_named), allowMissingColumns=True)
+        is_joined = is_named & may_match(stored, labels, self.spec.key)
+        labelled = stored.where(is_joined).join(labels.drop(*self.spec.partition_by), list(self.spec.key), "left")
+        return labelled.unionByName(stored.where(~is_joined), allowMissingColumns=True)
 
     def files(self) -> DataFrame:
         """The partition, `file_path` and `file_size` of each file that holds rows."""
@@ -205,8 +207,15 @@ class Table:
         The table is partitioned, and `keys` has the partition columns too.
         """
         only_deleted_from = self.read_partitions_of(self._partitions_only_in(keys, rows))
-        emptied = self._partitions_only_in(only_deleted_from, self._without(only_deleted_from, keys))
-        self._replace_and_empty(self._without(self.read_partitions_of(keys), keys).union(self._conform(rows)), emptied)
+        emptied = self._partitions_only_in(only_deleted_from, self._kept(only_deleted_from, keys))
+        self._replace_and_empty(self._kept(self.read_partitions_of(keys), keys).union(self._conform(rows)), emptied)
+
+    def _kept(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The stored rows with none of these keys. Only those that may have one are joined."""
+        if not is_worth_sieving(stored):
+            return self._without(stored, keys)
+        is_joined = may_match(stored, keys, self.spec.key)
+        return stored.where(~is_joined).union(self._without(stored.where(is_joined), keys))
 
     def _replace_and_empty(self, rows: DataFrame, emptied: DataFrame) -> None:
         """Spark leaves a partition alone if it gets no row, so those are emptied one by one."""
