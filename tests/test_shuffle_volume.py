@@ -8,14 +8,15 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, data_files, rows, run_sql
-from tests.made_up import NOON, correction, frame, record, sources
+from tests.made_up import CLEAN_ZONES, NOON, correction, frame, record, sources
 from tripmart.definitions import definition
-from tripmart.models.star import FACT
+from tripmart.models.star import FACT, fact_rows
 from tripmart.operators import sieves
 from tripmart.plans import queries
 from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
 from tripmart.plans.corrections import apply_corrections, corrected_fact
+from tripmart.quality import near_duplicates
 
 TRIPS = [record(NOON + timedelta(seconds=50 * number), fare_amount=10 + number / 100) for number in range(3000)]
 
@@ -85,3 +86,17 @@ def test_corrections_join_only_the_trips_that_they_may_name(spark, warehouse, jo
 
 def test_a_sieved_update_matches_its_sql(spark, awkward, always_sieving):
     assert_same_rows(queries.update_all_marts(spark, awkward), run_sql(definition("update_all_marts"), awkward))
+
+
+def test_trips_without_a_like_one_nearby_never_enter_the_grid(spark, monkeypatch):
+    entered, find_cells = [], near_duplicates._candidate_cells
+
+    def count_and_find(points, tolerance):
+        entered.append(points.count())
+        return find_cells(points, tolerance)
+
+    monkeypatch.setattr(near_duplicates, "_candidate_cells", count_and_find)
+    resent = [record(NOON + timedelta(seconds=gap), fare_amount=5, vendor_id=None) for gap in (-10, 0)]
+    fact = fact_rows(frame(spark, "trip_records", TRIPS + resent), frame(spark, "zone_lookup", CLEAN_ZONES))
+    assert rows(near_duplicates.near_duplicates(fact), "cluster_size") == [(2,), (2,)]
+    assert max(entered) < 30

@@ -71,3 +71,8 @@ def may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Column
     schema = rows.schema
     hashes = others.select(F.xxhash64(*[F.col(key).try_cast(schema[key].dataType) for key in keys]).alias("hash"))
     return sieve(hashes, others.count())(F.xxhash64(*keys))
+
+
+def repeated_hashes(rows: DataFrame, value: Column) -> DataFrame:
+    """Each `hash` that the rows give more than once. Only hashes and their counts are shuffled."""
+    return rows.select(value.alias("hash")).groupBy("hash").count().where("count > 1").select("hash")

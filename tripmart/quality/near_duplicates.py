@@ -4,6 +4,7 @@ Two trips are linked if they agree in `SIGNATURE` and both of their times are cl
 connected components of these links, which can be quadratic in number and are never listed. Instead
 trips are points on a grid of cells as wide as the tolerance. All trips of a cell are linked, so cells
 are reduced by aggregation before anything is sorted, and only links between cells are looked for.
+Most trips have no like one near them. They are told by a hash, and never enter the grid.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tripmart.functions.exact import floor_to
 from tripmart.functions.times import SECOND, micros
 from tripmart.graphs.components import connected_components
 from tripmart.operators.ranking import running
+from tripmart.operators.sieves import repeated_hashes, sieve
 from tripmart.sources.schemas import ROUTE
 from tripmart.sources.scratch import materialize
 
@@ -30,6 +32,7 @@ _AXES = ("pickup", "dropoff")
 _DIRECTIONS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 _CELLS_PER_TILE = 120
+_CELLS_PER_PERIOD = 12
 
 # In a join, the trips of one cell or cluster are dealt to up to this many tasks.
 _SALTS = 1024
@@ -37,9 +40,10 @@ _SALTS = 1024
 
 def near_duplicates(fact: DataFrame, tolerance: int = 10 * SECOND) -> DataFrame:
     """The trips in clusters of two or more, each with the cluster's size and its earliest trip, the survivor."""
-    times = {axis: micros(f"{axis}_datetime") for axis in _AXES}
-    cell = F.struct(*[floor_to(time, tolerance).alias(axis) for axis, time in times.items()], *SIGNATURE)
-    placed = fact.withColumns({**times, "cell": cell, "salt": F.pmod(F.hash("trip_id"), F.lit(_SALTS))})
+    times = [micros(f"{axis}_datetime").alias(axis) for axis in _AXES]
+    trips = _in_company(materialize(fact.select("trip_id", *times, *SIGNATURE), "trips"), tolerance)
+    cell = F.struct(*[floor_to(F.col(axis), tolerance).alias(axis) for axis in _AXES], *SIGNATURE)
+    placed = trips.withColumns({"cell": cell, "salt": F.pmod(F.hash("trip_id"), F.lit(_SALTS))})
     points = materialize(placed.select("trip_id", *_AXES, "cell", "salt"), "points")
     cells = materialize(_for_each_salt(_candidate_cells(points, tolerance)), "cells")
     candidates = materialize(points.join(cells, ["cell", "salt"]), "candidates")
@@ -54,6 +58,19 @@ def near_duplicates(fact: DataFrame, tolerance: int = 10 * SECOND) -> DataFrame:
     return clustered.select("trip_id", "survivor_id", "cluster_size")
 
 
+def _in_company(trips: DataFrame, tolerance: int) -> DataFrame:
+    """All trips that have a link, and few others.
+
+    A trip counts in the period of its pickup, and in the next one if that begins within the tolerance.
+    Two linked trips therefore both count in the period of the later one, under one signature.
+    """
+    periods = (floor_to(F.col("pickup") + ahead, _CELLS_PER_PERIOD * tolerance) for ahead in (0, tolerance))
+    own, reached = (F.xxhash64(period, *SIGNATURE) for period in periods)
+    shared = materialize(repeated_hashes(trips, F.explode(F.array_distinct(F.array(own, reached)))), "periods")
+    is_shared = sieve(shared, shared.count())
+    return trips.where(is_shared(own) | is_shared(reached))
+
+
 def _salts() -> Column:
     return F.collect_set("salt").alias("salt")
 
