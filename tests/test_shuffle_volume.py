@@ -17,6 +17,8 @@ from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
 from tripmart.plans.corrections import apply_corrections, corrected_fact
 from tripmart.quality import near_duplicates
+from tripmart.session import session_settings
+from tripmart.sources.schemas import TRIP_KEY_BY_TIME
 
 TRIPS = [record(NOON + timedelta(seconds=50 * number), fare_amount=10 + number / 100) for number in range(3000)]
 
@@ -60,6 +62,21 @@ def joined_trips(spark, monkeypatch, always_sieving) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def grouped_records(spark, monkeypatch, always_sieving) -> list[int]:
+    """The number of rows that enter each grouping by the trip key."""
+    counts, kind = [], type(spark.range(0))
+    group = kind.groupBy
+
+    def count_and_group(records, *keys):
+        if tuple(map(str, keys)) == TRIP_KEY_BY_TIME:
+            counts.append(records.count())
+        return group(records, *keys)
+
+    monkeypatch.setattr(kind, "groupBy", count_and_group)
+    return counts
+
+
 def test_the_fact_is_dealt_out_without_its_generated_columns_and_stored_compactly(spark, warehouse, dealt_columns):
     frames = build_models(warehouse, sources(spark, TRIPS[:50]), models_for("fct_trips"))
     assert "fare_amount" in dealt_columns and not dealt_columns & {"trip_id", "avg_speed_mph", "tip_pct"}
@@ -100,3 +117,16 @@ def test_trips_without_a_like_one_nearby_never_enter_the_grid(spark, monkeypatch
     fact = fact_rows(frame(spark, "trip_records", TRIPS + resent), frame(spark, "zone_lookup", CLEAN_ZONES))
     assert rows(near_duplicates.near_duplicates(fact), "cluster_size") == [(2,), (2,)]
     assert max(entered) < 30
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_build_groups_only_resent_records_and_labels_last(
+    spark, warehouse, grouped_records, dealt_columns, broadcast_limit
+):
+    resent = [record(vendor_id=None, fare_amount=fare) for fare in (7, 5, 5, -1)]
+    raw = sources(spark, TRIPS + resent)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        build_models(warehouse, raw, models_for("fct_trips"))
+    assert 3 <= max(grouped_records) < 30
+    assert ("dropoff_zone_name" in dealt_columns) == (broadcast_limit == "-1")
+    assert rows(warehouse.read(FACT)) == rows(fact_rows(raw["raw_trips"], raw["raw_zones"]))

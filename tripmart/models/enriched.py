@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,8 @@ from tripmart.functions.exact import hundredths, rounded_ratio
 from tripmart.functions.times import day_of
 from tripmart.models.codes import CARD, PAYMENT_TYPES, RATE_CODES
 from tripmart.operators.joins import look_up
-from tripmart.sources.schemas import TIME, TRIP_FIELDS, TRIP_KEY
+from tripmart.operators.parallelism import is_shuffled
+from tripmart.sources.schemas import ROUTE, TIME, TRIP_FIELDS, TRIP_KEY
 
 TRIP_ENDS = ("pickup", "dropoff")
 
@@ -78,6 +79,12 @@ def with_zone_labels(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return trips
 
 
+def labelling_in_place(zones: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
+    """`with_zone_labels` for zones that Spark broadcasts, so that no trip leaves its task; else None."""
+    routes = zones.sparkSession.range(1).select(*[F.col("id").cast("string").alias(name) for name in ROUTE])
+    return None if is_shuffled(with_zone_labels(routes, zones)) else lambda trips: with_zone_labels(trips, zones)
+
+
 def with_derived_columns(staged_trips: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Add all that follows from a staged row alone: id, code labels, speed, tip rate and date parts.
 

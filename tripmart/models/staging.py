@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import all_of, first_label, holds
 from tripmart.functions.times import MINUTE, elapsed
 from tripmart.operators.dedup import keep_first, total_order
+from tripmart.operators.sieves import is_worth_sieving, may_repeat
 from tripmart.sources.schemas import (
     BIGINT,
     DECIMAL,
@@ -107,6 +108,16 @@ def stage_trips(raw_trips: DataFrame, rules: TripRules = CURRENT_RULES) -> DataF
     return conform_trips(keep_first(valid, TRIP_KEY_BY_TIME, WINNER_ORDER)).selectExpr(*STAGED_TRIP_COLUMNS)
 
 
+def stage_stored_trips(raw_trips: DataFrame) -> DataFrame:
+    """Like `stage_trips` for records that are cheap to read repeatedly: only those that may be resent are shuffled."""
+    if not is_worth_sieving(raw_trips):
+        return stage_trips(raw_trips)
+    valid = raw_trips.where(CURRENT_RULES.accepts())
+    is_contested = may_repeat(valid, TRIP_KEY)
+    single = conform_trips(valid.where(~is_contested).selectExpr(*RAW_TRIP_COLUMNS)).selectExpr(*STAGED_TRIP_COLUMNS)
+    return single.union(stage_trips(raw_trips.where(is_contested)))
+
+
 def stage_ranked_trips(records: DataFrame) -> DataFrame:
     """Like `stage_trips` for records from several sources: on equal fares the lowest `rank` wins.
 

@@ -22,3 +22,16 @@ def input_bytes(rows: DataFrame) -> int:
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (int(str(tables.apply(at).computeStats().sizeInBytes())) for at in range(tables.size()))
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether Spark plans to move these rows out of the tasks that read them. Broadcast sides don't count."""
+
+    def shuffles(step) -> bool:
+        if step.nodeName().endswith("Exchange"):
+            return step.nodeName() != "BroadcastExchange"
+        inputs = step.children()
+        return any(shuffles(inputs.apply(at)) for at in range(inputs.size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    return shuffles(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)

@@ -23,6 +23,9 @@ _PAGE_BITS = 32768
 _BITS_PER_HASH = 24
 _MAX_PAGES = 4096
 
+# Repeated keys are not counted beforehand. Their sieve has room for one in this many bytes of input.
+_BYTES_PER_REPEAT = 256
+
 
 def is_worth_sieving(rows: DataFrame) -> bool:
     """Whether the rows are so many that a sieve saves more than it costs."""
@@ -76,3 +79,12 @@ def may_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Column
 def repeated_hashes(rows: DataFrame, value: Column) -> DataFrame:
     """Each `hash` that the rows give more than once. Only hashes and their counts are shuffled."""
     return rows.select(value.alias("hash")).groupBy("hash").count().where("count > 1").select("hash")
+
+
+def may_repeat(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for all rows that share their keys with another, null matching null, and for few of the rest. Never null.
+
+    The rows are read once more for this, but only when the condition is used.
+    """
+    value = F.xxhash64(*keys)
+    return sieve(repeated_hashes(rows, value), input_bytes(rows) // _BYTES_PER_REPEAT)(value)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tripmart.models.enriched import labelling_in_place
 from tripmart.operators.joins import union_all
 from tripmart.plans.catalog import DEFAULT_CHECKS, MODELS, Model, Suite
 from tripmart.plans.loading import DEFAULT_YEAR, load_raw
@@ -42,7 +43,8 @@ def build_model(warehouse: Warehouse, model: Model, frames: Frames, share_views:
     """Write the model if it is a table, replacing earlier contents, and open it."""
     if model.table:
         log.info("Writing %s", model.name)
-        warehouse.table(model.table).replace(model.derive(frames))
+        relabel = labelling_in_place(frames[model.labelled_from]) if model.labelled_from in frames else None
+        warehouse.table(model.table).replace(model.derive(frames), relabel)
         for outdated in map(warehouse.table, model.state):
             if outdated.exists():
                 outdated.truncate()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tripmart.models.aggregates import DAILY_METRICS, ZONE_PERFORMANCE, daily_metrics, zone_performance
 from tripmart.models.codes import BOROUGHS
 from tripmart.models.enriched import enrich_trips
-from tripmart.models.staging import stage_trips, stage_zones
+from tripmart.models.staging import stage_stored_trips, stage_zones
 from tripmart.models.star import FACT, ZONE_DIMENSION, trip_fact, zone_dimension
 from tripmart.plans.corrections import CORRECTED_TRIPS, UNUSED_CORRECTIONS
 from tripmart.plans.refreshing import ZONE_DAYS
@@ -25,6 +25,7 @@ class Model:
 
     `state` lists the tables that describe one build of the model, and that a rebuild empties.
     A view that `is_costly` is computed only once by a build that reads it several times.
+    `labelled_from` names the model that the zone labels of a table come from.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Model:
     table: TableSpec | None = None
     state: tuple[TableSpec, ...] = ()
     is_costly: bool = False
+    labelled_from: str | None = None
 
     def derive(self, frames: Mapping[str, DataFrame]) -> DataFrame:
         """The model's rows, not yet stored."""
@@ -47,7 +49,7 @@ MODELS = (
         "stg_trips",
         layer="staging",
         needs=("raw_trips",),
-        transform=stage_trips,
+        transform=stage_stored_trips,
         checks=not_null("pickup_datetime", "dropoff_datetime", "trip_distance", "fare_amount", "total_amount", *ROUTE),
         is_costly=True,
     ),
@@ -88,6 +90,7 @@ MODELS = (
         ),
         table=FACT,
         state=(CORRECTED_TRIPS, UNUSED_CORRECTIONS, ZONE_DAYS),
+        labelled_from="stg_zones",
     ),
     Model(
         "agg_daily_trip_metrics",

@@ -145,10 +145,15 @@ class Table:
             self._save(self._sorted(merged), standby.path, "overwrite", partitions="dynamic")
             standby.retire()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table. Until they are completely written, readers get the old ones."""
+    def replace(self, rows: DataFrame, relabel: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Make `rows` the whole table. Until they are completely written, readers get the old ones.
+
+        `relabel` sets some columns again, without moving a row, after the rows are dealt out. Those
+        columns then don't enter the shuffle.
+        """
         version = Version.current(self.spark, self.root).successor()
-        self._save(self._arrange(rows), version.path, "overwrite")
+        arranged = self._sorted(self._conform(relabel(self._deal(rows)))) if relabel else self._arrange(rows)
+        self._save(arranged, version.path, "overwrite")
         version.publish()
 
     def truncate(self) -> None:
@@ -256,6 +261,9 @@ class Table:
             return reader.parquet(pattern)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        return self._sorted(self._deal(rows))
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
         """Deal the rows to the tasks that write them. Either way a huge day spreads out and small ones are packed."""
         spec, rows = self.spec, self._conform(rows)
         if spec.cluster_by:
@@ -264,7 +272,7 @@ class Table:
             rows = rows.repartitionByRange(*dict.fromkeys([*spec.partition_by, *spec.cluster_by, *key]))
         elif spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
-        return self._sorted(rows)
+        return rows
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         spec = self.spec
