@@ -15,6 +15,7 @@ from tripmart.operators import sieves
 from tripmart.plans import queries
 from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
+from tripmart.plans.channels import channel_fact
 from tripmart.plans.corrections import apply_corrections, corrected_fact
 from tripmart.quality import near_duplicates
 from tripmart.session import session_settings
@@ -130,3 +131,12 @@ def test_a_build_groups_only_resent_records_and_labels_last(
     assert 3 <= max(grouped_records) < 30
     assert ("dropoff_zone_name" in dealt_columns) == (broadcast_limit == "-1")
     assert rows(warehouse.read(FACT)) == rows(fact_rows(raw["raw_trips"], raw["raw_zones"]))
+
+
+def test_only_trips_that_came_more_than_once_are_grouped_across_channels(spark, grouped_records):
+    records = frame(spark, "trip_records", TRIPS).withColumn("channel", F.lit("records"))
+    feed = frame(spark, "trip_records", [TRIPS[0], TRIPS[1] | {"fare_amount": 5}]).withColumn("channel", F.lit("feed"))
+    fact = channel_fact(feed.union(records), frame(spark, "zone_lookup", CLEAN_ZONES))
+    found = rows(fact, "fare_amount", "channel", "valid_rows")
+    assert len(found) == len(TRIPS) and found[:3] == [(5, "feed", 2), (10, "records", 2), (10.02, "records", 1)]
+    assert 4 <= max(grouped_records) < 30

@@ -121,12 +121,16 @@ def stage_stored_trips(raw_trips: DataFrame) -> DataFrame:
 def stage_ranked_trips(records: DataFrame) -> DataFrame:
     """Like `stage_trips` for records from several sources: on equal fares the lowest `rank` wins.
 
-    Each trip also gets that `rank` and its number of `valid_rows`.
+    Each trip also gets that `rank` and its number of `valid_rows`. The records are read repeatedly, and
+    only those that may share their trip with another are shuffled.
     """
     fare, *ties = WINNER_ORDER
-    trips = records.where(CURRENT_RULES.accepts()).groupBy(*TRIP_KEY_BY_TIME)
+    valid = records.where(CURRENT_RULES.accepts())
+    is_contested = may_repeat(valid, TRIP_KEY) if is_worth_sieving(valid) else F.lit(True)
+    single = valid.where(~is_contested).select(*TRIP_KEY, fare, "rank", *ties, F.lit(1).alias("valid_rows"))
+    trips = valid.where(is_contested).groupBy(*TRIP_KEY_BY_TIME)
     winners = trips.agg(F.min(F.struct(fare, "rank", *ties)).alias("winner"), F.count("*").alias("valid_rows"))
-    return conform_trips(winners.select(*TRIP_KEY, "winner.*", "valid_rows"))
+    return conform_trips(winners.select(*TRIP_KEY, "winner.*", "valid_rows").union(single))
 
 
 def conform_trips(raw_trips: DataFrame) -> DataFrame:
