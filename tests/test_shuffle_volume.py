@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, data_files, rows, run_sql
-from tests.made_up import CLEAN_ZONES, NOON, correction, frame, record, sources
+from tests.made_up import CLEAN_ZONES, NOON, correction, frame, record, sources, zone
 from tripmart.definitions import definition
 from tripmart.models.star import FACT, fact_rows
 from tripmart.operators import sieves
@@ -17,6 +17,7 @@ from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
 from tripmart.plans.channels import channel_fact
 from tripmart.plans.corrections import apply_corrections, corrected_fact
+from tripmart.plans.zone_changes import relabel_fact, revise_zones
 from tripmart.quality import near_duplicates
 from tripmart.session import session_settings
 from tripmart.sources.schemas import TRIP_KEY_BY_TIME
@@ -140,3 +141,24 @@ def test_only_trips_that_came_more_than_once_are_grouped_across_channels(spark,
     found = rows(fact, "fare_amount", "channel", "valid_rows")
     assert len(found) == len(TRIPS) and found[:3] == [(5, "feed", 2), (10, "records", 2), (10.02, "records", 1)]
     assert 4 <= max(grouped_records) < 30
+
+
+def test_days_in_one_file_are_relabelled_and_sorted_without_a_shuffle(spark, warehouse, dealt_columns):
+    records = [trip | {"pickup_location_id": "12"[number % 2]} for number, trip in enumerate(TRIPS)]
+    build_models(warehouse, sources(spark, records), models_for("dim_zones", "fct_trips"))
+    fact = warehouse.table(FACT)
+
+    def move_to(borough: str, revision_id: int, moved: int):
+        revision = zone("2", "Moved", borough, revision_id=revision_id, revised_at=NOON)
+        revise_zones(warehouse, frame(spark, "zone_revisions", [revision]))
+        dealt_columns.clear()
+        relabel_fact(warehouse)
+        days = [pq.read_table(path)["pickup_borough"].to_pylist() for path in data_files(fact.path)]
+        assert len(days) == 3 and all(day == sorted(day) for day in days)
+        assert rows(fact.read().groupBy("pickup_borough").count()) == [(borough, moved), ("Manhattan", 1500)]
+
+    move_to("Bronx", 1, moved=1500)
+    assert not dealt_columns
+    late = sources(spark, [record(pickup_location_id="2")])
+    fact.append(fact_rows(late["raw_trips"], late["raw_zones"]))
+    move_to("EWR", 2, moved=1501)

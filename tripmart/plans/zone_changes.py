@@ -48,6 +48,5 @@ def relabel_fact(warehouse: Warehouse) -> DataFrame:
     if filed_trips.is_complete():
         filed_trips.replace_partitions(with_zone_labels(filed_trips.read(), zones))
     # Labelling whole days again is cheaper than joining the changes back by trip id.
-    fact = warehouse.table(FACT)
-    fact.replace_partitions(with_zone_labels(fact.read_partitions_of(changes), zones))
+    warehouse.table(FACT).update_partitions_of(changes, lambda trips: with_zone_labels(trips, zones))
     return changes

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_null_safe
+from tripmart.operators.parallelism import is_shuffled
 from tripmart.operators.sieves import is_worth_sieving, may_match
 from tripmart.session import session_settings
 from tripmart.sources.files import any_path_matches, path_exists
@@ -20,6 +21,9 @@ from tripmart.sources.versions import Version
 # Spark's folder name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# One task sorts the rows of this many stored bytes in memory.
+_SORTED_BYTES = 2**25
+
 
 class IncompleteTableError(RuntimeError):
     """No write of a table has ever finished."""
@@ -122,7 +126,10 @@ class Table:
 
     def files(self) -> DataFrame:
         """The partition, `file_path` and `file_size` of each file that holds rows."""
-        stored = self._scan(self.required().path)
+        return self._files_in(self.required().path)
+
+    def _files_in(self, pattern: str) -> DataFrame:
+        stored = self._scan(pattern)
         return stored.select(*self.spec.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
 
     def merge_files(self, groups: DataFrame) -> None:
@@ -180,6 +187,25 @@ class Table:
         else:
             self.replace(rows)
 
+    def update_partitions_of(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that `rows` fall into. `change` maps each stored row to one of the same partition.
+
+        A partition that is one small file is read whole by one task, which sorts it again without a shuffle.
+        """
+        self.finish_file_merge()
+        folders = self._folders_of(rows)
+        if not (folders and any_path_matches(self.spark, self._pattern(folders))):
+            return
+        is_whole = ((F.count("*") == 1) & (F.sum("file_size") <= _SORTED_BYTES)).alias("is_whole")
+        places = self._files_in(self._pattern(folders)).groupBy(*self.spec.partition_by).agg(is_whole).collect()
+        if whole := self._folders(place for place in places if place.is_whole):
+            with session_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(_SORTED_BYTES)}):
+                changed = self._conform(change(self._read_folders(whole)))
+                arranged = self._arrange(changed) if is_shuffled(changed) else self._sorted(changed)
+                self._save(arranged, self.path, "overwrite", partitions="dynamic")
+        if divided := self._folders(place for place in places if not place.is_whole):
+            self.replace_partitions(change(self._read_folders(divided)))
+
     def replace_where(self, scope: Column, rows: DataFrame) -> None:
         """Make `rows` the contents of the partitions in `scope`, emptying those that get no row.
 
