@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, data_files, rows, run_sql
-from tests.made_up import CLEAN_ZONES, NOON, correction, frame, record, sources, zone
+from tests.made_up import CLEAN_ZONES, NOON, correction, frame, record, sources, write_upstream, zone
 from tripmart.definitions import definition
+from tripmart.fleet.sizing import minimum_fleet
+from tripmart.models.layers import Layers
 from tripmart.models.star import FACT, fact_rows
 from tripmart.operators import sieves
 from tripmart.plans import queries
@@ -162,3 +164,22 @@ def test_days_in_one_file_are_relabelled_and_sorted_without_a_shuffle(spark, war
     late = sources(spark, [record(pickup_location_id="2")])
     fact.append(fact_rows(late["raw_trips"], late["raw_zones"]))
     move_to("EWR", 2, moved=1501)
+
+
+def test_sizing_the_fleet_for_more_trips_takes_more_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def widest_stage(count: int) -> int:
+        fact = Layers(spark, write_upstream(tmp_path / str(count), trip_records=TRIPS[:count])).fact()
+        context.setLocalProperty("spark.jobGroup.id", f"fleet-{count}")
+        try:
+            assert sum(cabs for (cabs,) in rows(minimum_fleet(fact, task_bytes=4096), "cabs")) == count
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(f"fleet-{count}"))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numCompletedTasks for stage in stages if stage)
+
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    assert widest_stage(3000) > 2 * widest_stage(500)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual

@@ -19,15 +19,30 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.exact import floor_to
 from tripmart.functions.times import HOUR, micros
+from tripmart.operators.parallelism import task_size_settings
 from tripmart.operators.ranking import running
+from tripmart.session import session_settings
+from tripmart.sources.scratch import materialize
 
 _STAND = ("pickup_date", "zone")
 _KINDS = ("pickups", "arrivals", "expiries")
 _IMPOSSIBLE = -(2**62)
 
+# A trip becomes three moments, which in a task's hash tables take some twenty times its shuffled bytes.
+TASK_BYTES = 4 * 2**20
+_SHUFFLED_PER_INPUT_BYTE = 4
 
-def minimum_fleet(fact: DataFrame, patience: int = HOUR) -> DataFrame:
-    """Each day's trips and the least number of cabs for them, if a cab waits up to `patience` for its next trip."""
+
+def minimum_fleet(fact: DataFrame, patience: int = HOUR, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """Each day's trips and the least number of cabs for them, if a cab waits up to `patience` for its next trip.
+
+    A task gets about `task_bytes` of a shuffle, so more trips take more tasks and not larger ones.
+    """
+    with session_settings(fact.sparkSession, task_size_settings(fact, task_bytes, _SHUFFLED_PER_INPUT_BYTE)):
+        return materialize(_daily_fleet(fact, patience), "fleet")
+
+
+def _daily_fleet(fact: DataFrame, patience: int) -> DataFrame:
     nothing_yet = F.struct(F.lit(0).cast("bigint").alias("outside"), F.lit(_IMPOSSIBLE).alias("inside"))
     blocks_in_order = F.sort_array(F.collect_list(F.struct("block", "through", "ending", "beginning", "within")))
     return (

@@ -35,3 +35,14 @@ def is_shuffled(rows: DataFrame) -> bool:
 
     plan = rows._jdf.queryExecution().executedPlan()
     return shuffles(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+def task_size_settings(rows: DataFrame, task_bytes: int, growth: int) -> dict[str, str]:
+    """Settings under which a task gets about `task_bytes`, if a shuffle is up to `growth` times the input of `rows`."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = growth * input_bytes(rows) // task_bytes
+    return {
+        "spark.sql.files.maxPartitionBytes": str(growth * task_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.shuffle.partitions": str(max(usual, needed)),
+    }
