@@ -19,6 +19,7 @@ from tripmart.plans.building import build_models
 from tripmart.plans.catalog import models_for
 from tripmart.plans.channels import channel_fact
 from tripmart.plans.corrections import apply_corrections, corrected_fact
+from tripmart.plans.incremental import merge_trips
 from tripmart.plans.zone_changes import relabel_fact, revise_zones
 from tripmart.quality import near_duplicates
 from tripmart.session import session_settings
@@ -183,3 +184,13 @@ def test_sizing_the_fleet_for_more_trips_takes_more_tasks(spark, tmp_path):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     assert widest_stage(3000) > 2 * widest_stage(500)
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
+def test_a_merge_joins_only_the_stored_trips_that_its_batch_may_name(spark, warehouse, joined_trips):
+    frames = build_models(warehouse, sources(spark, TRIPS), models_for("fct_trips"))
+    batch = frame(spark, "trip_records", [TRIPS[0] | {"fare_amount": 5}, TRIPS[1], record(minutes=11, fare_amount=6)])
+    changes = merge_trips(warehouse, batch, frames["stg_zones"])
+    assert rows(changes, "fare_amount", "merge_action") == [(5, "updated"), (6, "inserted")]
+    fares = rows(warehouse.read(FACT), "fare_amount")
+    assert len(fares) == len(TRIPS) + 1 and fares[:3] == [(5,), (6,), (10.01,)]
+    assert max(joined_trips) < 30

@@ -12,6 +12,7 @@ from tripmart.functions.columns import first_label
 from tripmart.functions.times import calendar_day
 from tripmart.models.star import FACT, fact_rows, in_date_range, ranked_fact_rows
 from tripmart.operators.joins import union_all
+from tripmart.operators.sieves import may_match
 from tripmart.plans.corrections import as_corrected, record_as_filed, with_standing_corrections, withdraw_missing
 from tripmart.plans.refreshing import mark_stale
 from tripmart.sources.schemas import RAW_TRIP_COLUMNS
@@ -63,6 +64,7 @@ def merge_trips(warehouse: Warehouse, raw_batch: DataFrame, zones: DataFrame) ->
     fact = warehouse.table(FACT).required()
     batch = materialize(fact_rows(raw_batch, zones), "batch")
     stored = fact.read_partitions_of(batch).select("trip_id", F.col("fare_amount").alias("stored_fare"))
+    stored = stored.where(may_match(stored, batch, FACT.key))
     known_fare = F.when(F.isnull("correction"), F.col("stored_fare")).otherwise(F.col("filed_fare"))
     action = first_label({INSERTED: known_fare.isNull(), UPDATED: F.col("fare_amount") < known_fare})
     compared = with_standing_corrections(warehouse, batch).join(stored, "trip_id", "left")

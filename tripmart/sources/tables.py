@@ -218,7 +218,7 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Store `rows` in place of any with the same keys. They are cheap to read repeatedly."""
-        self.replace_partitions(self._without(self.read_partitions_of(rows), rows).union(self._conform(rows)))
+        self.replace_partitions(self._kept(self.read_partitions_of(rows), rows).union(self._conform(rows)))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet. They have one row per key and are read repeatedly.
