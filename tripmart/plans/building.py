@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from collections.abc import Sequence
 
@@ -44,7 +45,7 @@ def build_model(warehouse: Warehouse, model: Model, frames: Frames, share_views:
     if model.table:
         log.info("Writing %s", model.name)
         relabel = labelling_in_place(frames[model.labelled_from]) if model.labelled_from in frames else None
-        warehouse.table(model.table).replace(model.derive(frames), relabel)
+        dataclasses.replace(warehouse.table(model.table), relabel=relabel).replace(model.derive(frames))
         for outdated in map(warehouse.table, model.state):
             if outdated.exists():
                 outdated.truncate()

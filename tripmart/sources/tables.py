@@ -56,11 +56,16 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Every change except `append` can be repeated without changing the outcome."""
+    """A stored table. Every change except `append` can be repeated without changing the outcome.
+
+    `relabel` sets some columns again, without moving a row, after a write has dealt out its rows. Those
+    columns then don't enter the shuffle.
+    """
 
     spark: SparkSession
     root: str
     spec: TableSpec
+    relabel: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def path(self) -> str:
@@ -152,15 +157,10 @@ class Table:
             self._save(self._sorted(merged), standby.path, "overwrite", partitions="dynamic")
             standby.retire()
 
-    def replace(self, rows: DataFrame, relabel: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Make `rows` the whole table. Until they are completely written, readers get the old ones.
-
-        `relabel` sets some columns again, without moving a row, after the rows are dealt out. Those
-        columns then don't enter the shuffle.
-        """
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table. Until they are completely written, readers get the old ones."""
         version = Version.current(self.spark, self.root).successor()
-        arranged = self._sorted(self._conform(relabel(self._deal(rows)))) if relabel else self._arrange(rows)
-        self._save(arranged, version.path, "overwrite")
+        self._save(self._arrange(rows), version.path, "overwrite")
         version.publish()
 
     def truncate(self) -> None:
@@ -287,7 +287,8 @@ class Table:
             return reader.parquet(pattern)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return self._sorted(self._deal(rows))
+        dealt = self._deal(rows)
+        return self._sorted(self._conform(self.relabel(dealt)) if self.relabel else dealt)
 
     def _deal(self, rows: DataFrame) -> DataFrame:
         """Deal the rows to the tasks that write them. Either way a huge day spreads out and small ones are packed."""
